@@ -143,3 +143,91 @@ class OrderFlow:
         return (deliveries.successful_fetches(self.fetch_log, "orders")
                 .where(F.col("request_date") <= cutoff)
                 .select(F.col("request_date").alias("dt")).distinct())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# shared part of the flow: effective deliveries, conformed records, rule
+# counts, verdicts and published fact rows.  Query SQL appends its own SELECT.
+ORDER_FLOW_SQL = r"""
+WITH eff AS (
+  SELECT request_date, delivery_id, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_date
+                                 ORDER BY fetched_at DESC, delivery_id DESC) AS rn
+    FROM fetch_log WHERE endpoint = 'orders' AND http_status = 200) WHERE rn = 1),
+recs AS (
+  SELECT DISTINCT ON (o.delivery_id, o.position) e.request_date, o.*
+  FROM order_feed o JOIN eff e USING (delivery_id)),
+conformed AS (
+  SELECT request_date, delivery_id, position, id AS order_id,
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date, 1, 4) <> '0000'
+         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS dt,
+    seller_id, customer_id, product_id,
+    CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(total, '-?[0-9]+(\.[0-9]+)?')
+              AND abs(round(TRY_CAST(total AS DECIMAL(38,12)), 2)) < 100000000
+         THEN CAST(round(TRY_CAST(total AS DECIMAL(38,12)), 2) AS DECIMAL(10,2)) END AS total_amount,
+    status,
+    CASE WHEN regexp_full_match(unit_price, '-?[0-9]+(\.[0-9]+)?')
+              AND abs(round(TRY_CAST(unit_price AS DECIMAL(38,12)), 2)) < 100000000
+         THEN CAST(round(TRY_CAST(unit_price AS DECIMAL(38,12)), 2) AS DECIMAL(10,2)) END AS unit_price
+  FROM recs),
+requested AS (SELECT request_date AS dt FROM eff WHERE request_date <= DATE '2025-12-31'),
+staged AS (
+  SELECT c.*, count(*) OVER (PARTITION BY order_id) AS id_rows
+  FROM conformed c WHERE request_date <= DATE '2025-12-31'),
+counts AS (
+  SELECT r.dt,
+    count(s.request_date) AS records,
+    count(*) FILTER (WHERE s.request_date IS NOT NULL AND s.order_id IS NULL) AS not_null_order_id,
+    count(*) FILTER (WHERE s.request_date IS NOT NULL AND (s.status IS NULL OR trim(s.status, ' ') = '')) AS not_empty_status,
+    count(*) FILTER (WHERE s.dt > DATE '2025-12-31') AS no_future_dates,
+    count(*) FILTER (WHERE s.quantity <= 0) AS quantity_positive,
+    count(*) FILTER (WHERE s.total_amount <= 0) AS total_amount_positive,
+    count(*) FILTER (WHERE s.request_date IS NOT NULL AND (s.seller_id IS NULL OR s.customer_id IS NULL
+                     OR s.product_id IS NULL OR s.dt IS NULL OR s.quantity IS NULL
+                     OR s.total_amount IS NULL OR s.status IS NULL)) AS required_fields,
+    count(*) FILTER (WHERE s.order_id IS NOT NULL AND s.id_rows > 1) AS unique_order_id,
+    count(*) FILTER (WHERE length(s.order_id) > 30 OR length(s.seller_id) > 30
+                     OR length(s.customer_id) > 30 OR length(s.product_id) > 30
+                     OR length(s.status) > 20) AS text_lengths,
+    count(*) FILTER (WHERE s.dt IS NOT NULL AND s.dt <> s.request_date) AS date_matches_request
+  FROM requested r LEFT JOIN staged s ON s.request_date = r.dt
+  GROUP BY r.dt),
+report AS (
+  UNPIVOT counts ON not_null_order_id, not_empty_status, no_future_dates, quantity_positive,
+    total_amount_positive, required_fields, unique_order_id, text_lengths, date_matches_request
+  INTO NAME rule VALUE errors),
+verdicts AS (
+  SELECT dt, CASE WHEN sum(CASE WHEN errors > 0 THEN 1 ELSE 0 END) = 0 THEN 'pass' ELSE 'fail' END AS verdict,
+         list_sort(list(rule) FILTER (WHERE errors > 0)) AS failed_rules, any_value(records) AS records
+  FROM report GROUP BY dt),
+fact AS (
+  SELECT s.order_id, s.seller_id, s.customer_id, s.product_id, s.dt, s.quantity,
+         s.total_amount, s.status, s.unit_price, s.request_date
+  FROM staged s JOIN verdicts v ON v.dt = s.request_date AND v.verdict = 'pass'),
+seller_updates AS (
+  SELECT f.id AS seller_id, f.name, f.country,
+    CASE WHEN regexp_full_match(f.joined_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(f.joined_date, 1, 4) <> '0000'
+         THEN CAST(try_strptime(f.joined_date, '%Y-%m-%d') AS DATE) END AS joined_date,
+    row_number() OVER (PARTITION BY f.id ORDER BY l.fetched_at DESC, f.delivery_id DESC, f.position DESC) AS rn
+  FROM seller_feed f JOIN fetch_log l ON l.delivery_id = f.delivery_id AND l.endpoint = 'sellers' AND l.http_status = 200
+  WHERE f.id IS NOT NULL AND f.name IS NOT NULL),
+dim_seller AS (SELECT seller_id, name, country, joined_date FROM seller_updates WHERE rn = 1),
+product_updates AS (
+  SELECT f.id AS product_id, f.name, f.category,
+    CASE WHEN regexp_full_match(f.price, '-?[0-9]+(\.[0-9]+)?')
+              AND abs(round(TRY_CAST(f.price AS DECIMAL(38,12)), 2)) < 100000000
+         THEN CAST(round(TRY_CAST(f.price AS DECIMAL(38,12)), 2) AS DECIMAL(10,2)) END AS base_price,
+    row_number() OVER (PARTITION BY f.id ORDER BY l.fetched_at DESC, f.delivery_id DESC, f.position DESC) AS rn
+  FROM product_feed f JOIN fetch_log l ON l.delivery_id = f.delivery_id AND l.endpoint = 'products' AND l.http_status = 200
+  WHERE f.id IS NOT NULL AND f.name IS NOT NULL),
+dim_product AS (SELECT product_id, name, category, base_price FROM product_updates WHERE rn = 1),
+customer_updates AS (
+  SELECT f.id AS customer_id, f.email, f.city,
+    CASE WHEN regexp_full_match(f.registered_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(f.registered_date, 1, 4) <> '0000'
+         THEN CAST(try_strptime(f.registered_date, '%Y-%m-%d') AS DATE) END AS signup_date,
+    row_number() OVER (PARTITION BY f.id ORDER BY l.fetched_at DESC, f.delivery_id DESC, f.position DESC) AS rn
+  FROM customer_feed f JOIN fetch_log l ON l.delivery_id = f.delivery_id AND l.endpoint = 'customers' AND l.http_status = 200
+  WHERE f.id IS NOT NULL),
+dim_customer AS (SELECT customer_id, email, city, signup_date FROM customer_updates WHERE rn = 1)
+"""

@@ -9,7 +9,7 @@ from tallyhall.functions.dates import date_parts
 from tallyhall.operators import kpis
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
-from tallyhall.plans.flow import DIM_VALUE_COLUMNS, OrderFlow
+from tallyhall.plans.flow import DIM_VALUE_COLUMNS, ORDER_FLOW_SQL, OrderFlow
 from tallyhall.sources.warehouse import Warehouse
 
 KPI_TABLES = ["daily_metrics", "seller_metrics", "category_metrics", "customer_metrics"]
@@ -155,3 +155,75 @@ def date_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     summary = kpi_summary(wh, result.dates, spark)
     return verdicts.join(summary, "dt", "inner").select(
         "dt", "verdict", "orders_count", "gmv", "active_customers")
+
+
+# Reference SQL (DuckDB) of the jobs above, over the shared flow CTEs.
+DAILY_METRICS_SQL = ORDER_FLOW_SQL + """
+SELECT dt, count(*) AS orders_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS gmv,
+       CAST(sum(total_amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM fact GROUP BY dt
+"""
+
+SELLER_METRICS_SQL = ORDER_FLOW_SQL + """
+SELECT f.dt, f.seller_id, s.name AS seller_name, count(*) AS orders_count,
+       CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(f.total_amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM fact f JOIN dim_seller s USING (seller_id) GROUP BY f.dt, f.seller_id, s.name
+"""
+
+CATEGORY_METRICS_SQL = ORDER_FLOW_SQL + """
+SELECT f.dt, p.category, count(*) AS orders_count,
+       CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(f.total_amount) AS DOUBLE) / count(*) AS avg_order_value
+FROM fact f JOIN dim_product p USING (product_id) GROUP BY f.dt, p.category
+"""
+
+CUSTOMER_METRICS_SQL = ORDER_FLOW_SQL + """
+SELECT r.dt, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS active_customers
+FROM requested r LEFT JOIN fact f ON f.dt = r.dt GROUP BY r.dt
+"""
+
+REVENUE_OF_DAY_SQL = ORDER_FLOW_SQL + """
+SELECT r.dt, CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS gmv
+FROM requested r LEFT JOIN fact f ON f.dt = r.dt GROUP BY r.dt
+"""
+
+TOP_SELLERS_SQL = ORDER_FLOW_SQL + """
+, sm AS (
+  SELECT f.dt, f.seller_id, s.name AS seller_name, CAST(sum(f.total_amount) AS DECIMAL(20,2)) AS revenue
+  FROM fact f JOIN dim_seller s USING (seller_id) GROUP BY f.dt, f.seller_id, s.name)
+SELECT dt, CAST(rank AS INTEGER) AS rank, seller_id, seller_name, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY revenue DESC, seller_id ASC) AS rank FROM sm)
+WHERE rank <= 5
+"""
+
+ACTIVE_VS_DORMANT_SQL = ORDER_FLOW_SQL + """
+SELECT r.dt,
+  CAST((SELECT count(DISTINCT f.customer_id) FROM fact f WHERE f.dt = r.dt) AS BIGINT) AS active_customers,
+  CAST((SELECT count(*) FROM dim_customer c
+        WHERE (c.signup_date IS NULL OR c.signup_date <= r.dt)
+          AND NOT EXISTS (SELECT 1 FROM fact f WHERE f.dt = r.dt AND f.customer_id = c.customer_id))
+       AS BIGINT) AS dormant_customers
+FROM requested r
+"""
+
+KPI_BUILD_SQL = ORDER_FLOW_SQL + """
+SELECT r.dt,
+  CAST((SELECT count(*) FROM fact f WHERE f.dt = r.dt) AS BIGINT) AS orders_count,
+  (SELECT CAST(sum(total_amount) AS DECIMAL(20,2)) FROM fact f WHERE f.dt = r.dt) AS gmv,
+  CAST((SELECT count(DISTINCT customer_id) FROM fact f WHERE f.dt = r.dt) AS BIGINT) AS active_customers,
+  CAST((SELECT count(DISTINCT f.seller_id) FROM fact f JOIN dim_seller s USING (seller_id)
+        WHERE f.dt = r.dt) AS BIGINT) AS seller_rows,
+  CAST((SELECT count(DISTINCT coalesce(p.category, chr(0))) FROM fact f JOIN dim_product p USING (product_id)
+        WHERE f.dt = r.dt) AS BIGINT) AS category_rows
+FROM requested r
+"""
+
+DATE_BACKFILL_SQL = ORDER_FLOW_SQL + """
+SELECT r.dt, v.verdict,
+  CAST((SELECT count(*) FROM fact f WHERE f.dt = r.dt) AS BIGINT) AS orders_count,
+  (SELECT CAST(sum(total_amount) AS DECIMAL(20,2)) FROM fact f WHERE f.dt = r.dt) AS gmv,
+  CAST((SELECT count(DISTINCT customer_id) FROM fact f WHERE f.dt = r.dt) AS BIGINT) AS active_customers
+FROM requested r JOIN verdicts v USING (dt)
+"""

@@ -9,6 +9,7 @@ from tallyhall.operators import deliveries, quality
 from tallyhall.operators.conform import CONFORMED_ORDER_COLUMNS
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
+from tallyhall.plans.flow import ORDER_FLOW_SQL
 from tallyhall.sources import archive
 
 
@@ -131,3 +132,63 @@ def fact_compaction_job(spark: SparkSession, root: str) -> DataFrame:
     ingest_plan.ingest(ctx.flow, ctx.warehouse, archive=False)
     compact_dates(ctx.warehouse, "dwh", "fact_orders")
     return _fact_view(ctx)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the shared flow CTEs.
+EFFECTIVE_DELIVERIES_SQL = ORDER_FLOW_SQL + """
+SELECT e.request_date, e.delivery_id, e.fetched_at,
+       CAST((SELECT count(*) FROM order_feed o WHERE o.delivery_id = e.delivery_id) AS BIGINT) AS records,
+       CAST((SELECT count(*) FROM fetch_log l WHERE l.endpoint = 'orders'
+             AND l.request_date = e.request_date) AS BIGINT) AS fetches
+FROM eff e
+"""
+
+CONFORM_ORDERS_SQL = ORDER_FLOW_SQL + """
+SELECT request_date, delivery_id, position, order_id, dt, seller_id, customer_id, product_id,
+       quantity, total_amount, status FROM conformed
+"""
+
+DQ_RULE_REPORT_SQL = ORDER_FLOW_SQL + """
+SELECT dt, rule, CASE WHEN errors > 0 THEN 'FAIL' ELSE 'OK' END AS status,
+       CAST(errors AS BIGINT) AS errors FROM report
+"""
+
+DQ_GATE_SQL = ORDER_FLOW_SQL + """
+SELECT dt, verdict, coalesce(failed_rules, []) AS failed_rules, CAST(records AS BIGINT) AS records
+FROM verdicts
+"""
+
+DQ_FUTURE_DATES_SQL = ORDER_FLOW_SQL + """
+SELECT DATE '2025-12-31' AS as_of, CAST(count(*) FILTER (WHERE dt > DATE '2025-12-31') AS BIGINT)
+       AS future_records,
+       CASE WHEN count(*) FILTER (WHERE dt > DATE '2025-12-31') > 0 THEN 'FAIL' ELSE 'OK' END AS status
+FROM conformed
+"""
+
+DQ_ALERTS_SQL = ORDER_FLOW_SQL + """
+SELECT dt, rule, CAST(errors AS BIGINT) AS errors FROM report WHERE errors > 0
+"""
+
+BAD_RECORD_QUARANTINE_SQL = ORDER_FLOW_SQL + """
+SELECT request_date, delivery_id, position, order_id, reasons FROM (
+  SELECT request_date, delivery_id, position, order_id, list_sort(list_filter([
+    CASE WHEN order_id IS NULL THEN 'not_null_order_id' END,
+    CASE WHEN status IS NULL OR trim(status, ' ') = '' THEN 'not_empty_status' END,
+    CASE WHEN dt > DATE '2025-12-31' THEN 'no_future_dates' END,
+    CASE WHEN quantity <= 0 THEN 'quantity_positive' END,
+    CASE WHEN total_amount <= 0 THEN 'total_amount_positive' END,
+    CASE WHEN seller_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR dt IS NULL
+              OR quantity IS NULL OR total_amount IS NULL OR status IS NULL THEN 'required_fields' END,
+    CASE WHEN order_id IS NOT NULL AND id_rows > 1 THEN 'unique_order_id' END,
+    CASE WHEN length(order_id) > 30 OR length(seller_id) > 30 OR length(customer_id) > 30
+              OR length(product_id) > 30 OR length(status) > 20 THEN 'text_lengths' END,
+    CASE WHEN dt IS NOT NULL AND dt <> request_date THEN 'date_matches_request' END
+  ], lambda x: x IS NOT NULL)) AS reasons FROM staged)
+WHERE len(reasons) > 0
+"""
+
+DAILY_ORDER_INGEST_SQL = ORDER_FLOW_SQL + """
+SELECT v.dt, e.delivery_id, CAST(v.records AS BIGINT) AS records, v.verdict,
+       CAST(CASE WHEN v.verdict = 'pass' THEN v.records ELSE 0 END AS BIGINT) AS published
+FROM verdicts v JOIN eff e ON e.request_date = v.dt
+"""
