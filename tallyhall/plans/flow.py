@@ -36,9 +36,12 @@ class OrderFlow:
     """Lazy DataFrames of one run over the landed tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                 run_ts: _dt.datetime | None = None):
+                 run_ts: _dt.datetime | None = None, fetch_log: DataFrame | None = None,
+                 order_feed: DataFrame | None = None):
         self.spark = spark
         self.tables = InputTables(spark, root)
+        self._fetch_log = fetch_log
+        self._order_feed = order_feed
         self.as_of = as_of
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
@@ -48,11 +51,11 @@ class OrderFlow:
 
     @cached_property
     def fetch_log(self) -> DataFrame:
-        return self.tables.fetch_log
+        return self._fetch_log if self._fetch_log is not None else self.tables.fetch_log
 
     @cached_property
     def order_feed(self) -> DataFrame:
-        return self.tables.order_feed
+        return self._order_feed if self._order_feed is not None else self.tables.order_feed
 
     @cached_property
     def effective(self) -> DataFrame:

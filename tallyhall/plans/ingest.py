@@ -92,9 +92,22 @@ def ingest(flow: OrderFlow, wh: Warehouse, dates: list | None = None,
                      else quality.alerts(report).where(F.lit(False)),
                      "quality", "alerts", failing)
     publish(flow, wh, [d for d, v in result.verdicts.items() if v == "pass"])
+    log = (flow.spark.createDataFrame([(r["dt"], r["verdict"], r["records"]) for r in verdicts],
+                                      "dt date, verdict string, records bigint")
+           .join(flow.effective.select(F.col("request_date").alias("dt"), "delivery_id"), "dt")
+           .select("delivery_id", "verdict", "records", flow.loaded_at, "dt"))
+    wh.replace_dates(log, "quality", "ingest_log", dates)
     return result
 
 
+def dates_with_new_deliveries(flow: OrderFlow, wh: Warehouse) -> list:
+    """Requested dates whose effective delivery is not the one last ingested."""
+    eff = flow.effective.where(F.col("request_date") <= F.lit(flow.as_of).cast("date")) \
+        .select(F.col("request_date").alias("dt"), "delivery_id")
+    seen = wh.read("quality", "ingest_log").select("dt", "delivery_id")
+    return collect_dates(eff.join(seen, ["dt", "delivery_id"], "left_anti"))
+
+
 def publish(flow: OrderFlow, wh: Warehouse, passing: list) -> None:
     """Replace every passing date in the fact table with its staged rows."""
     if not passing:

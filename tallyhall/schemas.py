@@ -88,12 +88,16 @@ WAREHOUSE = {
 }
 
 
+INGEST_LOG = struct(("delivery_id", L), ("verdict", S), ("records", L), ("loaded_at", TS),
+                    ("dt", D))
+
 # Operational tables next to the warehouse: rule reports, alerts, quarantine.
 OPERATIONS = {
     "quality": {
         "rule_report": (RULE_REPORT, "dt"),
         "alerts": (ALERTS, "dt"),
         "quarantine": (QUARANTINE, "request_date"),
+        "ingest_log": (INGEST_LOG, "dt"),
     },
 }
 
