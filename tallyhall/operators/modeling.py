@@ -4,6 +4,8 @@ day; nothing is collected but model parameters and a handful of centres."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -107,11 +109,13 @@ def dormancy_scores(fact: DataFrame, customers: DataFrame, horizon: int = 30) ->
     features at the last published date.  Customers who never bought get
     recency and tenure measured from their signup (or the history start).
     """
-    last = fact.agg(F.max("dt").alias("last")).first()["last"]
+    span = fact.agg(F.min("dt").alias("first"), F.max("dt").alias("last")).first()
+    last = span["last"]
     if last is None:
         return customers.select("customer_id", F.lit(None).cast("double").alias("p_dormant"))
-    import datetime as _dt
-    cutoff = last - _dt.timedelta(days=horizon)
+    # a history shorter than two horizons trains on its second half as labels
+    label_days = min(horizon, max(1, (last - span["first"]).days // 2))
+    cutoff = last - _dt.timedelta(days=label_days)
     names = ["recency", "orders", "spend", "tenure", "orders_30d"]
     train = _customer_features(fact, cutoff)
     later = (fact.where((F.col("dt") > F.lit(cutoff)) & (F.col("dt") <= F.lit(last)))

@@ -34,6 +34,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single
+    file as a one-name glob (the source lists folders, not files)."""
+    fs, p = _hadoop(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{{{name}}}"
+    return path
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _hadoop(spark, path)
     if not fs.exists(p):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.plans.context import JobContext
 from tallyhall.sources.tables import InputTables
+from tallyhall.sources.warehouse import stream_source_path
 
 APP_EVENTS_SCHEMA = ("id bigint, user_id bigint, event_type string, event_data string, "
                      "created_at timestamp_ntz, received_at timestamp_ntz")
@@ -70,7 +71,7 @@ def event_dedup_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """First copy of each app event from the arriving stream."""
     ctx = JobContext(spark, root, "event_dedup_stream")
     base = ctx.warehouse.root
-    source = InputTables(spark, root).path("app_events")
+    source = stream_source_path(spark, InputTables(spark, root).path("app_events"))
     events = spark.readStream.schema(APP_EVENTS_SCHEMA).parquet(source)
     _run(dedup_stream(events), f"{base}/events_first", f"{base}/_checkpoints/dedup")
     return latest_versions(spark, f"{base}/events_first", ["id"]).select(
@@ -81,7 +82,7 @@ def event_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Hourly events and distinct users per type from the arriving stream."""
     ctx = JobContext(spark, root, "event_hourly_stream")
     base = ctx.warehouse.root
-    source = InputTables(spark, root).path("app_events")
+    source = stream_source_path(spark, InputTables(spark, root).path("app_events"))
     events = spark.readStream.schema(APP_EVENTS_SCHEMA).parquet(source)
     _run(hourly_stream(events), f"{base}/events_hourly", f"{base}/_checkpoints/hourly")
     per_user = latest_versions(spark, f"{base}/events_hourly",

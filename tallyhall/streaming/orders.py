@@ -25,7 +25,7 @@ from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import OrderFlow
 from tallyhall.schemas import FETCH_LOG, ORDER_FEED
-from tallyhall.sources.warehouse import Warehouse, path_exists
+from tallyhall.sources.warehouse import Warehouse, path_exists, stream_source_path
 
 
 class OrderStreamIngest:
@@ -40,7 +40,7 @@ class OrderStreamIngest:
         reader = self.flow.spark.readStream.schema(ORDER_FEED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(source)
+        stream = reader.parquet(stream_source_path(self.flow.spark, source))
         query = (stream.writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
