@@ -53,9 +53,17 @@ def delivery_summary(fetch_log: DataFrame, order_feed: DataFrame) -> DataFrame:
 
 def effective_records(fetch_log: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Feed rows of effective deliveries with their request_date, each
-    (delivery_id, position) once (a record landed twice is an exact copy)."""
+    (delivery_id, position) once.
+
+    A record landed twice is an exact copy, so keeping any row per
+    (delivery_id, position) is exact; the shuffle for it is keyed by record,
+    which spreads evenly whatever the seller or date.  The effective-delivery
+    side has one row
+    per business date, a size bounded by the calendar, so it is broadcast
+    and the feed is never shuffled for this join.
+    """
     eff = effective_deliveries(fetch_log).select("request_date", "delivery_id")
-    return (order_feed.join(eff, "delivery_id", "inner")
+    return (order_feed.join(F.broadcast(eff), "delivery_id", "inner")
             .dropDuplicates(["delivery_id", "position"]))
 
 

@@ -64,15 +64,18 @@ def order_rules(as_of, date_col: str = "request_date") -> list[PredicateRule]:
     ]
 
 
-def with_key_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
+def with_key_rows(df: DataFrame, key: str = "order_id",
+                  row_id: tuple[str, ...] = ("delivery_id", "position")) -> DataFrame:
     """Adds how many rows share each non-NULL key across the whole frame.
 
-    NULL keys bypass the window so they cannot pile up in one partition.
+    Rows with a NULL key are windowed on a stand-in made from their own row
+    id, so they count 1 and spread over partitions instead of piling up in
+    one NULL group.
     """
-    w = Window.partitionBy(key)
-    keyed = df.where(F.col(key).isNotNull()).withColumn(KEY_ROWS, F.count(F.lit(1)).over(w))
-    unkeyed = df.where(F.col(key).isNull()).withColumn(KEY_ROWS, F.lit(None).cast("bigint"))
-    return keyed.unionByName(unkeyed)
+    stand_in = F.coalesce(F.col(key), F.concat_ws("\u0000", F.lit("\u0000"),
+                                                   *[F.col(c).cast("string") for c in row_id]))
+    w = Window.partitionBy(stand_in)
+    return df.withColumn(KEY_ROWS, F.count(F.lit(1)).over(w))
 
 
 def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",

@@ -107,9 +107,12 @@ class OrderFlow:
 
     @cached_property
     def passing_records(self) -> DataFrame:
+        """Records of passing dates.  The verdicts have one row per requested
+        date (bounded by the calendar), so they are broadcast; records are
+        never shuffled by date, where one busy date would load one task."""
         passing = self.gate.where(F.col("verdict") == "pass").select(
             F.col("dt").alias("request_date"))
-        return self.staged.join(passing, "request_date", "left_semi")
+        return self.staged.join(F.broadcast(passing), "request_date", "left_semi")
 
     @cached_property
     def fact(self) -> DataFrame:

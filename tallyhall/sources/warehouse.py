@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,38 @@ def file_count(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     return sum(1 for s in fs.listStatus(p) if s.getPath().getName().endswith(suffix))
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for the duration of one write."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def clear_folders(spark: SparkSession, targets: list[str], write_empty) -> None:
+    """Overwrite each folder with an empty result.  The writes are independent
+    small jobs, so they run concurrently from a few driver threads."""
+    if not targets:
+        return
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=min(8, len(targets))) as pool:
+        list(pool.map(write_empty, targets))
+
+
+def make_dirs(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        fs, p = _hadoop(spark, path)
+        fs.mkdirs(p)
+
+
 def _date_text(d) -> str:
     return d.isoformat() if isinstance(d, (_dt.date, _dt.datetime)) else str(d)
 
@@ -93,7 +126,9 @@ class Warehouse:
         """Replace exactly ``dates`` of a partitioned table with ``df``'s rows.
 
         Rows are rebalanced by date before the write: adaptive execution
-        splits a heavy date over several files and merges small dates.  The
+        splits a heavy date over several files.  Merging of small shuffle
+        partitions is off for this write only, so many small dates are
+        written by parallel tasks instead of one task writing them all.  The
         dates actually written are observed during the same pass, so finding
         the empty ones costs no second scan.
         """
@@ -102,15 +137,17 @@ class Warehouse:
         obs = Observation(f"written_{layer}_{table}_{id(df)}")
         observed = df.select(*columns(schema)).observe(
             obs, F.collect_set(F.col(part)).alias("dates"))
-        (observed.hint("rebalance", part).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+        with _settings(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            (observed.hint("rebalance", part).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
         written = {_date_text(d) for d in (obs.get.get("dates") or [])}
-        empty = [d for d in dates if _date_text(d) not in written]
+        empty = [_date_text(d) for d in dates if _date_text(d) not in written]
+        present = set(list_dirs(self.spark, path))
+        stale = [d for d in empty if f"{part}={d}" in present]
         body = T.StructType([f for f in schema.fields if f.name != part])
-        for d in empty:
-            (self._empty(body).write.mode("overwrite")
-             .parquet(f"{path}/{part}={_date_text(d)}"))
-        return {"written": sorted(written), "cleared": [_date_text(d) for d in empty]}
+        clear_folders(self.spark, [f"{path}/{part}={d}" for d in stale],
+                      lambda target: self._empty(body).write.mode("overwrite").parquet(target))
+        return {"written": sorted(written), "cleared": stale}
 
     # snapshot tables --------------------------------------------------------
     def _snapshots(self, layer: str, table: str) -> list[str]:
