@@ -1,33 +1,20 @@
-"""The order-flow jobs against reference SQL on the landed test tables."""
+"""Every job with reference SQL, compared on the landed test tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from tallyhall.plans import kpi, orders
-from tests.compare import assert_same
+from tallyhall.plans import analytics, dimensions, kpi, operations, orders
 
-CASES = [
-    (orders.effective_deliveries_job, orders.EFFECTIVE_DELIVERIES_SQL),
-    (orders.conform_orders_job, orders.CONFORM_ORDERS_SQL),
-    (orders.dq_rule_report_job, orders.DQ_RULE_REPORT_SQL),
-    (orders.dq_gate_job, orders.DQ_GATE_SQL),
-    (orders.dq_future_dates_job, orders.DQ_FUTURE_DATES_SQL),
-    (orders.dq_alerts_job, orders.DQ_ALERTS_SQL),
-    (orders.bad_record_quarantine_job, orders.BAD_RECORD_QUARANTINE_SQL),
-    (orders.daily_order_ingest_job, orders.DAILY_ORDER_INGEST_SQL),
-    (kpi.daily_metrics_job, kpi.DAILY_METRICS_SQL),
-    (kpi.seller_metrics_job, kpi.SELLER_METRICS_SQL),
-    (kpi.category_metrics_job, kpi.CATEGORY_METRICS_SQL),
-    (kpi.customer_metrics_job, kpi.CUSTOMER_METRICS_SQL),
-    (kpi.revenue_of_day_job, kpi.REVENUE_OF_DAY_SQL),
-    (kpi.top_sellers_job, kpi.TOP_SELLERS_SQL),
-    (kpi.active_vs_dormant_job, kpi.ACTIVE_VS_DORMANT_SQL),
-    (kpi.kpi_build_job, kpi.KPI_BUILD_SQL),
-    (kpi.date_backfill_job, kpi.DATE_BACKFILL_SQL),
-]
+MODULES = [orders, kpi, dimensions, analytics, operations]
+CASES = []
+for module in MODULES:
+    for name in dir(module):
+        if name.endswith("_SQL") and hasattr(module, name[:-4].lower() + "_job"):
+            CASES.append((getattr(module, name[:-4].lower() + "_job"), getattr(module, name)))
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, small_dir, job, sql):
+    from tests.compare import assert_same
     assert_same(job(spark, small_dir), small_dir, sql)
