@@ -106,18 +106,30 @@ def customer_rfm(fact: DataFrame, as_of) -> DataFrame:
 def seller_category_rollup(enriched: DataFrame) -> DataFrame:
     """Revenue by (seller, category), by seller, by category and in total.
 
-    Rows are pre-aggregated by (seller, category) before the four grouping
-    sets expand them, so the expansion touches one row per pair, not per order.
+    Rows are pre-aggregated by (seller, category) before the grouping sets
+    expand them, so the expansion touches one row per pair, not per order.
     """
     pairs = enriched.groupBy("seller_id", "category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("r"))
     levels = F.when(F.col("g") == 0, "seller_category").when(F.col("g") == 1, "seller") \
-        .when(F.col("g") == 2, "category").otherwise("total")
-    return (pairs.cube("seller_id", "category")
-            .agg(F.grouping_id().alias("g"), F.sum("n").alias("orders"),
-                 F.sum("r").cast("decimal(20,2)").alias("revenue"))
-            .select(levels.alias("level"), "seller_id", "category",
-                    F.col("orders").cast("bigint").alias("orders"), "revenue"))
+        .otherwise("category")
+    sets = (pairs.rollup("seller_id", "category").agg(F.grouping_id().alias("g"),
+                                                      F.sum("n").alias("orders"),
+                                                      F.sum("r").alias("revenue"))
+            .where(F.col("g") < 3)
+            .unionByName(pairs.groupBy("category").agg(F.lit(2).alias("g"), F.sum("n").alias("orders"),
+                                                       F.sum("r").alias("revenue"))
+                         .select(F.lit(None).cast("string").alias("seller_id"), "category", "g",
+                                 "orders", "revenue")))
+    # the grand total is a global aggregate: one row even when there are no orders
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orders"),
+                      F.sum("r").alias("revenue")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("seller_id"),
+        F.lit(None).cast("string").alias("category"), "orders", "revenue")
+    return (sets.select(levels.alias("level"), "seller_id", "category", "orders", "revenue")
+            .unionByName(total)
+            .select("level", "seller_id", "category", F.col("orders").cast("bigint").alias("orders"),
+                    F.col("revenue").cast("decimal(20,2)").alias("revenue")))
 
 
 def top_products_by_category(enriched: DataFrame, k: int = 10) -> DataFrame:

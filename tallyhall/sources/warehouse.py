@@ -75,6 +75,15 @@ def _settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(k, v)
 
 
+def observed_dates(obs: Observation, df: DataFrame, part: str) -> list:
+    """Dates seen while writing.  A plan that the optimizer proved empty never
+    runs its observation; then the dates are computed from the frame itself."""
+    try:
+        return list(obs.get.get("dates") or [])
+    except Exception:
+        return [r[0] for r in df.select(part).distinct().collect()]
+
+
 def clear_folders(spark: SparkSession, targets: list[str], write_empty) -> None:
     """Overwrite each folder with an empty result.  The writes are independent
     small jobs, so they run concurrently from a few driver threads."""
@@ -140,7 +149,7 @@ class Warehouse:
         with _settings(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             (observed.hint("rebalance", part).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
-        written = {_date_text(d) for d in (obs.get.get("dates") or [])}
+        written = {_date_text(d) for d in observed_dates(obs, df, part)}
         empty = [_date_text(d) for d in dates if _date_text(d) not in written]
         present = set(list_dirs(self.spark, path))
         stale = [d for d in empty if f"{part}={d}" in present]
