@@ -192,3 +192,121 @@ SELECT v.dt, e.delivery_id, CAST(v.records AS BIGINT) AS records, v.verdict,
        CAST(CASE WHEN v.verdict = 'pass' THEN v.records ELSE 0 END AS BIGINT) AS published
 FROM verdicts v JOIN eff e ON e.request_date = v.dt
 """
+
+
+def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing required fields of the staged orders, per column."""
+    flow = JobContext(spark, root, "check_not_null").flow
+    required = ["order_id", "seller_id", "customer_id", "product_id", "dt", "quantity",
+                "total_amount", "status"]
+    counts = quality.not_null_violations(flow.staged, required)
+    return counts.unpivot([], required, "column", "missing").select(
+        "column", F.col("missing").cast("bigint").alias("missing"))
+
+
+def check_primary_key_job(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids held by more than one staged record across retained dates."""
+    flow = JobContext(spark, root, "check_primary_key").flow
+    staged = flow.staged.where(F.col("order_id").isNotNull())
+    dupes = quality.duplicate_keys(staged, ["order_id"])
+    dates = (staged.join(dupes.select("order_id"), "order_id", "left_semi")
+             .groupBy("order_id").agg(F.array_sort(F.collect_set("request_date")).alias("dates")))
+    return dupes.join(dates, "order_id").select("order_id", "rows", "dates")
+
+
+def check_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested date: delivered order fields that break the staging types
+    (over-long text, numbers out of range, dates that are not real days)."""
+    from tallyhall.functions.parse import DATE_TEXT, DECIMAL_TEXT, INT_TEXT, money, strict_date, strict_int
+    flow = JobContext(spark, root, "check_types").flow
+    recs = deliveries.effective_records(flow.fetch_log, flow.order_feed).where(
+        F.col("request_date") <= F.lit(flow.as_of).cast("date"))
+    c = F.col
+    checks = {
+        "text_too_long": (F.length("id") > 30) | (F.length("seller_id") > 30)
+        | (F.length("customer_id") > 30) | (F.length("product_id") > 30) | (F.length("status") > 20),
+        "quantity_not_int": c("quantity").isNotNull() & strict_int("quantity").isNull(),
+        "quantity_out_of_range": c("quantity").rlike(INT_TEXT) & strict_int("quantity").isNull(),
+        "amount_not_decimal": c("total").isNotNull() & ~c("total").rlike(DECIMAL_TEXT),
+        "amount_out_of_range": c("total").rlike(DECIMAL_TEXT) & money("total").isNull(),
+        "date_not_iso": c("date").isNotNull() & ~c("date").rlike(DATE_TEXT),
+        "date_not_real": c("date").rlike(DATE_TEXT) & strict_date("date").isNull(),
+    }
+    counts = recs.groupBy(F.col("request_date").alias("dt")).agg(
+        *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in checks.items()])
+    return counts.unpivot("dt", list(checks), "check", "violations").select(
+        "dt", "check", F.col("violations").cast("bigint").alias("violations"))
+
+
+def check_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Child keys with no parent: published orders against the dimensions,
+    app events against the user table (report only)."""
+    from tallyhall.operators.analytics import orphan_fact_keys
+    flow = JobContext(spark, root, "check_foreign_keys").flow
+    fact = orphan_fact_keys(flow.fact, {"seller": (flow.dim_seller, "seller_id"),
+                                        "product": (flow.dim_product, "product_id"),
+                                        "customer": (flow.dim_customer, "customer_id")})
+    by_ref = fact.groupBy(F.concat(F.lit("fact_orders."), F.col("ref"), F.lit("_id")).alias("child"),
+                          "value").agg(F.count(F.lit(1)).alias("rows"))
+    events = flow.tables.app_events
+    users = flow.tables.app_users
+    ev = (quality.orphans(events, users, "user_id", "id")
+          .groupBy(F.lit("app_events.user_id").alias("child"),
+                   F.col("user_id").cast("string").alias("value"))
+          .agg(F.count(F.lit(1)).alias("rows")))
+    return by_ref.unionByName(ev)
+
+
+def join_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    """Published orders with the current seller name (orders of unknown sellers drop)."""
+    flow = JobContext(spark, root, "join_seller").flow
+    names = flow.dim_seller.select("seller_id", F.col("name").alias("seller_name"))
+    return flow.fact.join(names, "seller_id", "inner").select(
+        "order_id", "dt", "seller_id", "seller_name", "total_amount")
+
+
+def join_product_job(spark: SparkSession, root: str) -> DataFrame:
+    """Published orders with the current category (orders of unknown products drop)."""
+    flow = JobContext(spark, root, "join_product").flow
+    return flow.fact.join(flow.dim_product.select("product_id", "category"), "product_id",
+                          "inner").select("order_id", "dt", "product_id", "category",
+                                          "total_amount")
+
+
+def date_slice_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish, then read one business date back: the last requested date,
+    selected by a partition filter so only its folder is scanned."""
+    ctx = JobContext(spark, root, "date_slice")
+    result = ingest_plan.ingest(ctx.flow, ctx.warehouse, archive=False)
+    last = max(result.dates) if result.dates else None
+    fact = _fact_view(ctx)
+    return fact.where(F.col("dt") == F.lit(last)) if last else fact.where(F.lit(False))
+
+
+CHECK_NOT_NULL_SQL = ORDER_FLOW_SQL + """
+SELECT "column", CAST(missing AS BIGINT) AS missing FROM (
+  UNPIVOT (SELECT count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+                  count(*) FILTER (WHERE seller_id IS NULL) AS seller_id,
+                  count(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+                  count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+                  count(*) FILTER (WHERE dt IS NULL) AS dt,
+                  count(*) FILTER (WHERE quantity IS NULL) AS quantity,
+                  count(*) FILTER (WHERE total_amount IS NULL) AS total_amount,
+                  count(*) FILTER (WHERE status IS NULL) AS status FROM staged)
+  ON COLUMNS(*) INTO NAME "column" VALUE missing)
+"""
+
+CHECK_PRIMARY_KEY_SQL = ORDER_FLOW_SQL + """
+SELECT order_id, count(*) AS rows, list_sort(list(DISTINCT request_date)) AS dates
+FROM staged WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1
+"""
+
+JOIN_SELLER_SQL = ORDER_FLOW_SQL + """
+SELECT f.order_id, f.dt, f.seller_id, s.name AS seller_name, f.total_amount
+FROM fact f JOIN dim_seller s USING (seller_id)
+"""
+
+JOIN_PRODUCT_SQL = ORDER_FLOW_SQL + """
+SELECT f.order_id, f.dt, f.product_id, p.category, f.total_amount
+FROM fact f JOIN dim_product p USING (product_id)
+"""
