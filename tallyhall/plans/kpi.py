@@ -37,8 +37,20 @@ def build_kpis(flow: OrderFlow, wh: Warehouse, dates: list,
                         wh.read_snapshot("dwh", "dim_product"), date_frame, flow.loaded_at)
     for name in tables or KPI_TABLES:
         wh.replace_dates(frames[name], "analytics", name, dates)
+    flag_null_keys(wh, dates)
 
 
+def flag_null_keys(wh: Warehouse, dates: list) -> None:
+    """Record category KPI rows whose key is NULL: the key column is required,
+    so such rows are a constraint breach to be fixed in the product feed.
+    The rows stay in the table, grouped under the NULL category."""
+    written = wh.read("analytics", "category_metrics").where(F.col("dt").isin(dates))
+    breaches = (written.where(F.col("category").isNull()).groupBy("dt")
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit("analytics.category_metrics").alias("table"),
+                        F.lit("category").alias("column"), "rows", "dt"))
+    wh.replace_dates(breaches, "quality", "constraint_breaches", dates)
+
 def refresh_dimensions(flow: OrderFlow, wh: Warehouse) -> dict[str, int]:
     """Upsert sellers, customers and products from every snapshot into the
     current dimensions, and add the run dates to the date dimension."""
@@ -70,6 +82,8 @@ def _write_kpi(ctx: JobContext, name: str) -> DataFrame:
     frames = kpi_frames(flow.fact, flow.dim_seller, flow.dim_product,
                         flow.requested_dates, flow.loaded_at)
     ctx.warehouse.replace_dates(frames[name], "analytics", name, dates)
+    if name == "category_metrics":
+        flag_null_keys(ctx.warehouse, dates)
     return ctx.warehouse.read("analytics", name)
 
 

@@ -91,6 +91,8 @@ WAREHOUSE = {
 INGEST_LOG = struct(("delivery_id", L), ("verdict", S), ("records", L), ("loaded_at", TS),
                     ("dt", D))
 
+CONSTRAINT_BREACHES = struct(("table", S), ("column", S), ("rows", L), ("dt", D))
+
 # Operational tables next to the warehouse: rule reports, alerts, quarantine.
 OPERATIONS = {
     "quality": {
@@ -98,6 +100,7 @@ OPERATIONS = {
         "alerts": (ALERTS, "dt"),
         "quarantine": (QUARANTINE, "request_date"),
         "ingest_log": (INGEST_LOG, "dt"),
+        "constraint_breaches": (CONSTRAINT_BREACHES, "dt"),
     },
 }
 
