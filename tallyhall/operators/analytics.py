@@ -13,24 +13,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tallyhall.functions.dates import day_of_week_monday0
+from tallyhall.operators.joins import bounded_broadcast
 
 
 def enriched_fact(fact: DataFrame, dim_seller: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Fact rows with the current seller name and category; orders of
-    unknown sellers or products are dropped (inner joins)."""
-    sellers = dim_seller.select("seller_id", F.col("name").alias("seller_name"))
-    cats = dim_product.select("product_id", "category")
+    unknown sellers or products are dropped (inner joins).
+
+    Dimensions are broadcast when their checked size allows, so the fact is
+    never shuffled by seller, where one seller may hold a large share."""
+    sellers = bounded_broadcast(dim_seller.select("seller_id", F.col("name").alias("seller_name")))
+    cats = bounded_broadcast(dim_product.select("product_id", "category"))
     return (fact.join(sellers, "seller_id", "inner").join(cats, "product_id", "inner")
             .select("order_id", "dt", "seller_id", "seller_name", "product_id", "category",
                     "quantity", "total_amount"))
 
 
 def orphan_fact_keys(fact: DataFrame, dims: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per fact row and dimension its key does not match exactly."""
+    """One row per fact row and dimension its key does not match exactly.
+
+    The fact's distinct keys (aggregated map-side) are anti-joined with the
+    dimension first; only that set of unknown keys, broadcast behind a size
+    check, is then matched against the fact rows."""
     out = None
     for ref, (dim, key) in dims.items():
-        keys = dim.select(key).distinct()
-        missing = (fact.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+        used = fact.where(F.col(key).isNotNull()).select(key).distinct()
+        unknown = bounded_broadcast(used.join(dim.select(key), key, "left_anti"))
+        missing = (fact.join(unknown, key, "left_semi")
                    .select("order_id", "dt", F.lit(ref).alias("ref"), F.col(key).alias("value")))
         out = missing if out is None else out.unionByName(missing)
     return out

@@ -139,3 +139,21 @@ def test_upsert_last_row_wins_and_nulls_overwrite(spark):
         f"seq {seq}, seller_id string, name string, country string")
     out = {r.seller_id: (r.name, r.country) for r in upsert(later, "seller_id", ["name", "country"], dim).collect()}
     assert out == {"s1": ("B", None), "s2": ("B2", "DE"), "s3": ("C", "IT")}
+
+
+def test_strict_parsers_on_odd_text(spark):
+    from tallyhall.functions.parse import money, strict_date, strict_int
+    texts = ["37.470000000000006", "0.005", "-0.005", "99999999.994", "99999999.995", "n/a",
+             "1e5", "", " 12.5", "-12.50", "12.", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.m for r in df.select(money("t").alias("m")).collect()]
+    assert got == [Decimal("37.47"), Decimal("0.01"), Decimal("-0.01"), Decimal("99999999.99"),
+                   None, None, None, None, None, Decimal("-12.50"), None, None]
+    ints = ["7", "-3", "2147483648", "1.0", "", " 4", None]
+    got = [r.q for r in spark.createDataFrame([(t,) for t in ints], "t string")
+           .select(strict_int("t").alias("q")).collect()]
+    assert got == [7, -3, None, None, None, None, None]
+    days = ["2025-02-28", "2025-02-30", "2025/02/28", "28/02/2025", "2025-2-8", "2062-12-15"]
+    got = [r.d for r in spark.createDataFrame([(t,) for t in days], "t string")
+           .select(strict_date("t").alias("d")).collect()]
+    assert got == [dt.date(2025, 2, 28), None, None, None, None, dt.date(2062, 12, 15)]
