@@ -154,3 +154,25 @@ UNION ALL
 SELECT 'date', CAST((SELECT count(DISTINCT request_date) FROM fetch_log WHERE endpoint = 'orders'
         AND http_status = 200 AND request_date <= DATE '2025-12-31') AS BIGINT), CAST(0 AS BIGINT)
 """
+
+
+def _conformed_snapshots(spark: SparkSession, root: str, dim: str) -> DataFrame:
+    flow = JobContext(spark, root, f"conform_{dim}s").flow
+    fetches = (flow.fetch_log.where(F.col("http_status") == 200)
+               .where(F.col("endpoint") == conform.DIMENSIONS[dim][0]).select("delivery_id"))
+    return conform.conform_dimension(flow.feed(dim).join(fetches, "delivery_id", "left_semi"), dim)
+
+
+def conform_sellers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful seller snapshot row in the dimension's typed shape."""
+    return _conformed_snapshots(spark, root, "seller")
+
+
+def conform_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful customer snapshot row in the dimension's typed shape."""
+    return _conformed_snapshots(spark, root, "customer")
+
+
+def conform_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every successful product snapshot row in the dimension's typed shape."""
+    return _conformed_snapshots(spark, root, "product")

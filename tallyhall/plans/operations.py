@@ -186,3 +186,13 @@ SELECT t.instance, t.ts,
 FROM t JOIN d ON d.instance = t.instance AND d.ts > t.ts - INTERVAL 5 MINUTE AND d.ts <= t.ts
 GROUP BY t.instance, t.ts
 """
+
+EVENT_JSON_FLATTEN_SQL = """
+WITH b AS (SELECT id, received_at, try(json(event_data)) AS j FROM app_events)
+SELECT id, received_at,
+  CASE WHEN json_type(j, '$.page') = 'VARCHAR' THEN json_extract_string(j, '$.page') END AS page,
+  CASE WHEN json_type(j, '$.duration_ms') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract(j, '$.duration_ms') AS INTEGER) END AS duration_ms,
+  CASE WHEN json_type(j, '$.device') = 'VARCHAR' THEN json_extract_string(j, '$.device') END AS device
+FROM b
+"""

@@ -310,3 +310,15 @@ JOIN_PRODUCT_SQL = ORDER_FLOW_SQL + """
 SELECT f.order_id, f.dt, f.product_id, p.category, f.total_amount
 FROM fact f JOIN dim_product p USING (product_id)
 """
+
+RAW_ORDER_ARCHIVE_SQL = ORDER_FLOW_SQL + """
+, a AS (SELECT DISTINCT ON (e.request_date, o.position) e.request_date, o.*
+        FROM order_feed o JOIN eff e USING (delivery_id))
+SELECT request_date, position,
+       CAST(to_json(json_merge_patch(
+         json_object('id', id, 'date', date, 'seller_id', seller_id, 'customer_id', customer_id,
+                     'product_id', product_id, 'product', product, 'quantity', quantity,
+                     'unit_price', unit_price, 'total', total, 'status', status),
+         coalesce(try(json(extra)), '{}'))) AS VARCHAR) AS record
+FROM a
+"""

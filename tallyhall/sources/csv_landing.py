@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 
 def read_landed_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .option("pathGlobFilter", pattern).text(folder)
+    files = (spark.read.text(folder, wholetext=True, recursiveFileLookup=True,
+                             pathGlobFilter=pattern)
              .select(F.col("_metadata.file_path").alias("file_name"), "value"))
     lines = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1)
     return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(

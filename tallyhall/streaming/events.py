@@ -90,3 +90,20 @@ def event_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return (per_user.groupBy("window_start", "event_type")
             .agg(F.sum("events").cast("bigint").alias("events"),
                  F.count("user_id").alias("users")))
+
+
+# Reference SQL (DuckDB) of the two stream jobs, computed over the whole table.
+EVENT_DEDUP_STREAM_SQL = """
+SELECT id, user_id, event_type, event_data, created_at, received_at, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn,
+         count(*) OVER (PARTITION BY id) AS copies
+  FROM app_events) WHERE rn = 1
+"""
+
+EVENT_HOURLY_STREAM_SQL = """
+WITH ok AS (SELECT DISTINCT ON (id) * FROM app_events
+            WHERE created_at IS NOT NULL AND received_at <= created_at + INTERVAL 48 HOUR)
+SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, event_type,
+       CAST(count(*) AS BIGINT) AS events, count(DISTINCT user_id) AS users
+FROM ok GROUP BY ALL
+"""

@@ -39,13 +39,29 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same(df, root: str, sql: str, ignore: tuple[str, ...] = ()) -> None:
+def _parse_json_column(rows, idx):
+    import json
+    out = []
+    for r in rows:
+        r = list(r)
+        r[idx] = json.dumps(json.loads(r[idx]), sort_keys=True) if r[idx] is not None else None
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, root: str, sql: str, ignore: tuple[str, ...] = (), json_cols=("record",)) -> None:
     cols, expected = duckdb_rows(root, sql)
     keep = [c for c in df.columns if c not in ignore]
     assert [c for c in cols if c not in ignore] == keep, (cols, df.columns)
-    got = sorted((tuple(_norm(r[c]) for c in keep) for r in df.collect()), key=_key)
+    got_rows = [tuple(r[c] for c in keep) for r in df.collect()]
     idx = [cols.index(c) for c in keep]
-    want = sorted((tuple(_norm(r[i]) for i in idx) for r in expected), key=_key)
+    want_rows = [tuple(r[i] for i in idx) for r in expected]
+    for name in json_cols:
+        if name in keep:
+            got_rows = _parse_json_column(got_rows, keep.index(name))
+            want_rows = _parse_json_column(want_rows, keep.index(name))
+    got = sorted((tuple(_norm(v) for v in r) for r in got_rows), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_rows), key=_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)

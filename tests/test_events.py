@@ -40,3 +40,17 @@ def test_json_flatten_types_and_round_trip(spark):
                                  "file_name string, line_no int, page string, duration_ms int, device string")
     body = events.encode_bodies(flat).first().event_data
     assert json.loads(body) == {"page": "/", "duration_ms": None, "device": "tv"}
+
+
+def test_landed_csv_files_are_numbered_lines(spark, scratch):
+    import os
+    from tallyhall.sources.csv_landing import read_landed_lines
+    # made-up landed file for the test
+    body = HEADER + "\n5,1,tap,/,3,tv,2025-12-01T01:02:03\n\n6,1,view\n"
+    with open(os.path.join(scratch, "events_2025-12-01_w00.csv"), "w") as fh:
+        fh.write(body)
+    lines = read_landed_lines(spark, scratch)
+    assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [
+        (1, HEADER), (2, "5,1,tap,/,3,tv,2025-12-01T01:02:03"), (3, ""), (4, "6,1,view")]
+    assert [r.id for r in events.csv_events(lines).collect()] == [5]
+    assert [r.reason for r in events.csv_rejects(lines).collect()] == ["field_count"]

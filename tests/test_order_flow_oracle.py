@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tallyhall.plans import analytics, dimensions, kpi, operations, orders
+from tallyhall.streaming import events as stream_events
 
-MODULES = [orders, kpi, dimensions, analytics, operations]
+MODULES = [orders, kpi, dimensions, analytics, operations, stream_events]
 CASES = []
 for module in MODULES:
     for name in dir(module):
