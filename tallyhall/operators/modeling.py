@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def standardised_rfm(rfm: DataFrame) -> DataFrame:
@@ -44,7 +45,12 @@ def segments(rfm: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) ->
     """k-means segments that are a fixed point: every customer is nearest to
     its own segment's mean.  Spark ML's k-means gives the start; Lloyd rounds
     on the DataFrame then run until no assignment changes."""
-    points = standardised_rfm(rfm).cache()
+    points = standardised_rfm(rfm).checkpoint(eager=True)
+    n = points.count()
+    if n <= k:
+        # too few customers for k segments: each customer is its own segment
+        w = Window.orderBy("customer_id")
+        return points.select("customer_id", (F.row_number().over(w) - 1).cast("int").alias("segment"))
     vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]

@@ -57,8 +57,9 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: n - cut for key, n in counters.items() if n > cut}
-    yield pd.DataFrame({"key": list(counters.keys()),
-                        "count": pd.Series(list(counters.values()), dtype="int64")})
+    if counters:
+        yield pd.DataFrame({"key": list(counters.keys()),
+                            "count": pd.Series(list(counters.values()), dtype="int64")})
 
 
 def heavy_hitters(fact: DataFrame, key: str = "product_id", share: float = 0.01,
@@ -70,6 +71,9 @@ def heavy_hitters(fact: DataFrame, key: str = "product_id", share: float = 0.01,
     summaries give at most ``summary_size`` candidates per partition, which
     are then counted exactly in one pass and filtered by the threshold.
     """
+    import sys
+    from tallyhall.session import ship_by_value
+    ship_by_value(sys.modules[__name__])
     keys = fact.select(F.col(key).cast("string").alias("key"))
     summaries = keys.mapInPandas(lambda it: _misra_gries(it, summary_size),
                                  "key string, count long")

@@ -66,3 +66,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/tallyhall/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions and classes by value, so Python workers
+    run them even where the library is not installed on the executors."""
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass  # already registered

@@ -148,6 +148,9 @@ class RestDataSource(DataSource):
 
 
 def register(spark) -> None:
+    import sys
+    from tallyhall.session import ship_by_value
+    ship_by_value(sys.modules[__name__])
     spark.dataSource.register(RestDataSource)
 
 
