@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import conform, deliveries, quality
 from tallyhall.operators.upsert import upsert
+from tallyhall.session import shared_dir
 from tallyhall.sources.tables import InputTables
 
 # The last regular business date of the landed feeds; dates after it are
@@ -37,8 +38,11 @@ class OrderFlow:
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  run_ts: _dt.datetime | None = None, fetch_log: DataFrame | None = None,
-                 order_feed: DataFrame | None = None):
+                 order_feed: DataFrame | None = None, materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
+        if materialize:
+            shared_dir(spark)  # checkpoints go to the cluster's shared folder
         self.tables = InputTables(spark, root)
         self._fetch_log = fetch_log
         self._order_feed = order_feed
@@ -76,9 +80,18 @@ class OrderFlow:
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Records of the requested dates (what staging holds)."""
+        """Records of the requested dates (what staging holds), with the
+        number of records sharing each order id.
+
+        They are materialised once per run with a reliable checkpoint in the
+        shared checkpoint folder: the rule counts, the gate and the published
+        rows all read these rows instead of re-running the deduplicating
+        shuffle of the feed for each branch, and a lost executor costs a
+        re-read, not a recomputation from the raw feed.
+        """
         cutoff = F.lit(self.as_of).cast("date")
-        return self.records.where(F.col("request_date") <= cutoff)
+        rows = quality.with_key_rows(self.records.where(F.col("request_date") <= cutoff))
+        return rows.checkpoint(eager=True) if self.materialize else rows
 
     @cached_property
     def rules(self) -> list:
@@ -88,9 +101,9 @@ class OrderFlow:
     def rule_names(self) -> list[str]:
         return [r.name for r in self.rules]
 
-    @cached_property
+    @property
     def checked(self) -> DataFrame:
-        return quality.with_key_rows(self.staged)
+        return self.staged
 
     @cached_property
     def counts(self) -> DataFrame:
@@ -119,6 +132,11 @@ class OrderFlow:
         """Rows the fact table holds after publishing every passing date."""
         return self.passing_records.select(*FACT_COLUMNS, self.loaded_at)
 
+    @cached_property
+    def verdicts(self) -> dict:
+        """Verdict per requested date (one small row per date)."""
+        return {r["dt"]: r["verdict"] for r in self.gate.collect()}
+
     # dimensions ---------------------------------------------------------
     def feed(self, dimension: str) -> DataFrame:
         return self.tables.read(FEEDS[dimension])

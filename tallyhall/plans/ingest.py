@@ -36,7 +36,7 @@ def collect_dates(df: DataFrame, col: str = "dt") -> list:
 def load_staging(flow: OrderFlow, wh: Warehouse, dates: list,
                  records: DataFrame | None = None) -> dict:
     """Replace each requested date in staging with its conformed records."""
-    recs = flow.staged if records is None else records
+    recs = flow.records if records is None else records
     rows = (recs.where(F.col("request_date").isin(dates))
             .select(*STAGING_COLUMNS, flow.loaded_at, F.col("request_date").alias("stage_date")))
     return wh.replace_dates(rows, "staging", "orders", dates)
