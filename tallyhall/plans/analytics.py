@@ -145,7 +145,7 @@ def dormancy_model_job(spark: SparkSession, root: str) -> DataFrame:
     return modeling.dormancy_scores(flow.fact, flow.dim_customer, 30)
 
 
-# Reference SQL (DuckDB) of the jobs above, over the shared flow CTEs.
+# Expected-result SQL (DuckDB) of the jobs above, over the shared flow CTEs.
 ENRICHED_FACT_SQL = ORDER_FLOW_SQL + """
 SELECT f.order_id, f.dt, f.seller_id, s.name AS seller_name, f.product_id, p.category,
        f.quantity, f.total_amount

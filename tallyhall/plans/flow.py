@@ -169,7 +169,7 @@ class OrderFlow:
                 .select(F.col("request_date").alias("dt")).distinct())
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected-result SQL (DuckDB, tables registered as views under their names) for the
 # shared part of the flow: effective deliveries, conformed records, rule
 # counts, verdicts and published fact rows.  Query SQL appends its own SELECT.
 ORDER_FLOW_SQL = r"""

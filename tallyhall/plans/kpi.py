@@ -171,7 +171,7 @@ def date_backfill_job(spark: SparkSession, root: str) -> DataFrame:
         "dt", "verdict", "orders_count", "gmv", "active_customers")
 
 
-# Reference SQL (DuckDB) of the jobs above, over the shared flow CTEs.
+# Expected-result SQL (DuckDB) of the jobs above, over the shared flow CTEs.
 DAILY_METRICS_SQL = ORDER_FLOW_SQL + """
 SELECT dt, count(*) AS orders_count, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        CAST(sum(total_amount) AS DECIMAL(20,2)) AS gmv,

@@ -86,7 +86,7 @@ def counter_resets_job(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.counter_resets(_t(spark, root).monitor_samples)
 
 
-# Reference SQL (DuckDB) of the jobs above.
+# Expected-result SQL (DuckDB) of the jobs above.
 LATE_DELIVERIES_SQL = """
 SELECT delivery_id, request_date, fetched_at,
        epoch_us(fetched_at - CAST(request_date + INTERVAL 1 DAY AS TIMESTAMP)) / 3600000000.0 AS delay_hours

@@ -134,7 +134,7 @@ def fact_compaction_job(spark: SparkSession, root: str) -> DataFrame:
     return _fact_view(ctx)
 
 
-# Reference SQL (DuckDB) of the jobs above, over the shared flow CTEs.
+# Expected-result SQL (DuckDB) of the jobs above, over the shared flow CTEs.
 EFFECTIVE_DELIVERIES_SQL = ORDER_FLOW_SQL + """
 SELECT e.request_date, e.delivery_id, e.fetched_at,
        CAST((SELECT count(*) FROM order_feed o WHERE o.delivery_id = e.delivery_id) AS BIGINT) AS records,

@@ -92,7 +92,7 @@ def event_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
                  F.count("user_id").alias("users")))
 
 
-# Reference SQL (DuckDB) of the two stream jobs, computed over the whole table.
+# Expected-result SQL (DuckDB) of the two stream jobs, computed over the whole table.
 EVENT_DEDUP_STREAM_SQL = """
 SELECT id, user_id, event_type, event_data, created_at, received_at, copies FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS rn,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL, compared on the landed test tables."""
+"""Every job that has expected-result SQL, compared with DuckDB on the landed test tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,6 @@ for module in MODULES:
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, job, sql):
+def test_matches_expected_sql(spark, small_dir, job, sql):
     from tests.compare import assert_same
     assert_same(job(spark, small_dir), small_dir, sql)

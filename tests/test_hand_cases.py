@@ -11,6 +11,7 @@ from tallyhall.operators import kpis, quality
 from tallyhall.operators.upsert import upsert
 from tallyhall.functions.dates import date_parts
 
+# made-up orders, sellers and customers for the test
 D3, D4, D5 = dt.date(2025, 3, 3), dt.date(2025, 3, 4), dt.date(2025, 3, 5)
 FACT_SCHEMA = ("order_id string, seller_id string, customer_id string, product_id string, "
                "dt date, quantity int, total_amount decimal(10,2), status string")
