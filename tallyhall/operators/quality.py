@@ -72,8 +72,8 @@ def with_key_rows(df: DataFrame, key: str = "order_id",
     id, so they count 1 and spread over partitions instead of piling up in
     one NULL group.
     """
-    stand_in = F.coalesce(F.col(key), F.concat_ws("\u0000", F.lit("\u0000"),
-                                                   *[F.col(c).cast("string") for c in row_id]))
+    stand_in = F.coalesce(F.col(key), F.concat(F.lit("\u0000"),
+                                                F.xxhash64(*[F.col(c) for c in row_id]).cast("string")))
     w = Window.partitionBy(stand_in)
     return df.withColumn(KEY_ROWS, F.count(F.lit(1)).over(w))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators import quality
 from tallyhall.plans.flow import FACT_COLUMNS, OrderFlow
 from tallyhall.sources.archive import write_archive
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.warehouse import Warehouse, list_dirs
 
 STAGING_COLUMNS = ["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity",
                    "total_amount", "status"]
@@ -56,10 +56,20 @@ def staged_key_rows(staging: DataFrame, requested: DataFrame, key: str = "order_
 
 
 def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFrame, DataFrame]:
-    """Rule counts (wide) and the long report of the requested staged dates."""
+    """Rule counts (wide) and the long report of the requested staged dates.
+
+    When the run covers every staged date (a backfill), keys are counted with
+    one window over the requested records; otherwise only the requested keys
+    are looked up in the rest of staging.
+    """
     staging = wh.read("staging", "orders")
     requested = staging.where(F.col("stage_date").isin(dates))
-    checked = staged_key_rows(staging, requested)
+    staged_dates = {d.split("=", 1)[1] for d in list_dirs(flow.spark, wh.path("staging", "orders"))
+                    if d.startswith("stage_date=")}
+    if staged_dates <= {str(d) for d in dates}:
+        checked = quality.with_key_rows(requested, row_id=tuple(requested.columns))
+    else:
+        checked = staged_key_rows(staging, requested)
     rules = quality.order_rules(flow.as_of, "stage_date")
     names = [r.name for r in rules]
     date_frame = flow.spark.createDataFrame([(d,) for d in dates], "dt date")
