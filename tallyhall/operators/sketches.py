@@ -50,16 +50,20 @@ def order_value_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """One summary per partition: at most ``k`` (key, count) pairs, plus a
+    row with a NULL key holding the partition's row count."""
     counters: dict = {}
+    rows = 0
     for batch in batches:
+        rows += len(batch)
         for key, n in batch["key"].value_counts(dropna=True).items():
             counters[key] = counters.get(key, 0) + int(n)
         if len(counters) > k:
             cut = sorted(counters.values(), reverse=True)[k]
             counters = {key: n - cut for key, n in counters.items() if n > cut}
-    if counters:
-        yield pd.DataFrame({"key": list(counters.keys()),
-                            "count": pd.Series(list(counters.values()), dtype="int64")})
+    keys = [None, *counters.keys()]
+    yield pd.DataFrame({"key": pd.Series(keys, dtype="object"),
+                        "count": pd.Series([rows, *counters.values()], dtype="int64")})
 
 
 def heavy_hitters(fact: DataFrame, key: str = "product_id", share: float = 0.01,
@@ -67,18 +71,20 @@ def heavy_hitters(fact: DataFrame, key: str = "product_id", share: float = 0.01,
     """Keys holding at least ``share`` of all rows, with exact counts.
 
     Each partition keeps a Misra-Gries summary of ``summary_size`` counters
-    (a key with more than n/summary_size rows always survives); the merged
-    summaries give at most ``summary_size`` candidates per partition, which
-    are then counted exactly in one pass and filtered by the threshold.
+    (a key with more than 1/summary_size of a partition's rows always
+    survives, so every key above ``share`` survives somewhere).  The
+    summaries, a few rows per partition, are checkpointed; they give the row
+    count and at most ``summary_size`` candidates per partition, which are
+    then counted exactly in one more pass.
     """
     import sys
     from tallyhall.session import ship_by_value
     ship_by_value(sys.modules[__name__])
     keys = fact.select(F.col(key).cast("string").alias("key"))
     summaries = keys.mapInPandas(lambda it: _misra_gries(it, summary_size),
-                                 "key string, count long")
-    candidates = summaries.select("key").distinct()
-    n = fact.count()
+                                 "key string, count long").checkpoint(eager=True)
+    n = summaries.where(F.col("key").isNull()).agg(F.sum("count")).first()[0] or 0
+    candidates = summaries.where(F.col("key").isNotNull()).select("key").distinct()
     counted = (keys.join(candidates, "key", "left_semi").groupBy("key")
                .agg(F.count(F.lit(1)).alias("orders_estimate")))
     return (counted.where(F.col("orders_estimate") >= F.lit(share * n))

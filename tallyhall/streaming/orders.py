@@ -15,7 +15,8 @@ a one-shot run over the final deliveries: a date that fails is cleared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pyspark.sql import functions as F
 
 from tallyhall.operators import quality
@@ -25,7 +26,12 @@ from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import OrderFlow
 from tallyhall.schemas import FETCH_LOG, ORDER_FEED
-from tallyhall.sources.warehouse import Warehouse, path_exists, stream_source_path
+from tallyhall.sources.warehouse import (Warehouse, observed_dates, path_exists,
+                                        stream_source_path)
+
+# landed rows: the feed's columns, then the folders' batch id and request date
+LANDED_SCHEMA = StructType(ORDER_FEED.fields + [StructField("batch_id", LongType()),
+                                                StructField("request_date", DateType())])
 
 
 class OrderStreamIngest:
@@ -46,30 +52,38 @@ class OrderStreamIngest:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def _landed_rows(self) -> DataFrame:
+    def _landed_rows(self, dates: list) -> DataFrame:
+        """Landed rows of the given request dates only: the landing is
+        partitioned by request date, so older dates are never scanned."""
         spark = self.flow.spark
+        schema = LANDED_SCHEMA
         if not path_exists(spark, self.landed):
-            return spark.createDataFrame([], ORDER_FEED)
-        return spark.read.schema(ORDER_FEED).parquet(self.landed)
+            return spark.createDataFrame([], schema)
+        return (spark.read.schema(schema).option("basePath", self.landed).parquet(self.landed)
+                .where(F.col("request_date").isin(dates)))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         flow, wh = self.flow, self.wh
         fetch_log = flow.fetch_log
-        cutoff = F.lit(flow.as_of).cast("date")
-        # 1. land the batch under its id (a retried batch overwrites itself)
-        batch.write.mode("overwrite").parquet(f"{self.landed}/batch_id={batch_id}")
+        # 1. land the batch under its id, by request date (a retried batch
+        #    overwrites its own folder)
+        dated = batch.join(F.broadcast(fetch_log.select("delivery_id", "request_date")),
+                           "delivery_id")
+        obs = Observation(f"landed_{batch_id}")
+        (dated.observe(obs, F.collect_set("request_date").alias("dates"))
+         .write.mode("overwrite").partitionBy("request_date")
+         .parquet(f"{self.landed}/batch_id={batch_id}"))
         # 2. dates touched by the batch
-        touched = (batch.select("delivery_id").distinct()
-                   .join(fetch_log.select("delivery_id", "request_date"), "delivery_id")
-                   .where(F.col("request_date") <= cutoff))
-        dates = ingest_plan.collect_dates(touched, "request_date")
+        dates = sorted(d for d in observed_dates(obs, dated, "request_date")
+                       if d is not None and str(d) <= str(flow.as_of))
         if not dates:
             return
         # 3. records of each touched date's effective delivery among landed rows
         eff = (effective_deliveries(fetch_log).where(F.col("request_date").isin(dates))
                .select("request_date", "delivery_id"))
-        landed = self._landed_rows().drop("batch_id")
-        recs = (landed.join(eff, "delivery_id").dropDuplicates(["delivery_id", "position"]))
+        landed = self._landed_rows(dates).drop("batch_id", "request_date")
+        recs = (landed.join(F.broadcast(eff), "delivery_id")
+                .dropDuplicates(["delivery_id", "position"]))
         records = conform_orders(recs)
         staging = wh.read("staging", "orders")
         old_keys = (staging.where(F.col("stage_date").isin(dates)).select("order_id")
