@@ -39,12 +39,32 @@ def latest_gauge(samples: DataFrame, gauges: list[str] = GAUGES,
             .select("*", level.alias("level")))
 
 
+def with_previous(samples: DataFrame, series: list[str], ts: str = "ts",
+                  value: str = "value") -> DataFrame:
+    """Adds ``previous``: the value of the series' sample just before each one.
+
+    Work is split by (series, day) so that a series holding a large share of
+    all samples still spreads over many tasks: ``lag`` runs inside each day,
+    and the first sample of a day takes the last value of the series' latest
+    earlier day from a small per-(series, day) table.
+    """
+    day = F.to_date(ts).alias("_day")
+    rows = samples.select("*", day)
+    in_day = Window.partitionBy(*series, "_day").orderBy(ts)
+    rows = rows.select("*", F.lag(value).over(in_day).alias("_prev_in_day"))
+    last = (rows.groupBy(*series, "_day").agg(F.max_by(value, ts).alias("_last")))
+    by_day = Window.partitionBy(*series).orderBy("_day")
+    carried = last.select(*series, "_day", F.lag("_last").over(by_day).alias("_prev_day"))
+    return (rows.join(carried, [*series, "_day"], "left")
+            .select(*samples.columns,
+                    F.coalesce("_prev_in_day", "_prev_day").alias("previous")))
+
+
 def _with_previous(samples: DataFrame, metrics: list[str] | None) -> DataFrame:
     rows = distinct_samples(samples)
     if metrics is not None:
         rows = rows.where(F.col("metric").isin(metrics))
-    w = Window.partitionBy("metric", "instance").orderBy("ts")
-    return rows.select("*", F.lag("value").over(w).alias("previous"))
+    return with_previous(rows, ["metric", "instance"])
 
 
 def counter_resets(samples: DataFrame) -> DataFrame:
@@ -57,18 +77,32 @@ def counter_resets(samples: DataFrame) -> DataFrame:
 def rate_ratio(samples: DataFrame, numerator: str = "task_secs_sum",
                denominator: str = "task_secs_count", seconds: int = 300) -> DataFrame:
     """Trailing mean: growth of ``numerator`` over growth of ``denominator``
-    in (t - seconds, t], at every ``denominator`` sample t."""
+    in (t - seconds, t], at every ``denominator`` sample t.
+
+    The trailing sums run per (instance, day).  Deltas from the last
+    ``seconds`` of a day are also copied into the next day's chunk as a halo,
+    so every frame sees all its deltas while a busy instance spreads over
+    many tasks.
+    """
     prev = _with_previous(samples, [numerator, denominator])
     delta = F.when(F.col("previous").isNull(), F.lit(None)) \
         .when(F.col("value") < F.col("previous"), F.col("value")) \
         .otherwise(F.col("value") - F.col("previous"))
     rows = prev.select("instance", "metric", "ts", delta.alias("delta"),
-                       F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
-    w = Window.partitionBy("instance").orderBy("us").rangeBetween(-(seconds * 1_000_000 - 1), 0)
+                       F.unix_micros(F.col("ts").cast("timestamp")).alias("us"),
+                       F.to_date("ts").alias("chunk"), F.lit(False).alias("halo"))
+    next_day = F.date_add("chunk", 1)
+    day_end_us = F.unix_micros(next_day.cast("timestamp"))
+    halo = (rows.where(F.col("us") > day_end_us - F.lit(seconds * 1_000_000))
+            .select("instance", "metric", "ts", "delta", "us", next_day.alias("chunk"),
+                    F.lit(True).alias("halo")))
+    w = (Window.partitionBy("instance", "chunk").orderBy("us")
+         .rangeBetween(-(seconds * 1_000_000 - 1), 0))
     num = F.sum(F.when(F.col("metric") == numerator, F.col("delta"))).over(w)
     den = F.sum(F.when(F.col("metric") == denominator, F.col("delta"))).over(w)
-    return (rows.select("instance", "metric", "ts", num.alias("num"), den.alias("den"))
-            .where(F.col("metric") == denominator)
+    return (rows.unionByName(halo)
+            .select("instance", "metric", "ts", "halo", num.alias("num"), den.alias("den"))
+            .where((F.col("metric") == denominator) & ~F.col("halo"))
             .select("instance", "ts", F.when(F.coalesce(F.col("den"), F.lit(0.0)) != 0,
                                              F.coalesce(F.col("num"), F.lit(0.0)) / F.col("den"))
                     .alias("mean_secs"))
