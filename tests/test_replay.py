@@ -38,3 +38,15 @@ def test_compaction_keeps_rows_and_few_files(spark, small_dir, scratch):
     folders = compact_dates(wh, "dwh", "fact_orders")
     assert _fact(wh) == before
     assert all(file_count(spark, f"{wh.path('dwh', 'fact_orders')}/{d}") <= 2 for d in folders)
+
+
+def test_archive_replay_equals_direct_load(spark, small_dir):
+    from tallyhall.plans import orders
+    cols = ["stage_date", "order_id", "dt", "seller_id", "customer_id", "product_id",
+            "quantity", "total_amount", "status"]
+
+    def rows(df):
+        return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+    assert rows(orders.archive_replay_job(spark, small_dir)) == \
+        rows(orders.load_staging_job(spark, small_dir))
