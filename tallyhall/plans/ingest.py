@@ -73,7 +73,9 @@ def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFram
     rules = quality.order_rules(flow.as_of, "stage_date")
     names = [r.name for r in rules]
     date_frame = flow.spark.createDataFrame([(d,) for d in dates], "dt date")
-    counts = quality.rule_counts(checked, rules, "stage_date", date_frame)
+    # one small row per date; checkpointed so the verdicts, the report and the
+    # alerts all read it instead of re-running the checks
+    counts = quality.rule_counts(checked, rules, "stage_date", date_frame).checkpoint(eager=True)
     return counts, quality.rule_report(counts, names)
 
 

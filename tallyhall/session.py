@@ -47,18 +47,23 @@ def build_session(master: str | None = None, app_name: str = "tallyhall",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written tables."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster-wide folder for checkpoints and written tables.
+
+    It is ``spark.checkpoint.dir`` as the cluster sets it.  Only a local
+    session without that setting gets a fresh temporary folder, registered
+    as the context's checkpoint folder.
+    """
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir() is not None:
+        # the context's checkpoint folder is a per-application subfolder
+        base = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="tallyhall-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -21,8 +21,8 @@ def data_dir(scale: str = "sf0.001") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "tallyhall-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tallyhall-tests-"))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
