@@ -83,3 +83,22 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, small_dir):
     mean = sum(v for _, v in train) / len(train)
     err = np.mean([abs(fc.get(d, mean) - v) for d, v in held])
     assert err <= 2.0 * np.mean([abs(mean - v) for _, v in held])
+
+
+def test_dormancy_scores_rank_held_out_customers(spark):
+    import datetime as dt
+    from tallyhall.operators.modeling import dormancy_scores
+    from tests.conftest import data_dir
+    flow = OrderFlow(spark, data_dir("sf0.01"))
+    fact = flow.fact
+    last = fact.agg(F.max("dt")).first()[0]
+    cut = last - dt.timedelta(days=14)
+    scores = {r.customer_id: r.p_dormant for r in
+              dormancy_scores(fact.where(F.col("dt") <= cut), flow.dim_customer, 14).collect()}
+    later = {r.customer_id for r in fact.where(F.col("dt") > cut).select("customer_id").distinct().collect()}
+    assert all(0.0 <= p <= 1.0 for p in scores.values())
+    dormant = [p for c, p in scores.items() if c not in later]
+    active = [p for c, p in scores.items() if c in later]
+    # held-out ranking: a dormant customer should score above an active one more often than not
+    pairs = sum((d > a) + 0.5 * (d == a) for d in dormant[:300] for a in active[:300])
+    assert pairs / (min(len(dormant), 300) * min(len(active), 300)) > 0.55
