@@ -10,7 +10,8 @@ from tallyhall.functions.dates import date_parts
 from tallyhall.operators import conform, deliveries, quality
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import DIM_VALUE_COLUMNS, FEEDS, ORDER_FLOW_SQL
-from tallyhall.plans.kpi import refresh_dimensions
+from tallyhall.plans import ingest as ingest_plan
+from tallyhall.plans.kpi import build_kpis, refresh_dimensions
 from tallyhall.schemas import columns, table_spec
 
 
@@ -39,10 +40,10 @@ def upsert_products_job(spark: SparkSession, root: str) -> DataFrame:
     return _upsert_job(spark, root, "product")
 
 
-def stage_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Land the latest snapshot of each dimension endpoint, load-stamped."""
-    ctx = JobContext(spark, root, "stage_dimensions")
-    flow, wh = ctx.flow, ctx.warehouse
+def stage_dimension_snapshots(flow, wh) -> DataFrame:
+    """Write the latest snapshot of each dimension endpoint, conformed and
+    load-stamped, into its staging table (replacing the earlier one); return
+    the (dimension, delivery_id, position, id) rows that were staged."""
     listed = []
     for dim, table in (("seller", "sellers"), ("customer", "customers"), ("product", "products")):
         endpoint = conform.DIMENSIONS[dim][0]
@@ -59,6 +60,12 @@ def stage_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def stage_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the latest snapshot of each dimension endpoint, load-stamped."""
+    ctx = JobContext(spark, root, "stage_dimensions")
+    return stage_dimension_snapshots(ctx.flow, ctx.warehouse)
+
+
 def dim_date_job(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension holding every run date with year, month and weekday."""
     ctx = JobContext(spark, root, "dim_date")
@@ -88,13 +95,25 @@ def dimension_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def create_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
-    """Create the three layers and thirteen tables, then list them with the
-    rows they hold; a second run leaves existing tables alone."""
+    """Create the three layers and thirteen catalog tables (a second create
+    leaves them alone), load them from the landed tables, and list every
+    table with the rows SQL reads from it by name."""
     ctx = JobContext(spark, root, "create_warehouse")
-    prefix = ctx.warehouse.root.rsplit("/", 1)[-1].replace("-", "_") + "_"
-    created = ctx.warehouse.create(prefix)
-    ctx.warehouse.create(prefix)
-    return created
+    wh = ctx.warehouse
+    prefix = wh.root.rsplit("/", 1)[-1].replace("-", "_") + "_"
+    listing = wh.create(prefix).collect()
+    wh.create(prefix)
+    result = ingest_plan.ingest(ctx.flow, wh, archive=False)
+    stage_dimension_snapshots(ctx.flow, wh)
+    refresh_dimensions(ctx.flow, wh)
+    build_kpis(ctx.flow, wh, result.dates)
+    parts = [spark.sql(f"SELECT '{r.layer}' AS layer, '{r.table}' AS table, "
+                       f"'{r.partition_column or ''}' AS partition_column, count(*) AS rows "
+                       f"FROM `{r.database}`.`{r.table}`") for r in listing]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def customer_email_conflicts_job(spark: SparkSession, root: str) -> DataFrame:

@@ -107,9 +107,11 @@ def _date_text(d) -> str:
 class Warehouse:
     """Tables of the three layers under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, catalog_prefix: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        # set once the layers are registered in the catalog (see ``create``)
+        self.catalog_prefix = catalog_prefix
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -156,6 +158,7 @@ class Warehouse:
         body = T.StructType([f for f in schema.fields if f.name != part])
         clear_folders(self.spark, [f"{path}/{part}={d}" for d in stale],
                       lambda target: self._empty(body).write.mode("overwrite").parquet(target))
+        self._sync_catalog(layer, table)
         return {"written": sorted(written), "cleared": stale}
 
     # snapshot tables --------------------------------------------------------
@@ -184,8 +187,21 @@ class Warehouse:
         number = int(names[-1][len(SNAPSHOT_PREFIX):]) + 1 if names else 1
         target = f"{self.path(layer, table)}/{SNAPSHOT_PREFIX}{number:012d}"
         df.select(*columns(schema)).write.mode("errorifexists").parquet(target)
+        self._sync_catalog(layer, table, target)
         return target
 
+    def _sync_catalog(self, layer: str, table: str, location: str | None = None) -> None:
+        """Keep the catalog table in step: point it at a new snapshot, or
+        register the date partitions a write added."""
+        if self.catalog_prefix is None or layer not in WAREHOUSE:
+            return
+        name = f"`{self.catalog_prefix}{layer}`.`{table}`"
+        if location is not None:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
     def append_new(self, df: DataFrame, layer: str, table: str, key: str) -> None:
         """Append rows whose key is not present; an existing row is never changed.
 
@@ -200,11 +216,13 @@ class Warehouse:
 
     # catalog ------------------------------------------------------------------
     def create(self, database_prefix: str = "") -> DataFrame:
-        """Create the three layers and their tables if absent (DDL only).
+        """Create the three layers and their tables if absent.
 
         Tables are external Parquet tables at this warehouse's folders, so SQL
         users and dashboards can query them by name; existing tables are left
-        alone.
+        alone.  From then on every write keeps the catalog current: new date
+        partitions are registered, and a dimension's catalog table moves to
+        each new snapshot.
         """
         created = []
         for layer, tables in WAREHOUSE.items():
@@ -216,11 +234,13 @@ class Warehouse:
                                  for f in schema.fields)
                 location = self.path(layer, table)
                 if part is None:
-                    location = f"{location}/{SNAPSHOT_PREFIX}{0:012d}"
+                    location = (self.current_snapshot(layer, table)
+                                or self.write_snapshot(self._empty(schema), layer, table))
                 parted = f" PARTITIONED BY (`{part}`)" if part else ""
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{table}` ({cols}) "
                                f"USING parquet{parted} LOCATION '{location}'")
                 created.append((layer, db, table, part, location))
+        self.catalog_prefix = database_prefix
         return self.spark.createDataFrame(
             created, "layer string, database string, table string, partition_column string, "
                      "location string")
