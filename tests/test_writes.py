@@ -40,3 +40,17 @@ def test_snapshots_switch_and_append_only_dates(spark, scratch):
     wh.append_new(days, "dwh", "dim_date", "dt")
     wh.append_new(days.selectExpr("dt", "1999 AS year", "month", "day_of_week"), "dwh", "dim_date", "dt")
     assert [r.year for r in wh.read_snapshot("dwh", "dim_date").collect()] == [2025]
+
+
+def test_catalog_tables_follow_writes(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.create("cat_test_")
+    wh.create("cat_test_")  # existing tables are left alone
+    assert spark.sql("SELECT count(*) FROM cat_test_dwh.dim_seller").first()[0] == 0
+    s = spark.createDataFrame([("s1", "A", None, None), ("s2", "B", None, None)],
+                              "seller_id string, name string, country string, joined_date date")
+    wh.write_snapshot(s, "dwh", "dim_seller")
+    assert spark.sql("SELECT count(*) FROM cat_test_dwh.dim_seller").first()[0] == 2
+    wh.replace_dates(_daily(spark, [(D1, 4, 7, Decimal("60.00"), 15.0)]), "analytics",
+                     "daily_metrics", [D1])
+    assert spark.sql("SELECT orders_count FROM cat_test_analytics.daily_metrics").first()[0] == 4
