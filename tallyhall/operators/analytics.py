@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tallyhall.functions.dates import day_of_week_monday0
 from tallyhall.operators.joins import bounded_broadcast
 
 
@@ -229,6 +228,3 @@ def audit_sample(fact: DataFrame, per_date: int = 20, seed: int | None = None) -
     return (keyed.select("dt", "order_id", F.row_number().over(w).alias("_n"))
             .where(F.col("_n") <= per_date).select("dt", "order_id"))
 
-
-def weekday_of(col: str = "dt"):
-    return day_of_week_monday0(col)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import date_parts
-from tallyhall.operators import conform, deliveries, quality
+from tallyhall.operators import conform, deliveries
 from tallyhall.plans.context import JobContext
-from tallyhall.plans.flow import DIM_VALUE_COLUMNS, FEEDS, ORDER_FLOW_SQL
+from tallyhall.plans.flow import DIM_VALUE_COLUMNS, ORDER_FLOW_SQL
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.kpi import build_kpis, refresh_dimensions
 from tallyhall.schemas import columns, table_spec
