@@ -52,7 +52,7 @@ def segments(rfm: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) ->
         w = Window.orderBy("customer_id")
         return points.select("customer_id", (F.row_number().over(w) - 1).cast("int").alias("segment"))
     vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6).fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(points, centres)
     for _ in range(max_rounds):
@@ -130,7 +130,7 @@ def dormancy_scores(fact: DataFrame, customers: DataFrame, horizon: int = 30) ->
                 .select(*train.columns, F.when(F.col("bought").isNull(), 1.0).otherwise(0.0)
                         .alias("label")))
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(assembler.transform(labelled))
+    model = LogisticRegression(maxIter=25, regParam=0.01).fit(assembler.transform(labelled))
     current = _customer_features(fact, last)
     everyone = customers.select("customer_id").unionByName(
         current.select("customer_id")).distinct()
