@@ -50,3 +50,15 @@ def test_archive_replay_equals_direct_load(spark, small_dir):
 
     assert rows(orders.archive_replay_job(spark, small_dir)) == \
         rows(orders.load_staging_job(spark, small_dir))
+
+
+def test_archive_failure_does_not_stop_the_load(spark, small_dir, scratch):
+    import os
+    flow = OrderFlow(spark, small_dir, materialize=False)
+    wh = Warehouse(spark, scratch)
+    os.makedirs(os.path.join(scratch, "raw"))
+    with open(os.path.join(scratch, "raw", "orders"), "w") as fh:
+        fh.write("a file where the archive folder should be")
+    result = ingest(flow, wh, archive=True)
+    assert result.archive_error is not None
+    assert wh.read("dwh", "fact_orders").count() > 0
