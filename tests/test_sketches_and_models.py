@@ -97,8 +97,11 @@ def test_dormancy_scores_rank_held_out_customers(spark):
               dormancy_scores(fact.where(F.col("dt") <= cut), flow.dim_customer, 14).collect()}
     later = {r.customer_id for r in fact.where(F.col("dt") > cut).select("customer_id").distinct().collect()}
     assert all(0.0 <= p <= 1.0 for p in scores.values())
-    dormant = [p for c, p in scores.items() if c not in later]
-    active = [p for c, p in scores.items() if c in later]
-    # held-out ranking: a dormant customer should score above an active one more often than not
-    pairs = sum((d > a) + 0.5 * (d == a) for d in dormant[:300] for a in active[:300])
-    assert pairs / (min(len(dormant), 300) * min(len(active), 300)) > 0.55
+    import pandas as pd
+    frame = pd.DataFrame({"p": list(scores.values()),
+                          "dormant": [c not in later for c in scores]})
+    ranks = frame["p"].rank()
+    n_d, n_a = int(frame["dormant"].sum()), int((~frame["dormant"]).sum())
+    auc = (ranks[frame["dormant"]].sum() - n_d * (n_d + 1) / 2) / (n_d * n_a)
+    # held-out ranking (area under the ROC curve over all customers)
+    assert auc > 0.6
