@@ -105,3 +105,19 @@ def test_dormancy_scores_rank_held_out_customers(spark):
     auc = (ranks[frame["dormant"]].sum() - n_d * (n_d + 1) / 2) / (n_d * n_a)
     # held-out ranking (area under the ROC curve over all customers)
     assert auc > 0.6
+
+
+def test_audit_sample_counts_and_membership(spark, small_dir):
+    fact = _fact(spark, small_dir).select("dt", "order_id")
+    sample = analytics.audit_sample(fact, 20)
+    rows = {(r.dt, r.order_id) for r in fact.collect()}
+    per_date = {}
+    for r in rows:
+        per_date[r[0]] = per_date.get(r[0], 0) + 1
+    got = sample.collect()
+    assert all((r.dt, r.order_id) in rows for r in got)
+    assert len({(r.dt, r.order_id) for r in got}) == len(got)
+    counts = {}
+    for r in got:
+        counts[r.dt] = counts.get(r.dt, 0) + 1
+    assert counts == {d: min(20, n) for d, n in per_date.items()}
