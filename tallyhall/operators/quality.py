@@ -86,6 +86,8 @@ def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",
     get zeros.  Without it, the dates present in ``records`` are reported.
     """
     preds = [r for r in rules if isinstance(r, PredicateRule)]
+    if unknown := [r for r in rules if not isinstance(r, (PredicateRule, SqlRule))]:
+        raise TypeError(f"not a rule: {unknown[0]!r}")
     aggs = [F.count(F.lit(1)).alias("records")]
     aggs += [F.count_if(r.bad).alias(r.name) for r in preds]
     wide = records.groupBy(F.col(date_col).alias("dt")).agg(*aggs)
@@ -147,8 +149,10 @@ def broken_rules(rules: list[PredicateRule]) -> Column:
     return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
 
 
-def quarantine(records: DataFrame, rules: list[PredicateRule]) -> DataFrame:
-    """Every record breaking at least one row-level rule, with the reasons."""
+def quarantine(records: DataFrame, rules: list) -> DataFrame:
+    """Every record breaking at least one row-level rule, with the reasons.
+    SQL rules count per date, not per record, so they take no part here."""
+    rules = [r for r in rules if isinstance(r, PredicateRule)]
     return (records.select("request_date", "delivery_id", "position", "order_id",
                            broken_rules(rules).alias("reasons"))
             .where(F.size("reasons") > 0))

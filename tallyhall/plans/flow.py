@@ -38,8 +38,11 @@ class OrderFlow:
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  run_ts: _dt.datetime | None = None, fetch_log: DataFrame | None = None,
-                 order_feed: DataFrame | None = None, materialize: bool = True):
+                 order_feed: DataFrame | None = None, materialize: bool = True,
+                 extra_rules: list | None = None):
         self.spark = spark
+        # user rules (predicate or SQL) checked with the nine built-in ones
+        self.extra_rules = list(extra_rules or [])
         self.materialize = materialize
         if materialize:
             shared_dir(spark)  # checkpoints go to the cluster's shared folder
@@ -93,9 +96,12 @@ class OrderFlow:
         rows = quality.with_key_rows(self.records.where(F.col("request_date") <= cutoff))
         return rows.checkpoint(eager=True) if self.materialize else rows
 
+    def rules_for(self, date_col: str) -> list:
+        return quality.order_rules(self.as_of, date_col) + self.extra_rules
+
     @cached_property
     def rules(self) -> list:
-        return quality.order_rules(self.as_of)
+        return self.rules_for("request_date")
 
     @property
     def rule_names(self) -> list[str]:

@@ -70,7 +70,7 @@ def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFram
         checked = quality.with_key_rows(requested, row_id=tuple(requested.columns))
     else:
         checked = staged_key_rows(staging, requested)
-    rules = quality.order_rules(flow.as_of, "stage_date")
+    rules = flow.rules_for("stage_date")
     names = [r.name for r in rules]
     date_frame = flow.spark.createDataFrame([(d,) for d in dates], "dt date")
     # one small row per date; checkpointed so the verdicts, the report and the

@@ -62,3 +62,22 @@ def test_archive_failure_does_not_stop_the_load(spark, small_dir, scratch):
     result = ingest(flow, wh, archive=True)
     assert result.archive_error is not None
     assert wh.read("dwh", "fact_orders").count() > 0
+
+
+def test_user_rules_block_dates(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+    from tallyhall.operators.quality import PredicateRule, SqlRule
+    # a made-up house rule: no order of more than 8 units, and no date with over 60 records
+    rules = [PredicateRule("max_units", F.col("quantity") > 8),
+             SqlRule("max_records", "SELECT ds, CASE WHEN count(*) > 60 THEN 1 ELSE 0 END AS errors "
+                                    "FROM {records} GROUP BY ds")]
+    flow = OrderFlow(spark, small_dir, materialize=False, extra_rules=rules)
+    staged = flow.staged
+    big_dates = {r[0] for r in staged.groupBy("request_date").count().where("count > 60").collect()}
+    unit_dates = {r[0] for r in staged.where(F.col("quantity") > 8).select("request_date").distinct().collect()}
+    result = ingest(flow, Warehouse(spark, scratch), archive=False)
+    for d in big_dates | unit_dates:
+        assert result.verdicts[d] == "fail"
+    lazy = {r.dt: r.failed_rules for r in flow.gate.collect()}
+    assert all("max_records" in lazy[d] for d in big_dates)
+    assert all("max_units" in lazy[d] for d in unit_dates)
