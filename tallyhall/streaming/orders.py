@@ -129,3 +129,54 @@ def incremental_refresh(flow: OrderFlow, wh: Warehouse) -> list:
     refresh_dimensions(flow, wh)
     build_kpis(flow, wh, changed)
     return changed
+
+
+class KpiRefreshStream:
+    """Keeps the KPI tables current from the ingest log, as a stream.
+
+    Every ingest run appends (dt, delivery_id, verdict) rows to the ingest
+    log; each micro-batch rebuilds the KPIs of the dates published in it,
+    after refreshing the dimensions, so KPIs follow the fact table without a
+    full rebuild.  Progress lives in the checkpoint.
+    """
+
+    def __init__(self, flow: OrderFlow, wh: Warehouse, checkpoint: str):
+        self.flow = flow
+        self.wh = wh
+        self.checkpoint = checkpoint
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        from tallyhall.plans.kpi import build_kpis, refresh_dimensions
+        dates = ingest_plan.collect_dates(batch.where(F.col("verdict") == "pass"))
+        if dates:
+            refresh_dimensions(self.flow, self.wh)
+            build_kpis(self.flow, self.wh, dates)
+
+    def run(self) -> None:
+        from tallyhall.schemas import INGEST_LOG
+        log = self.wh.path("quality", "ingest_log")
+        stream = self.flow.spark.readStream.schema(INGEST_LOG).parquet(log)
+        query = (stream.writeStream.foreachBatch(self.process_batch)
+                 .option("checkpointLocation", self.checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+
+def kpi_refresh_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest every requested date, then let the KPI stream rebuild the KPIs
+    of the published dates; returns the daily KPI table."""
+    ctx = JobContext(spark, root, "kpi_refresh_stream")
+    wh = ctx.warehouse
+    ingest_plan.ingest(ctx.flow, wh, archive=False)
+    KpiRefreshStream(ctx.flow, wh, f"{wh.root}/_checkpoints/kpis").run()
+    return wh.read("analytics", "daily_metrics").select(
+        "dt", "orders_count", "total_quantity", "gmv", "avg_order_value")
+
+
+def _daily_metrics_sql() -> str:
+    from tallyhall.plans.kpi import DAILY_METRICS_SQL
+    return DAILY_METRICS_SQL
+
+
+# Expected-result SQL (DuckDB): the streamed KPI table equals a batch build.
+KPI_REFRESH_STREAM_SQL = _daily_metrics_sql()

@@ -6,8 +6,9 @@ import pytest
 
 from tallyhall.plans import analytics, dimensions, kpi, operations, orders
 from tallyhall.streaming import events as stream_events
+from tallyhall.streaming import orders as stream_orders
 
-MODULES = [orders, kpi, dimensions, analytics, operations, stream_events]
+MODULES = [orders, kpi, dimensions, analytics, operations, stream_events, stream_orders]
 CASES = []
 for module in MODULES:
     for name in dir(module):
