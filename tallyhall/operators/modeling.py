@@ -9,7 +9,6 @@ import datetime as _dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,16 +83,29 @@ def daily_gmv_forecast(daily: DataFrame, horizon: int = 14, history_days: int =
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(train)
     future = daily.sparkSession.range(1, horizon + 1).select(
         F.date_add(base, F.col("id").cast("int")).alias("dt"))
-    scored = model.transform(feats(future))
-    return scored.select("dt", F.greatest(F.col("prediction"), F.lit(0.0)).alias("gmv_forecast"))
+    prediction = _linear(model.coefficients, model.intercept, CALENDAR_FEATURES)
+    return feats(future).select("dt", F.greatest(prediction, F.lit(0.0)).alias("gmv_forecast"))
+
+
+def _linear(coefficients, intercept: float, names: list[str]):
+    """intercept + sum of coefficient x feature, as a plain column expression.
+
+    Scoring from the fitted numbers keeps the model object (and its training
+    summary) out of the tasks; only a few doubles travel in the plan."""
+    out = F.lit(float(intercept))
+    for w, name in zip(coefficients.toArray().tolist(), names):
+        out = out + F.lit(float(w)) * F.col(name)
+    return out
+
+
+CALENDAR_FEATURES = ["t", *[f"w{i}" for i in range(6)]]
 
 
 def _calendar_features(df: DataFrame) -> DataFrame:
     t = F.datediff("dt", F.lit("2000-01-01").cast("date")).cast("double")
     dows = [(F.weekday("dt") == i).cast("double").alias(f"w{i}") for i in range(6)]
     out = df.select("*", t.alias("t"), *dows)
-    return VectorAssembler(inputCols=["t", *[f"w{i}" for i in range(6)]],
-                           outputCol="features").transform(out)
+    return VectorAssembler(inputCols=CALENDAR_FEATURES, outputCol="features").transform(out)
 
 
 def _customer_features(fact: DataFrame, cutoff) -> DataFrame:
@@ -137,6 +149,6 @@ def dormancy_scores(fact: DataFrame, customers: DataFrame, horizon: int = 30) ->
     filled = everyone.join(current, "customer_id", "left").select(
         "customer_id", *[F.coalesce(F.col(n), F.lit(0.0 if n != "recency" else 365.0)).alias(n)
                          for n in names])
-    scored = model.transform(assembler.transform(filled))
-    return scored.select("customer_id",
-                         vector_to_array("probability")[1].alias("p_dormant"))
+    margin = _linear(model.coefficients, model.intercept, names)
+    return filled.select("customer_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+                         .alias("p_dormant"))

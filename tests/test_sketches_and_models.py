@@ -104,7 +104,7 @@ def test_dormancy_scores_rank_held_out_customers(spark):
     n_d, n_a = int(frame["dormant"].sum()), int((~frame["dormant"]).sum())
     auc = (ranks[frame["dormant"]].sum() - n_d * (n_d + 1) / 2) / (n_d * n_a)
     # held-out ranking (area under the ROC curve over all customers)
-    assert auc > 0.6
+    assert auc > 0.6, (auc, n_d, n_a, len(scores))
 
 
 def test_audit_sample_counts_and_membership(spark, small_dir):
