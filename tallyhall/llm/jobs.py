@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import merge_count, page_text, piece_codec, secret_scan
+from tallyhall.llm import license_match, merge_count, page_text, piece_codec, quality_votes, secret_scan
 from tallyhall.sources.tables import InputTables
 
 
@@ -47,3 +47,24 @@ def extract_text_job(spark: SparkSession, root: str) -> DataFrame:
     keyed = pages.select(F.struct("page_id", "url").alias("page"), "html")
     return (page_text.extract_text(keyed, "page").select("page.*", "text")
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def rate_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the base limits, and whether each document is kept."""
+    rated = quality_votes.rate_quality(InputTables(spark, root).documents, ["doc_id"])
+    return rated.select("doc.doc_id", *(f"traits.{name}" for name in (
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        "base_failed", F.col("passed").alias("kept"), "quality")
+
+
+def find_licenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Places of licence phrases in each document, and the labels of all licences found."""
+    found = license_match.find_licenses(InputTables(spark, root).documents)
+    starts = F.transform("places", lambda p: p["at"])
+    base = F.transform("places", lambda p: p["label"])
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(base).alias("base_labels"),
+        joined(F.concat(base, F.transform("matches", lambda m: m["label"]))).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
