@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import license_match, merge_count, page_text, piece_codec, quality_votes, secret_scan
+from tallyhall.llm import license_match, merge_count, near_dedup, page_text, piece_codec, quality_votes, secret_scan
 from tallyhall.sources.tables import InputTables
 
 
@@ -68,3 +68,9 @@ def find_licenses_job(spark: SparkSession, root: str) -> DataFrame:
         F.array_max(starts).alias("last_word"), joined(base).alias("base_labels"),
         joined(F.concat(base, F.transform("matches", lambda m: m["label"]))).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def find_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies of each document, and whether it is the one to keep."""
+    return near_dedup.find_groups(InputTables(spark, root).documents).withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
