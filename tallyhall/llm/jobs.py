@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import license_match, merge_count, near_dedup, page_text, piece_codec, quality_votes, secret_scan
+from tallyhall.llm import license_match, merge_count, near_dedup, page_text, piece_codec, quality_votes, repeats, secret_scan
 from tallyhall.sources.tables import InputTables
 
 
@@ -74,3 +74,9 @@ def find_near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies of each document, and whether it is the one to keep."""
     return near_dedup.find_groups(InputTables(spark, root).documents).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def remove_repeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's size, how much of it is repeated text, and a digest of the rest."""
+    cut = repeats.remove_repeats(InputTables(spark, root).documents)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
