@@ -192,7 +192,8 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_column: str = "doc_id",
     spark = docs.sparkSession
     scratch = Scratch(spark, new_run_dir(spark, "repeats"))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.unhex(F.md5(text)).alias("key")).alias("doc"), text.alias("text"))
+    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.struct(
+        F.xxhash64(text), F.octet_length(text)).alias("key")).alias("doc"), text.alias("text"))
     described = scratch.save(map_texts(keyed, "doc", "text", lambda texts: cut_pieces(texts, least),
                                        "n_bytes long, pieces array<struct<start:int,windows:int,name:long,content:long>>"))
     pieces = described.select("doc", F.inline("pieces"))
