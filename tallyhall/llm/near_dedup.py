@@ -58,8 +58,9 @@ def whole_sets(texts: pa.Array, size: int) -> dict:
 def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each row with the nearest row above it that is of another group and agrees in at least the first value.
 
-    The first and the last row of the partition come out as rows without a
-    partner, to be compared across partitions.
+    A row without a group is one by itself.  The first and the last row of the
+    partition come out as rows without a partner, to be compared
+    across partitions.
     """
     kind = pa.schema([("tree", pa.int32()), ("signature", pa.binary()), ("node", pa.binary()), ("n", pa.int64()),
                       ("component", pa.binary()), ("other", pa.binary()), ("other_n", pa.int64())])
@@ -74,7 +75,7 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if last is None:
                 found.append(row(one))
             else:
-                foreign = last if last[4] != one[4] else foreign
+                foreign = last if one[4] is None or last[4] != one[4] else foreign
                 if foreign and foreign[0] == one[0] and foreign[1][:4] == one[1][:4]:
                     found.append(row(one, foreign))
             last = one
@@ -115,7 +116,7 @@ def find_groups(docs: DataFrame, percent: int = 85, size: int = 5, id_column: st
                                        "n_shingles long, set_id binary, signature binary"))
     classes = scratch.save(described.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(
         F.min(id_column).alias("first_id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n")))
-    pairs = scratch.save(candidate_pairs(classes.withColumn("component", F.col("node")), scratch))
+    pairs = scratch.save(candidate_pairs(classes.withColumn("component", F.lit(None).cast("binary")), scratch))
 
     # the full sets of the classes that have a neighbour, from one text of each
     crowded = scratch.save(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(classes, "node"))
@@ -123,8 +124,7 @@ def find_groups(docs: DataFrame, percent: int = 85, size: int = 5, id_column: st
         crowded.select("first_id", "node"), F.col("id").eqNullSafe(F.col("first_id")))
     full = map_texts(texts.select(F.struct("node").alias("wanted"), "text"), "wanted", "text",
                      lambda texts: whole_sets(texts, size), "set_id binary, grams array<long>")
-    full = scratch.save(full.where("wanted.node = set_id").select(F.col("set_id").alias("node"), "grams")
-                        .dropDuplicates(["node"]))
+    full = scratch.save(full.where("wanted.node = set_id").select(F.col("set_id").alias("node"), "grams"))
 
     def confirmed(tried: DataFrame) -> DataFrame:
         """The pairs that are links."""
@@ -132,26 +132,29 @@ def find_groups(docs: DataFrame, percent: int = 85, size: int = 5, id_column: st
                  .join(full.toDF("a", "grams_a"), "a").join(full.toDF("b", "grams_b"), "b"))
         common, both = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
         return scratch.save(sides.select("a", "b", common.alias("common"), both.alias("both"))
-                            .where(f"100 * common >= {percent} * (both - common)").select("a", "b"))
+                            .where(f"100 * common >= {percent} * (both - common)").select("a", "b").distinct())
+
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """Join the components that new links connect."""
+        end = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+        between = links.join(end("a"), "a").join(end("b"), "b").where("of_a != of_b")
+        joined = connected_components(between.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")), scratch)
+        return scratch.save(groups.join(joined.toDF("component", "into"), "component", "left").select(
+            "node", F.coalesce("into", "component").alias("component")))
 
     # The first orders link most of a large group; the others only try what is
     # still apart.  Then neighbours are looked for again, among those of other
     # components, until no new pair is a link.
-    links = confirmed(pairs.where("tree < 2"))
-    component = connected_components(links, scratch)
-    of = lambda end: component.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-    new = confirmed(pairs.where("tree >= 2").join(of("a"), "a", "left").join(of("b"), "b", "left")
-                    .where("of_a IS NULL OR of_b IS NULL OR of_a != of_b"))
+    groups = merged(crowded.select("node", F.col("node").alias("component")), confirmed(pairs.where("tree < 2")))
+    end = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    new = confirmed(pairs.where("tree >= 2").join(end("a"), "a").join(end("b"), "b").where("of_a != of_b"))
     while not new.isEmpty():
-        links = links.union(new)
-        component = connected_components(links, scratch)
-        grouped = crowded.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        more = scratch.save(candidate_pairs(grouped, scratch).join(pairs, ["a", "b"], "left_anti"))
+        groups = merged(groups, new)
+        more = scratch.save(candidate_pairs(crowded.join(groups, "node"), scratch).join(pairs, ["a", "b"], "left_anti"))
         pairs = pairs.union(more)
         new = confirmed(more)
 
-    grouped = classes.join(component, "node", "left").select(
-        "node", "first_id", F.coalesce("component", "node").alias("component"))
+    grouped = classes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_class = grouped.join(smallest, "component").select(F.col("node").alias("set_id"), "component_id")
     return described.join(of_class, "set_id", "left").select(
