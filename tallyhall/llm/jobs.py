@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import license_match, merge_count, near_dedup, page_text, piece_codec, quality_votes, repeats, secret_scan
+from tallyhall.llm import (decontaminate, license_match, merge_count, near_dedup, page_text, piece_codec,
+                           quality_votes, repeats, secret_scan, sentence_spans)
 from tallyhall.sources.tables import InputTables
 
 
@@ -80,3 +81,14 @@ def remove_repeats_job(spark: SparkSession, root: str) -> DataFrame:
     """Each document's size, how much of it is repeated text, and a digest of the rest."""
     cut = repeats.remove_repeats(InputTables(spark, root).documents)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_leaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    tables = InputTables(spark, root)
+    return decontaminate.find_leaks(tables.documents, tables.benchmark)
+
+
+def remove_repeated_spans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the sentence spans that another document has first."""
+    return sentence_spans.remove_repeated_spans(InputTables(spark, root).documents)
