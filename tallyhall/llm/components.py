@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,37 @@ class Scratch:
         return self.spark.read.schema(table.schema).parquet(path)
 
 
+EDGES_AT_ONCE = 500_000
+
+
+def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that join the same nodes, each from a node to the smallest one that it reaches in these rows.
+
+    This shortens long chains before any shuffle.
+    """
+    parent: dict = {}
+
+    def top(node):
+        while (up := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[up]
+        return node
+
+    def found() -> pa.RecordBatch:
+        nodes = [node for node in parent if top(node) != node]
+        return pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array(map(top, nodes), kind)], names=["a", "b"])
+
+    for batch in batches:
+        kind = batch.schema.field("a").type
+        for one, two in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            one, two = sorted((top(one), top(two)))
+            parent[two] = one
+        if len(parent) >= EDGES_AT_ONCE:
+            yield found()
+            parent.clear()
+    if parent:
+        yield found()
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) of every node of ``edges`` (a, b); the component is its smallest node.
 
@@ -29,7 +63,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     labels one step, until no label changes; the rounds grow with the logarithm
     of the longest chain.
     """
-    both = scratch.save(edges.select("a", "b").union(edges.select("b", "a")).distinct().toDF("a", "b"))
+    edges = scratch.save(edges.select("a", "b").mapInArrow(stars, edges.select("a", "b").schema))
+    both = scratch.save(edges.union(edges.select("b", "a")).distinct())
     labels = scratch.save(both.groupBy("a").agg(F.min("b").alias("near"))
                           .select(F.col("a").alias("node"), F.least("a", "near").alias("label")))
     while True:
