@@ -12,7 +12,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 def standardised_rfm(rfm: DataFrame) -> DataFrame:
@@ -40,44 +39,43 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     return points.select("*", best.alias("segment"))
 
 
-def segments(rfm: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means segments that are a fixed point: every customer is nearest to
     its own segment's mean.  Spark ML's k-means gives the start; Lloyd rounds
-    on the DataFrame then run until no assignment changes."""
+    on the DataFrame then run until no assignment changes.  A segment that is
+    or becomes empty restarts at the customer farthest from its own mean, so
+    with ``k`` different customers or more no segment stays empty."""
     points = standardised_rfm(rfm).checkpoint(eager=True)
-    n = points.count()
-    if n <= k:
-        # too few customers for k segments: each customer is its own segment
-        w = Window.orderBy("customer_id")
-        return points.select("customer_id", (F.row_number().over(w) - 1).cast("int").alias("segment"))
-    vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6).fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = _assign(points, centres)
-    for _ in range(max_rounds):
-        means = assigned.groupBy("segment").agg(*[F.avg(f"f{j}").alias(f"c{j}")
-                                                  for j in range(3)]).collect()
-        by_seg = {r["segment"]: [r["c0"], r["c1"], r["c2"]] for r in means}
-        new_centres = [by_seg.get(i, centres[i]) for i in range(k)]
-        reassigned = _assign(points, new_centres)
-        changed = (assigned.select("customer_id", F.col("segment").alias("old"))
-                   .join(reassigned.select("customer_id", "segment"), "customer_id")
-                   .where(F.col("old") != F.col("segment")).limit(1).count())
-        centres, assigned = new_centres, reassigned.checkpoint(eager=True)
-        if changed == 0:
-            break
-    return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"))
-
-
-def daily_gmv_forecast(daily: DataFrame, horizon: int = 14, history_days: int = 364) -> DataFrame:
+    if points.isEmpty():
+        return points.select("customer_id", F.lit(0).alias("segment"))
+    if points.select("f0", "f1", "f2").distinct().limit(k).count() < k:  # k-means cannot start
+        assigned = _assign(points, [[0.0, 0.0, 0.0]])
+    else:
+        vec = VectorAssembler(inputCols=["f0", "f1", "f2"], outputCol="features").transform(points)
+        model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(vec)
+        assigned = _assign(points, [list(map(float, c)) for c in model.clusterCenters()]).checkpoint(eager=True)
+    while True:
+        means = assigned.groupBy("segment").agg(*[F.avg(f"f{j}").alias(f"c{j}") for j in range(3)]).collect()
+        centres = [[r["c0"], r["c1"], r["c2"]] for r in sorted(means)]
+        if missing := k - len(centres):
+            distance = sum((F.col(f"f{j}") - F.element_at(F.array(*(F.lit(c[j]) for c in centres)), F.col("segment") + 1)) ** 2
+                           for j in range(3))
+            ranked = _assign(points, centres).select("f0", "f1", "f2", distance.alias("d")).where("d > 1e-12").distinct()
+            centres += [[r["f0"], r["f1"], r["f2"]] for r in ranked.orderBy(F.desc("d"), "f0", "f1", "f2").limit(missing).collect()]
+        moved = _assign(assigned.withColumnRenamed("segment", "old"), centres).checkpoint(eager=True)
+        assigned = moved.drop("old")
+        if moved.where("old != segment").isEmpty():
+            return assigned.select("customer_id", F.col("segment").cast("int").alias("segment"))
+
+
+def daily_gmv_forecast(daily: DataFrame, horizon: int = 14) -> DataFrame:
     """GMV of the next ``horizon`` days from a linear model of trend and
-    weekday, fitted on the last ``history_days`` of daily GMV."""
+    weekday, fitted on every published day (one row each)."""
     last = daily.agg(F.max("dt").alias("last")).first()["last"]
     if last is None:
         return daily.sparkSession.createDataFrame([], "dt date, gmv_forecast double")
     base = F.lit(last).cast("date")
-    hist = (daily.where(F.col("dt") > F.date_sub(base, history_days))
-            .select("dt", F.col("gmv").cast("double").alias("label")))
+    hist = daily.select("dt", F.col("gmv").cast("double").alias("label"))
     feats = _calendar_features
     train = feats(hist)
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.1).fit(train)
@@ -126,14 +124,17 @@ def dormancy_scores(fact: DataFrame, customers: DataFrame, horizon: int = 30) ->
     customer bought in the following ``horizon`` days.  The model then scores
     features at the last published date.  Customers who never bought get
     recency and tenure measured from their signup (or the history start).
+    A history that cannot label ``horizon`` days gives NULL scores.
     """
     span = fact.agg(F.min("dt").alias("first"), F.max("dt").alias("last")).first()
     last = span["last"]
     if last is None:
         return customers.select("customer_id", F.lit(None).cast("double").alias("p_dormant"))
-    # a history shorter than two horizons trains on its second half as labels
-    label_days = min(horizon, max(1, (last - span["first"]).days // 2))
-    cutoff = last - _dt.timedelta(days=label_days)
+    cutoff = last - _dt.timedelta(days=horizon)
+    nobody = customers.select("customer_id").union(fact.select("customer_id")).distinct().select(
+        "customer_id", F.lit(None).cast("double").alias("p_dormant"))
+    if span["first"] > cutoff:
+        return nobody
     names = ["recency", "orders", "spend", "tenure", "orders_30d"]
     train = _customer_features(fact, cutoff)
     later = (fact.where((F.col("dt") > F.lit(cutoff)) & (F.col("dt") <= F.lit(last)))
@@ -141,14 +142,17 @@ def dormancy_scores(fact: DataFrame, customers: DataFrame, horizon: int = 30) ->
     labelled = (train.join(later, "customer_id", "left")
                 .select(*train.columns, F.when(F.col("bought").isNull(), 1.0).otherwise(0.0)
                         .alias("label")))
+    if labelled.select("label").distinct().count() < 2:
+        return nobody
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    model = LogisticRegression(maxIter=25, regParam=0.01).fit(assembler.transform(labelled))
+    model = LogisticRegression(maxIter=1000, regParam=0.01).fit(assembler.transform(labelled))
     current = _customer_features(fact, last)
-    everyone = customers.select("customer_id").unionByName(
-        current.select("customer_id")).distinct()
+    signup = F.col("signup_date") if "signup_date" in customers.columns else F.lit(None).cast("date")
+    everyone = customers.select("customer_id", signup.alias("signup")).unionByName(
+        current.select("customer_id", F.lit(None).cast("date").alias("signup"))).groupBy("customer_id").agg(F.min("signup").alias("signup"))
+    since = F.greatest(F.datediff(F.lit(last), F.coalesce("signup", F.lit(span["first"]))), F.lit(0)).cast("double")
     filled = everyone.join(current, "customer_id", "left").select(
-        "customer_id", *[F.coalesce(F.col(n), F.lit(0.0 if n != "recency" else 365.0)).alias(n)
-                         for n in names])
+        "customer_id", *[F.coalesce(F.col(n), since if n in ("recency", "tenure") else F.lit(0.0)).alias(n) for n in names])
     margin = _linear(model.coefficients, model.intercept, names)
     return filled.select("customer_id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
                          .alias("p_dormant"))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 KEY_ROWS = "_key_rows"
 
@@ -64,18 +63,16 @@ def order_rules(as_of, date_col: str = "request_date") -> list[PredicateRule]:
     ]
 
 
-def with_key_rows(df: DataFrame, key: str = "order_id",
-                  row_id: tuple[str, ...] = ("delivery_id", "position")) -> DataFrame:
+def with_key_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
     """Adds how many rows share each non-NULL key across the whole frame.
 
-    Rows with a NULL key are windowed on a stand-in made from their own row
-    id, so they count 1 and spread over partitions instead of piling up in
-    one NULL group.
+    Keys are counted before the shuffle, and only those of several rows are
+    joined back, so a key of very many rows never gathers in one task.  NULL
+    keys count 1.
     """
-    stand_in = F.coalesce(F.col(key), F.concat(F.lit("\u0000"),
-                                                F.xxhash64(*[F.col(c) for c in row_id]).cast("string")))
-    w = Window.partitionBy(stand_in)
-    return df.withColumn(KEY_ROWS, F.count(F.lit(1)).over(w))
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(KEY_ROWS)).where(F.col(KEY_ROWS) > 1)
+    return (df.join(repeated, F.col(key) == F.col("_key"), "left").drop("_key")
+            .withColumn(KEY_ROWS, F.coalesce(KEY_ROWS, F.lit(1))))
 
 
 def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",

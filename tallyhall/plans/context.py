@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from tallyhall.plans.flow import DEFAULT_AS_OF, OrderFlow
+from tallyhall.plans.flow import OrderFlow, business_cutoff
 from tallyhall.session import new_run_dir
 from tallyhall.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ class JobContext:
         self.spark = spark
         self.root = root
         self.name = name
-        self.as_of = as_of or spark.conf.get("tallyhall.as_of", DEFAULT_AS_OF)
+        self.as_of = as_of or business_cutoff(spark)
         self.flow = OrderFlow(spark, root, self.as_of)
 
     @cached_property

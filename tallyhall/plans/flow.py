@@ -8,6 +8,7 @@ that job does not need.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,16 @@ from tallyhall.operators.upsert import upsert
 from tallyhall.session import shared_dir
 from tallyhall.sources.tables import InputTables
 
-# The last regular business date of the landed feeds; dates after it are
-# outside the warehouse's range and are never requested.
-DEFAULT_AS_OF = "2025-12-31"
+
+def business_cutoff(spark: SparkSession) -> str:
+    """The last business date that jobs request.
+
+    It is the session setting ``tallyhall.as_of``, else the environment
+    variable ``TALLYHALL_AS_OF``, else the current date.
+    """
+    return (spark.conf.get("tallyhall.as_of", None) or os.environ.get("TALLYHALL_AS_OF")
+            or _dt.date.today().isoformat())
+
 
 FACT_COLUMNS = ["order_id", "seller_id", "customer_id", "product_id", "dt", "quantity",
                 "total_amount", "status"]
@@ -36,7 +44,7 @@ FEEDS = {"seller": "seller_feed", "customer": "customer_feed", "product": "produ
 class OrderFlow:
     """Lazy DataFrames of one run over the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+    def __init__(self, spark: SparkSession, root: str, as_of: str | None = None,
                  run_ts: _dt.datetime | None = None, fetch_log: DataFrame | None = None,
                  order_feed: DataFrame | None = None, materialize: bool = True,
                  extra_rules: list | None = None):
@@ -49,7 +57,7 @@ class OrderFlow:
         self.tables = InputTables(spark, root)
         self._fetch_log = fetch_log
         self._order_feed = order_feed
-        self.as_of = as_of
+        self.as_of = as_of or business_cutoff(spark)
         self.run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
     @property

@@ -35,11 +35,15 @@ def collect_dates(df: DataFrame, col: str = "dt") -> list:
 
 def load_staging(flow: OrderFlow, wh: Warehouse, dates: list,
                  records: DataFrame | None = None) -> dict:
-    """Replace each requested date in staging with its conformed records."""
+    """Replace each requested date in staging with its conformed records.
+
+    Returns the number of rows now staged for each date."""
     recs = flow.records if records is None else records
     rows = (recs.where(F.col("request_date").isin(dates))
             .select(*STAGING_COLUMNS, flow.loaded_at, F.col("request_date").alias("stage_date")))
-    return wh.replace_dates(rows, "staging", "orders", dates)
+    wh.replace_dates(rows, "staging", "orders", dates)
+    counts = wh.read("staging", "orders").where(F.col("stage_date").isin(dates)).groupBy("stage_date").count()
+    return dict.fromkeys(dates, 0) | {r["stage_date"]: r["count"] for r in counts.collect()}
 
 
 def staged_key_rows(staging: DataFrame, requested: DataFrame, key: str = "order_id") -> DataFrame:
@@ -58,8 +62,8 @@ def staged_key_rows(staging: DataFrame, requested: DataFrame, key: str = "order_
 def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFrame, DataFrame]:
     """Rule counts (wide) and the long report of the requested staged dates.
 
-    When the run covers every staged date (a backfill), keys are counted with
-    one window over the requested records; otherwise only the requested keys
+    When the run covers every staged date (a backfill), keys are counted over
+    the requested records; otherwise only the requested keys
     are looked up in the rest of staging.
     """
     staging = wh.read("staging", "orders")
@@ -67,7 +71,7 @@ def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFram
     staged_dates = {d.split("=", 1)[1] for d in list_dirs(flow.spark, wh.path("staging", "orders"))
                     if d.startswith("stage_date=")}
     if staged_dates <= {str(d) for d in dates}:
-        checked = quality.with_key_rows(requested, row_id=tuple(requested.columns))
+        checked = quality.with_key_rows(requested)
     else:
         checked = staged_key_rows(staging, requested)
     rules = flow.rules_for("stage_date")
@@ -102,7 +106,7 @@ def ingest(flow: OrderFlow, wh: Warehouse, dates: list | None = None,
     failing = [d for d, v in result.verdicts.items() if v != "pass"]
     wh.replace_dates(quality.alerts(report).where(F.col("dt").isin(failing)) if failing
                      else quality.alerts(report).where(F.lit(False)),
-                     "quality", "alerts", failing)
+                     "quality", "alerts", dates)
     publish(flow, wh, [d for d, v in result.verdicts.items() if v == "pass"])
     log = (flow.spark.createDataFrame([(r["dt"], r["verdict"], r["records"]) for r in verdicts],
                                       "dt date, verdict string, records bigint")

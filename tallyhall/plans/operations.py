@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.operators import deliveries, events, timeseries
-from tallyhall.plans.flow import DEFAULT_AS_OF
+from tallyhall.session import new_run_dir
+from tallyhall.plans.flow import business_cutoff
 from tallyhall.sources.tables import InputTables
 
 
@@ -20,8 +21,7 @@ def late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     """Business dates of the regular range with no successful delivery."""
-    as_of = spark.conf.get("tallyhall.as_of", DEFAULT_AS_OF)
-    return deliveries.delivery_gaps(_t(spark, root).fetch_log, as_of)
+    return deliveries.delivery_gaps(_t(spark, root).fetch_log, business_cutoff(spark))
 
 
 def fetch_reliability_job(spark: SparkSession, root: str) -> DataFrame:
@@ -42,8 +42,13 @@ def orphan_event_users_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    """Typed events from the landed CSV lines."""
-    return events.csv_events(_t(spark, root).event_csv)
+    """Typed events from the landed CSV lines.
+
+    Malformed lines are written to a quarantine table of this run, with file,
+    line number and reason."""
+    lines = _t(spark, root).event_csv
+    events.csv_rejects(lines).write.parquet(f"{new_run_dir(spark, 'event-csv')}/quarantine")
+    return events.csv_events(lines)
 
 
 def event_csv_rejects_job(spark: SparkSession, root: str) -> DataFrame:

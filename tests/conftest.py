@@ -20,7 +20,8 @@ def data_dir(scale: str = "sf0.001") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "tallyhall-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "tallyhall-tests", shuffle_partitions=8,
+                            extra={"tallyhall.as_of": "2025-12-31"})
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhall-tests-"))
     session.sparkContext.setLogLevel("ERROR")
