@@ -163,9 +163,9 @@ def seller_monthly_share(fact: DataFrame) -> DataFrame:
     """Each seller's share of its month's GMV."""
     month = F.trunc("dt", "month").alias("month")
     per = fact.groupBy(month, "seller_id").agg(F.sum("total_amount").alias("revenue"))
-    total = F.sum("revenue").over(Window.partitionBy("month"))
-    return per.select("month", "seller_id", "revenue",
-                      (F.col("revenue").cast("double") / total.cast("double")).alias("share"))
+    totals = per.groupBy("month").agg(F.sum("revenue").alias("total"))  # a row for each month
+    return per.join(F.broadcast(totals), "month").select(
+        "month", "seller_id", "revenue", (F.col("revenue").cast("double") / F.col("total").cast("double")).alias("share"))
 
 
 def seller_revenue_anomalies(seller_kpis: DataFrame, days: int = 28, min_history: int = 7,

@@ -2,31 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tallyhall.sources.warehouse import Warehouse, list_dirs
 
 
-def compact_dates(wh: Warehouse, layer: str, table: str,
-                  dates: list | None = None) -> list[str]:
-    """Rewrite the given dates (default: all) into few files each.
-
-    The final write is rebalanced by date: adaptive execution sizes the files
-    to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a small date
-    becomes one file and a very large date a few large ones.
+def compact_dates(wh: Warehouse, layer: str, table: str) -> list[str]:
+    """Rewrite a date-partitioned table into few files for each date.
 
-    The rows are first copied to a side folder of this run, then moved back
-    with a dynamic partition overwrite, whose commit swaps each date's folder
-    whole: a reader sees the old files of a date or the new ones, never both.
-    Rows, ``loaded_at`` included, are unchanged.
+    The write is rebalanced by date: adaptive execution sizes the files to
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a small date
+    becomes one file and a very large date a few large ones.  The result is a
+    new version of the table, which replaces the old one in a single step.
+    Rows, ``loaded_at`` included, are unchanged.  Returns the date folders.
     """
-    schema, part = wh.spec(layer, table)
-    table_df = wh.read(layer, table)
-    if dates is not None:
-        table_df = table_df.where(F.col(part).isin(dates))
-    side = f"{wh.root}/_compaction/{layer}/{table}"
-    table_df.write.mode("overwrite").partitionBy(part).parquet(side)
-    copy = wh.spark.read.schema(schema).parquet(side)
-    (copy.hint("rebalance", part).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(wh.path(layer, table)))
-    return [d for d in list_dirs(wh.spark, wh.path(layer, table)) if d.startswith(f"{part}=")]
+    _, part = wh.spec(layer, table)
+    new = wh.rewrite(wh.read(layer, table), layer, table)
+    return [d for d in list_dirs(wh.spark, new) if d.startswith(f"{part}=")]

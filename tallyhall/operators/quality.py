@@ -10,6 +10,7 @@ a rule that returns no row for a date, counts zero.
 from __future__ import annotations
 
 import itertools
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,14 +28,20 @@ class PredicateRule:
 
 @dataclass(frozen=True)
 class SqlRule:
-    """User SQL over the view ``{records}`` returning columns (ds, errors).
-
-    In the view, the business date being checked is the column ``ds``.
+    """User SQL that counts errors, in one of two forms.
+
+    SQL over the view ``{records}`` returns columns (ds, errors); in the view,
+    the business date being checked is the column ``ds``.  SQL with the date
+    mark ``'{{ ds }}'`` returns one number for that date, such as ``SELECT
+    COUNT(*) FROM staging.orders WHERE stage_date = '{{ ds }}' AND quantity < 0``; it
+    may read ``{records}`` or any table of the session.  Spark answers it for
+    all checked dates in one query.
     """
     name: str
     sql: str
 
 
+DATE_MARK = re.compile(r"(?:\bDATE\s*)?'\{\{\s*ds\s*\}\}'", re.IGNORECASE)
 _view_ids = itertools.count()
 
 
@@ -90,7 +97,7 @@ def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",
     wide = records.groupBy(F.col(date_col).alias("dt")).agg(*aggs)
     for rule in rules:
         if isinstance(rule, SqlRule):
-            wide = wide.join(_sql_rule_counts(records, rule, date_col), "dt", "full_outer")
+            wide = wide.join(_sql_rule_counts(records, rule, date_col, dates), "dt", "full_outer")
     if dates is not None:
         wide = dates.select("dt").join(wide, "dt", "left")
     names = [r.name for r in rules]
@@ -98,10 +105,16 @@ def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",
                                for n in ["records", *names]])
 
 
-def _sql_rule_counts(records: DataFrame, rule: SqlRule, date_col: str) -> DataFrame:
+def _sql_rule_counts(records: DataFrame, rule: SqlRule, date_col: str, dates: DataFrame | None) -> DataFrame:
     view = f"tallyhall_rule_records_{next(_view_ids)}"
     records.withColumnRenamed(date_col, "ds").createOrReplaceTempView(view)
-    out = records.sparkSession.sql(rule.sql.format(records=view))
+    sql = rule.sql.replace("{records}", view)
+    if DATE_MARK.search(sql):
+        asked = records.select(F.col(date_col).alias("dt")).distinct() if dates is None else dates
+        asked.select(F.col("dt").alias("ds")).createOrReplaceTempView(f"{view}_dates")
+        sql = (f"SELECT asked_date.ds, found.errors FROM {view}_dates AS asked_date, "
+               f"LATERAL ({DATE_MARK.sub('asked_date.ds', sql)}) AS found(errors)")
+    out = records.sparkSession.sql(sql)
     return out.groupBy(F.col("ds").alias("dt")).agg(F.sum("errors").alias(rule.name))
 
 

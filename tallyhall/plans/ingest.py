@@ -6,6 +6,7 @@ case.  Rows stay on the executors; the driver sees one verdict per date.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -96,6 +97,7 @@ def ingest(flow: OrderFlow, wh: Warehouse, dates: list | None = None,
             write_archive(flow.fetch_log, flow.order_feed, f"{wh.root}/raw/orders", dates)
         except Exception as err:  # an archive failure must not stop the load
             result.archive_error = repr(err)
+            logging.getLogger(__name__).warning("The raw archive was not written: %s", err)
     load_staging(flow, wh, dates)
     counts, report = check_staging(flow, wh, dates)
     rule_names = [r.name for r in flow.rules]
@@ -108,12 +110,17 @@ def ingest(flow: OrderFlow, wh: Warehouse, dates: list | None = None,
                      else quality.alerts(report).where(F.lit(False)),
                      "quality", "alerts", dates)
     publish(flow, wh, [d for d, v in result.verdicts.items() if v == "pass"])
+    log_verdicts(flow, wh, verdicts)
+    return result
+
+
+def log_verdicts(flow: OrderFlow, wh: Warehouse, verdicts: list) -> None:
+    """Note which delivery was taken in for each date, and how it was judged."""
     log = (flow.spark.createDataFrame([(r["dt"], r["verdict"], r["records"]) for r in verdicts],
                                       "dt date, verdict string, records bigint")
            .join(flow.effective.select(F.col("request_date").alias("dt"), "delivery_id"), "dt")
            .select("delivery_id", "verdict", "records", flow.loaded_at, "dt"))
-    wh.replace_dates(log, "quality", "ingest_log", dates)
-    return result
+    wh.replace_dates(log, "quality", "ingest_log", [r["dt"] for r in verdicts])
 
 
 def dates_with_new_deliveries(flow: OrderFlow, wh: Warehouse) -> list:

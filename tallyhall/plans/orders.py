@@ -10,6 +10,7 @@ from tallyhall.operators.conform import CONFORMED_ORDER_COLUMNS
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import ORDER_FLOW_SQL
+from tallyhall.operators.joins import bounded_broadcast
 from tallyhall.sources import archive
 
 
@@ -261,16 +262,16 @@ def join_seller_job(spark: SparkSession, root: str) -> DataFrame:
     """Published orders with the current seller name (orders of unknown sellers drop)."""
     flow = JobContext(spark, root, "join_seller").flow
     names = flow.dim_seller.select("seller_id", F.col("name").alias("seller_name"))
-    return flow.fact.join(names, "seller_id", "inner").select(
+    return flow.fact.join(bounded_broadcast(names), "seller_id", "inner").select(
         "order_id", "dt", "seller_id", "seller_name", "total_amount")
 
 
 def join_product_job(spark: SparkSession, root: str) -> DataFrame:
     """Published orders with the current category (orders of unknown products drop)."""
     flow = JobContext(spark, root, "join_product").flow
-    return flow.fact.join(flow.dim_product.select("product_id", "category"), "product_id",
-                          "inner").select("order_id", "dt", "product_id", "category",
-                                          "total_amount")
+    categories = bounded_broadcast(flow.dim_product.select("product_id", "category"))
+    return flow.fact.join(categories, "product_id", "inner").select(
+        "order_id", "dt", "product_id", "category", "total_amount")
 
 
 def date_slice_job(spark: SparkSession, root: str) -> DataFrame:

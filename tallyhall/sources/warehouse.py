@@ -94,6 +94,11 @@ def clear_folders(spark: SparkSession, targets: list[str], write_empty) -> None:
         list(pool.map(write_empty, targets))
 
 
+def parallel_dates(spark: SparkSession):
+    """Keeps small shuffle partitions apart, so that many small dates are written by parallel tasks."""
+    return _settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def make_dirs(spark: SparkSession, paths: list[str]) -> None:
     for path in paths:
         fs, p = _hadoop(spark, path)
@@ -114,7 +119,14 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
 
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """The table's folder: the newest whole version, if it was ever rewritten."""
+        versions = self._versions(layer, table)
+        return versions[-1] if versions else f"{self.root}/{layer}/{table}"
+
+    def _versions(self, layer: str, table: str) -> list[str]:
+        base = f"{self.root}/_versions/{layer}/{table}"
+        return [f"{base}/{name}" for name in list_dirs(self.spark, base)
+                if path_exists(self.spark, f"{base}/{name}/_SUCCESS")]
 
     @staticmethod
     def spec(layer: str, table: str) -> tuple[T.StructType, str | None]:
@@ -148,7 +160,7 @@ class Warehouse:
         obs = Observation(f"written_{layer}_{table}_{id(df)}")
         observed = df.select(*columns(schema)).observe(
             obs, F.collect_set(F.col(part)).alias("dates"))
-        with _settings(self.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with parallel_dates(self.spark):
             (observed.hint("rebalance", part).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
         written = {_date_text(d) for d in observed_dates(obs, df, part)}
@@ -161,6 +173,31 @@ class Warehouse:
         self._sync_catalog(layer, table)
         return {"written": sorted(written), "cleared": stale}
 
+    def rewrite(self, df: DataFrame, layer: str, table: str) -> str:
+        """Write all rows of a partitioned table as a new version.
+
+        The version counts from the moment its write is committed: readers see
+        all old files or all new ones.  Earlier versions stay on disk for
+        readers that still use them.
+        """
+        schema, part = self.spec(layer, table)
+        old = self.path(layer, table)
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        new = f"{self.root}/_versions/{layer}/{table}/{stamp}"
+        with parallel_dates(self.spark):
+            df.select(*columns(schema)).hint("rebalance", part).write.partitionBy(part).parquet(new)
+        dates = [d for d in list_dirs(self.spark, old) if d.startswith(f"{part}=")]
+        make_dirs(self.spark, [f"{new}/{d}" for d in dates])  # dates without rows keep a folder
+        if self.catalog_prefix is not None and layer in WAREHOUSE:
+            name = f"`{self.catalog_prefix}{layer}`.`{table}`"
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+            self._sync_catalog(layer, table)
+            for d in dates:
+                self.spark.sql(f"ALTER TABLE {name} PARTITION (`{part}`='{d.split('=', 1)[1]}') "
+                               f"SET LOCATION '{new}/{d}'")
+            self.spark.sql(f"REFRESH TABLE {name}")
+        return new
+
     # snapshot tables --------------------------------------------------------
     def _snapshots(self, layer: str, table: str) -> list[str]:
         base = self.path(layer, table)

@@ -4,8 +4,11 @@ Order records arrive as files of the order feed.  Each micro-batch lands its
 rows (idempotently, under its batch id), then rebuilds every date it touched
 from that date's effective delivery (per the static fetch log) among the
 landed rows: stage, check, gate, publish.  A date is never built from a mix
-of deliveries, and a later empty delivery clears it.  Progress lives in the
-checkpoint; a restarted query resumes after the last committed batch, and a
+of deliveries.  After the last batch, dates whose delivery was logged without new
+rows are rebuilt too: those of rows that landed before the log knew them, and
+those of empty deliveries, which clear their date.  A delivery counts as empty
+until its rows land.  Every rebuilt date enters the ingest log, which the KPI
+stream follows.  Progress lives in the checkpoint; a restarted query resumes after the last committed batch, and a
 batch that is retried rewrites the same folders.
 
 Dates whose staged keys collide with the touched dates (before or after the
@@ -42,7 +45,7 @@ class OrderStreamIngest:
         self.landed = f"{wh.root}/landed/orders"
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available under ``source``, then stop."""
+        """Process everything available under ``source`` and all newly logged deliveries, then stop."""
         reader = self.flow.spark.readStream.schema(ORDER_FEED)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -51,35 +54,36 @@ class OrderStreamIngest:
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
+        self.rebuild(ingest_plan.dates_with_new_deliveries(self.flow, self.wh))
 
     def _landed_rows(self, dates: list) -> DataFrame:
-        """Landed rows of the given request dates only: the landing is
-        partitioned by request date, so older dates are never scanned."""
+        """Landed rows of the given request dates, and those landed before
+        their date was known: the landing is partitioned by request date, so
+        other dates are never scanned."""
         spark = self.flow.spark
         schema = LANDED_SCHEMA
         if not path_exists(spark, self.landed):
             return spark.createDataFrame([], schema)
         return (spark.read.schema(schema).option("basePath", self.landed).parquet(self.landed)
-                .where(F.col("request_date").isin(dates)))
+                .where(F.col("request_date").isin(dates) | F.col("request_date").isNull()))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        flow, wh = self.flow, self.wh
-        fetch_log = flow.fetch_log
-        # 1. land the batch under its id, by request date (a retried batch
-        #    overwrites its own folder)
-        dated = batch.join(F.broadcast(fetch_log.select("delivery_id", "request_date")),
-                           "delivery_id")
+        """Land the batch under its id, by request date (a retried batch
+        overwrites its own folder), and rebuild the dates it touched."""
+        dated = batch.join(self.flow.fetch_log.select("delivery_id", "request_date"), "delivery_id", "left")
         obs = Observation(f"landed_{batch_id}")
         (dated.observe(obs, F.collect_set("request_date").alias("dates"))
          .write.mode("overwrite").partitionBy("request_date")
          .parquet(f"{self.landed}/batch_id={batch_id}"))
-        # 2. dates touched by the batch
-        dates = sorted(d for d in observed_dates(obs, dated, "request_date")
-                       if d is not None and str(d) <= str(flow.as_of))
+        self.rebuild(sorted(d for d in observed_dates(obs, dated, "request_date")
+                            if d is not None and str(d) <= str(self.flow.as_of)))
+
+    def rebuild(self, dates: list) -> None:
+        """Stage, check and publish dates from their effective delivery among the landed rows."""
         if not dates:
             return
-        # 3. records of each touched date's effective delivery among landed rows
-        eff = (effective_deliveries(fetch_log).where(F.col("request_date").isin(dates))
+        flow, wh = self.flow, self.wh
+        eff = (effective_deliveries(flow.fetch_log).where(F.col("request_date").isin(dates))
                .select("request_date", "delivery_id"))
         landed = self._landed_rows(dates).drop("batch_id", "request_date")
         recs = (landed.join(F.broadcast(eff), "delivery_id")
@@ -105,6 +109,7 @@ class OrderStreamIngest:
         if failing:
             empty = wh.read("dwh", "fact_orders").where(F.lit(False))
             wh.replace_dates(empty, "dwh", "fact_orders", failing)
+        ingest_plan.log_verdicts(flow, wh, verdicts)
 
 
 def order_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +140,7 @@ class KpiRefreshStream:
     """Keeps the KPI tables current from the ingest log, as a stream.
 
     Every ingest run appends (dt, delivery_id, verdict) rows to the ingest
-    log; each micro-batch rebuilds the KPIs of the dates published in it,
+    log; each micro-batch rebuilds the KPIs of the dates in it,
     after refreshing the dimensions, so KPIs follow the fact table without a
     full rebuild.  Progress lives in the checkpoint.
     """
@@ -147,7 +152,7 @@ class KpiRefreshStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         from tallyhall.plans.kpi import build_kpis, refresh_dimensions
-        dates = ingest_plan.collect_dates(batch.where(F.col("verdict") == "pass"))
+        dates = ingest_plan.collect_dates(batch)  # a streamed date that fails was cleared
         if dates:
             refresh_dimensions(self.flow, self.wh)
             build_kpis(self.flow, self.wh, dates)
