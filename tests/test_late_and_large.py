@@ -32,13 +32,15 @@ def orders(spark, delivery, day, ids, extra=None):
 
 def test_a_large_archive_date_has_several_files(spark, scratch):
     feed = orders(spark, 1, DAY, [f"o{i}" for i in range(20000)], '{"note": "a\\u2028b",\n "n": 1.50}')
-    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    before = spark.conf.get(size)
-    spark.conf.set(size, "2k")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
     try:
         write_archive(fetches(spark, (1, DAY)), feed.repartition(6), f"{scratch}/archive")
     finally:
-        spark.conf.set(size, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     assert file_count(spark, f"{scratch}/archive/dt={DAY}", ".txt") > 1
     found = read_archive(spark, f"{scratch}/archive").select(
         "position", F.get_json_object("record", "$.id").alias("id"), F.col("record").contains('"n": 1.50}').alias("whole"))
