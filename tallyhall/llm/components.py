@@ -59,18 +59,22 @@ def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) of every node of ``edges`` (a, b); the component is its smallest node.
 
-    Each round links every node to the smallest label next to it, then follows
-    labels one step, until no label changes; the rounds grow with the logarithm
-    of the longest chain.
+    In each round a node takes the smallest label next to it and passes it on to
+    the node that its old label names, so whole trees join at once; then every
+    label is followed one step.  The rounds end when no label changes, and grow
+    slowly with the longest chain.
     """
     edges = scratch.save(edges.select("a", "b").mapInArrow(stars, edges.select("a", "b").schema))
     both = scratch.save(edges.union(edges.select("b", "a")).distinct())
     labels = scratch.save(both.groupBy("a").agg(F.min("b").alias("near"))
                           .select(F.col("a").alias("node"), F.least("a", "near").alias("label")))
     while True:
-        near = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near")))
-        linked = scratch.save(labels.join(near, labels.node == near.a)
-                              .select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
+        near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
+        told = labels.join(near, labels.node == near.a).withColumn("least", F.least("label", "near"))
+        own = F.struct("node", F.col("label").alias("old"), F.col("least").alias("label"))
+        passed_on = F.struct(F.col("label").alias("node"), F.lit(None).alias("old"), F.col("least").alias("label"))
+        linked = scratch.save(told.select(F.inline(F.array(own, passed_on)))
+                              .groupBy("node").agg(F.max("old").alias("old"), F.min("label").alias("label")))
         target = linked.select(F.col("node").alias("to"), F.col("label").alias("next"))
         followed = scratch.save(linked.join(target, F.col("label") == F.col("to"))
                                 .select("node", "old", F.least("label", "next").alias("label")))
