@@ -228,3 +228,26 @@ def audit_sample(fact: DataFrame, per_date: int = 20, seed: int | None = None) -
     return (keyed.select("dt", "order_id", F.row_number().over(w).alias("_n"))
             .where(F.col("_n") <= per_date).select("dt", "order_id"))
 
+
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many customers bought in each later month, and for how much.
+
+    Months in which nobody of a cohort bought are listed with zeros, up to the
+    last month with orders."""
+    buyers = fact.groupBy("customer_id", F.trunc("dt", "month").alias("month")).agg(
+        F.sum("total_amount").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    seen = buyers.withColumn("cohort", cohort).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    # from here on there is one row per cohort and month, a size bounded by the calendar
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "revenue"))))
+    cohorts = (seen.withColumn("last", F.max("month").over(Window.partitionBy(F.lit(0))))
+               .groupBy("cohort").agg(F.max("last").alias("last"), by_month.alias("by_month")))
+    months = cohorts.select("cohort", "by_month", F.posexplode(
+        F.expr("sequence(cohort, last, interval 1 month)")).alias("month_no", "month"))
+    of = lambda month: F.try_element_at("by_month", F.col(month))
+    active = F.coalesce(of("month")["active"], F.lit(0)).cast("bigint")
+    return months.select(
+        "cohort", "month_no", of("cohort")["active"].alias("cohort_customers"), active.alias("active_customers"),
+        (active / of("cohort")["active"]).alias("retention"),
+        F.coalesce(of("month")["revenue"], F.lit(0)).cast("decimal(20,2)").alias("revenue"))

@@ -130,7 +130,9 @@ def delivery_change_log(fetch_log: DataFrame, order_feed: DataFrame) -> DataFram
     compared = ["date", "seller_id", "customer_id", "product_id", "quantity",
                 "unit_price", "total", "status"]
     latest = F.max(F.struct("position", *compared)).alias("rec")
-    recs = (order_feed.where(F.col("id").isNotNull())
+    # only deliveries that replace one or were replaced are grouped
+    replays = chain.select("delivery_id").union(chain.select("prev_delivery_id")).distinct()
+    recs = (order_feed.where(F.col("id").isNotNull()).join(replays, "delivery_id", "left_semi")
             .groupBy("delivery_id", "id").agg(latest)
             .select("delivery_id", F.col("id").alias("order_id"), "rec"))
     new = recs.join(chain.select("request_date", "delivery_id"), "delivery_id")

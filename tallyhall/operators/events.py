@@ -84,3 +84,22 @@ def orphan_event_users(events: DataFrame, users: DataFrame) -> DataFrame:
               .groupBy("id", "user_id").agg(F.count(F.lit(1)).alias("copies")))
     return (copies.join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
             .select(F.col("id").alias("event_id"), "user_id", "copies"))
+
+
+def chosen_events(events: DataFrame, csv_rows: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per event id of both sources, and whether its user is known (``loaded``).
+
+    A logged event goes before a CSV one, an earlier arrival or line before a
+    later one.  An event without a user counts as known."""
+    values = ["source", "user_id", "event_type", "page", "duration_ms", "device", "created_at"]
+    logged = events.select("id", F.lit("app").alias("source"), "user_id", "event_type", *event_body_fields("event_data"),
+                           "created_at", "received_at", F.lit(None).cast("string").alias("file_name"),
+                           F.lit(None).cast(csv_rows.schema["line_no"].dataType).alias("line_no"))
+    landed = csv_rows.withColumns({"source": F.lit("csv"),
+                                   "received_at": F.lit(None).cast(events.schema["received_at"].dataType)})
+    first = F.min_by(F.struct(*values), F.struct("source", "received_at", "file_name", "line_no"))
+    chosen = (logged.unionByName(landed.select(logged.columns)).groupBy("id").agg(first.alias("first"))
+              .select("id", "first.*"))
+    known = users.select(F.col("id").alias("known_id")).distinct()
+    return (chosen.join(known, F.col("user_id") == F.col("known_id"), "left")
+            .withColumn("loaded", F.col("user_id").isNull() | F.col("known_id").isNotNull()).drop("known_id"))

@@ -60,6 +60,11 @@ def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_rfm(flow.fact, flow.as_of)
 
 
+def cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and revenue that each month's new customers bring in later months."""
+    return analytics.cohort_retention(_flow(spark, root, "cohort_retention").fact)
+
+
 def seller_category_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by seller and category with subtotals and a grand total."""
     return analytics.seller_category_rollup(_enriched(_flow(spark, root, "seller_category_rollup")))
@@ -198,6 +203,19 @@ SELECT customer_id, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS orders,
 FROM fact GROUP BY customer_id
 """
 
+COHORT_RETENTION_SQL = ORDER_FLOW_SQL + """
+, firsts AS (SELECT customer_id, CAST(date_trunc('month', min(dt)) AS DATE) AS cohort FROM fact GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS cohort_customers FROM firsts GROUP BY cohort),
+grid AS (SELECT cohort, cohort_customers, CAST(unnest(generate_series(
+           0, date_diff('month', cohort, (SELECT max(dt) FROM fact)))) AS INTEGER) AS month_no FROM sizes),
+seen AS (SELECT cohort, date_diff('month', cohort, dt) AS month_no, count(DISTINCT customer_id) AS active,
+                sum(total_amount) AS revenue FROM fact JOIN firsts USING (customer_id) GROUP BY ALL)
+SELECT g.cohort, g.month_no, g.cohort_customers, coalesce(s.active, 0) AS active_customers,
+       coalesce(s.active, 0) / g.cohort_customers AS retention,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM grid g LEFT JOIN seen s ON s.cohort = g.cohort AND s.month_no = g.month_no
+"""
+
 SELLER_CATEGORY_ROLLUP_SQL = ORDER_FLOW_SQL + """
 , e AS (SELECT f.seller_id, p.category, f.total_amount
         FROM fact f JOIN dim_seller s USING (seller_id) JOIN dim_product p USING (product_id))

@@ -51,6 +51,18 @@ def event_csv_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return events.csv_events(lines)
 
 
+def event_table_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the log and of the landed CSV files in one table, each once.
+
+    Events of unknown users are written to the same table's ``loaded=false``
+    part, and malformed lines to a quarantine table."""
+    tables, folder = _t(spark, root), new_run_dir(spark, "event-table")
+    events.csv_rejects(tables.event_csv).write.parquet(f"{folder}/quarantine")
+    chosen = events.chosen_events(tables.app_events, events.csv_events(tables.event_csv), tables.app_users)
+    chosen.write.partitionBy("loaded").parquet(f"{folder}/events")
+    return spark.read.schema(chosen.schema).parquet(f"{folder}/events").where("loaded").drop("loaded")
+
+
 def event_csv_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed CSV lines that cannot become events, with the reason."""
     return events.csv_rejects(_t(spark, root).event_csv)
