@@ -1,20 +1,17 @@
-"""Benchmark passages in texts, by SimHash fingerprints of item-sized windows.
+"""Benchmark passages in texts, by the rarest shingles of each item.
 
-A window's fingerprint sums up its shingles of five words.  Fingerprints of
-every window of a text are compared with those of the benchmark items: cut into
-four blocks, two fingerprints within ``RADIUS`` bits must have a block within
-``RADIUS // 4`` bits, so looking up each block finds all of them.  Candidates
-are then confirmed on the exact similarity of their weighted shingles.
+A stretch of text is a copy of an item when at least ``MIN_PERCENT`` percent of
+their shingles of five words are common, each counted as often as it occurs.
+Such a stretch lacks few of the item's shingles, so of any choice of one more
+than that it holds at least one.  Each item is looked up by such a choice, those
+in the fewest items, and no copy is missed.  Where one is found, all stretches
+around the common shingles are compared, so words may be changed, added or left out.
 
-Items come in bounded blocks, each searched for in all texts.  Window sizes
-grow by an eighth; an item is looked for by its first and by its last window.
+Items come in bounded blocks, each searched for in all texts.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,87 +20,77 @@ from pyspark.sql import functions as F
 from tallyhall.llm.hashing import shingles, word_hashes
 from tallyhall.llm.text_batches import map_texts
 
-SHINGLE, RADIUS, MIN_SIMILARITY = 5, 7, 0.8
-MAX_WINDOW = 120  # shingles; sums of a byte each hold no more
+SHINGLE, MIN_PERCENT = 5, 80
 ITEMS_AT_ONCE = 5_000
-EIGHT = np.uint64(8)
-LANES = np.array([sum((b >> k & 1) << 8 * k for k in range(8)) for b in range(256)], np.uint64)  # a byte for each bit
-ONES, TOPS, GATHER = (np.uint64(x) for x in (0x0101010101010101, 0x8080808080808080, 0x0102040810204080))
-
-
-def window_size(n: int) -> int:
-    """The largest window size that an item of ``n`` shingles can fill."""
-    size = 1
-    while (larger := size + max(1, size // 8)) <= min(n, MAX_WINDOW):
-        size = larger
-    return size
-
-
-def running_sums(features: np.ndarray) -> list[np.ndarray]:
-    """For each byte of the features, the sums of its bits up to each place."""
-    return [np.concatenate(([np.uint64(0)], np.cumsum(LANES[(features >> np.uint64(8 * k)).astype(np.uint8)])))
-            for k in range(8)]
-
-
-def fingerprints(sums: list[np.ndarray], size: int) -> np.ndarray:
-    """The SimHash of each window: a bit is set where most of the window's features have it."""
-    found = np.zeros(max(0, sums[0].size - size), np.uint64)
-    for own in reversed(sums):
-        most = ((own[size:] - own[:-size]) + ONES * np.uint64(127 - size // 2)) & TOPS
-        found = found << EIGHT | ((most >> np.uint64(7)) * GATHER) >> np.uint64(56)
-    return found
+FIRST_BITS = np.uint64(44)  # a shingle's upper 20 bits tell most others from those looked up
+
+
+def least_common(n: int) -> int:
+    """How many of an item's ``n`` shingles each copy holds."""
+    return -(-MIN_PERCENT * n // 100)
+
+
+def best_stretch(text: np.ndarray, kinds: np.ndarray, counts: np.ndarray) -> tuple[float, int] | None:
+    """Similarity and first shingle of the stretch most like an item, given by its distinct shingles and their counts."""
+    n = int(counts.sum())
+    needed, longest = least_common(n), 100 * n // MIN_PERCENT
+    kind = np.minimum(np.searchsorted(kinds, text), kinds.size - 1)
+    places = np.flatnonzero(kinds[kind] == text)
+    if places.size < needed:
+        return None
+    # A shingle that the item has c times is common unless the stretch holds c earlier ones.
+    kind = kind[places]
+    order = np.argsort(kind, kind="stable")
+    earlier = np.arange(order.size) - counts[kind[order]]
+    same = (earlier >= 0) & (kind[order[earlier]] == kind[order])
+    surplus = np.full(order.size, -1)  # stretches that start up to here hold enough without this one
+    surplus[order[same]] = order[earlier[same]]
+    best = None
+    for i in np.flatnonzero(places[needed - 1:] - places[:places.size - needed + 1] < longest).tolist():
+        until = places[i:np.searchsorted(places, places[i] + longest)]
+        common = np.cumsum(surplus[i:i + until.size] < i)
+        both = n + until - places[i] + 1 - common
+        end = int(np.argmax(common / both))
+        if 100 * common[end] >= MIN_PERCENT * both[end] and (best is None or common[end] / both[end] > best[0]):
+            best = float(common[end] / both[end]), int(places[i])
+    return best
 
 
 class ItemIndex:
-    """Fingerprints of benchmark items by window size."""
+    """Benchmark items by the shingles that they are looked up by."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items, by_size = [], defaultdict(list)
+        self.items = []
         for item_id, text in items:
             own = shingles(word_hashes(pa.array([text or ""], pa.string()))[0], SHINGLE)
             if own.size:
-                size = window_size(own.size)
-                prints = fingerprints(running_sums(own), size)
-                by_size[size] += [(prints[at], len(self.items), at) for at in {0, own.size - size}]
-                self.items.append((item_id, own))
-        flips = [sum(1 << b for b in bits) for n in range(RADIUS // 4 + 1) for bits in combinations(range(16), n)]
-        self.sizes = {}
-        for size, entries in by_size.items():
-            near = np.zeros((4, 1 << 16), bool)
-            for value, _, _ in entries:
-                for k in range(4):
-                    near[k, (int(value) >> 16 * k & 0xFFFF) ^ np.array(flips)] = True
-            self.sizes[size] = near, entries
+                self.items.append((item_id, *np.unique(own, return_counts=True)))
+        every, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *(kinds for _, kinds, _ in self.items)]),
+                                   return_counts=True)
+        keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for number, (_, kinds, counts) in enumerate(self.items):
+            rarest = np.argsort(holders[np.searchsorted(every, kinds)], kind="stable")
+            lacking = counts.sum() - least_common(int(counts.sum()))
+            keys.append(kinds[rarest[:np.searchsorted(np.cumsum(counts[rarest]), lacking, "right") + 1]])
+            owners.append(np.full(keys[-1].size, number))
+        keys, owners = np.concatenate(keys), np.concatenate(owners)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owners = keys[order], owners[order]
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[keys >> FIRST_BITS] = True
 
     def search(self, texts: pa.Array) -> dict:
         words, bounds = word_hashes(texts)
-        runs = [shingles(words[a:b], SHINGLE) for a, b in zip(bounds[:-1], bounds[1:])]
-        features = np.concatenate(runs) if runs else words
-        starts = np.concatenate(([0], np.cumsum([r.size for r in runs]))).astype(np.int64)
-        sums, found = running_sums(features), [{} for _ in runs]
-        for size, (near, entries) in self.sizes.items():
-            prints = fingerprints(sums, size)
-            blocks = prints.view(np.uint16).reshape(-1, 4)
-            likely = np.flatnonzero(near[0][blocks[:, 0]] | near[1][blocks[:, 1]] | near[2][blocks[:, 2]] | near[3][blocks[:, 3]])
-            for value, number, offset in entries:
-                for at in likely[np.bitwise_count(prints[likely] ^ value) <= RADIUS].tolist():
-                    text = int(np.searchsorted(starts, at, "right")) - 1
-                    item_id, own = self.items[number]
-                    begin = max(int(starts[text]), at - offset)
-                    window = features[begin:min(int(starts[text + 1]), at - offset + own.size)]
-                    if (score := similarity(own, window)) >= MIN_SIMILARITY:
-                        best = found[text].get(item_id, (0.0, 0))
-                        found[text][item_id] = max(best, (score, int(starts[text]) - begin))
+        found = []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            text = shingles(words[a:b], SHINGLE)
+            likely = text[self.likely[text >> FIRST_BITS]]
+            first, last = (np.searchsorted(self.keys, likely, side) for side in ("left", "right"))
+            numbers = {n for i in np.flatnonzero(last > first) for n in self.owners[first[i]:last[i]].tolist()}
+            own = [(self.items[n][0], best_stretch(text, *self.items[n][1:])) for n in sorted(numbers)]
+            found.append([{"item_id": item_id, "word": best[1], "similarity": best[0]} for item_id, best in own if best])
         return {"leaks": pa.array(
-            [[{"item_id": i, "word": -at, "similarity": s} for i, (s, at) in own.items()] for own in found],
-            pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int64()), ("similarity", pa.float64())])))}
-
-
-def similarity(one: np.ndarray, two: np.ndarray) -> float:
-    """Common share of two bags of shingles, each weighted by how often it occurs."""
-    values, place = np.unique(np.concatenate((one, two)), return_inverse=True)
-    a, b = (np.bincount(p, minlength=values.size) for p in (place[:one.size], place[one.size:]))
-    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
+            found, pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int64()), ("similarity", pa.float64())])))}
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

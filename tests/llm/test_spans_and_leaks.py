@@ -40,12 +40,14 @@ def test_changed_passages(spark):
     item = [f"w{pick.randrange(900)}" for _ in range(60)]
     changed = item[:30] + ["other"] + item[31:]
     pad = lambda: [f"v{pick.randrange(900)}" for _ in range(50)]
+    longer, shorter = item[:20] + ["one", "two", "three"] + item[20:], item[:40] + item[43:]
     docs = [(1, " ".join(pad() + item + pad())), (2, " ".join(pad() + changed + pad())), (3, " ".join(pad() + item[:30])),
-            (4, None), (5, ""), (6, " ".join(item)), (7, " ".join(pad()))]
+            (4, None), (5, ""), (6, " ".join(item)), (7, " ".join(pad())), (8, " ".join(pad() + longer + pad())),
+            (9, " ".join(pad() + shorter + pad()))]
     benchmark = spark.createDataFrame([(9, " ".join(item)), (10, None), (11, "")], "item_id long, text string")
     found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
     places = {r.doc_id: (r.item_id, r.word) for r in found}
-    assert {1: (9, 50), 6: (9, 0)}.items() <= places.items() and not {3, 4, 5, 7} & places.keys()
+    assert places == {1: (9, 50), 2: (9, 50), 6: (9, 0), 8: (9, 50), 9: (9, 50)}
 
 
 def test_stages_keep_clean_documents(spark, small_dir):
