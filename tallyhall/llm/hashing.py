@@ -44,11 +44,14 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts, A-Z taken as a-z, and where each text's words start and the last end."""
+def word_hashes(texts: pa.Array, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, A-Z taken as a-z, and where each text's words start and the last end.
+
+    ``breaks`` marks the bytes that start a word even without white space before them.
+    """
     data, bounds = raw_bytes(texts)
     inside = np.concatenate(([False], ~SPACE[data], [False]))
-    cut = np.zeros(data.size + 1, bool)
+    cut = np.zeros(data.size + 1, bool) if breaks is None else breaks.copy()
     cut[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))

@@ -27,6 +27,26 @@ def test_repeated_spans_stay_in_the_first_text(spark):
         assert passage[40:-40] not in left and left.startswith(texts[i][:100]) and left.endswith(texts[i][-100:])
 
 
+def test_repeated_spans_of_few_parts(spark):
+    pick = random.Random(8)
+    words = lambda n: " ".join("".join(pick.choices("abcdefghij", k=5)) for _ in range(n))
+    signs = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(n))
+    passages = [words(60) + ".", f"{words(25)}. {words(4)}.", f'"{words(9)}." ({words(9)}.) "{words(9)}!"',
+                "".join(signs(12) + mark for mark in "，。！？") + f"「{signs(15)}。」"]
+    for passage in passages:
+        texts = [f"{words(8)}. {passage} {words(8)}." for _ in range(3)]
+        if passage is passages[-1]:
+            texts = [f"{signs(9)}。{passage}{signs(9)}。" for _ in range(3)]
+        table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+        kept = {r.doc_id: r.kept_text for r in sentence_spans.remove_repeated_spans(table).collect()}
+        assert kept[0] == texts[0]
+        for i in (1, 2):
+            assert "".join(kept[i].split()) == "".join(texts[i].replace(passage, "").split())
+    short = f"{words(7)}. {words(7)}."  # a whole text
+    table = spark.createDataFrame([(1, short), (2, short)], "doc_id long, text string")
+    assert {r.doc_id: r.kept_text.strip() for r in sentence_spans.remove_repeated_spans(table).collect()} == {1: short, 2: ""}
+
+
 def test_leaks_of_a_whole_table_equal_a_search_by_text(spark, small_dir):
     read = lambda name: spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).collect()
     items = {r.item_id: r.text for r in read("benchmark")}
