@@ -1,7 +1,8 @@
 """Licence notices in texts: named phrases, and blocks that contain a template.
 
-A template is a notice's set of words.  A block (a sentence or line) meets it
-when it holds at least ``MIN_CONTAINED`` percent of those words.  The search is
+A template is a notice's set of words.  A block (a sentence, which may run over
+several lines, or a paragraph without sentence marks) meets it when it holds at
+least ``MIN_CONTAINED`` percent of those words.  The search is
 an exact set-similarity join: words are ordered by the number of texts that
 hold them, rarest first, and only the first few words of a template and of a
 block need to meet for the pair to be compared.  Length and position filters
@@ -39,7 +40,9 @@ TEMPLATES = [
 MIN_CONTAINED = 85  # percent of a template's words
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BLOCK_ENDS = r"(?<=[.!?;])[\x20\x09]+|[\r\n]+"
+# White space after a sentence, and lines without words, such as those of comment marks only.
+BLOCK_ENDS = (r"(?<=[.!?;])[\x20\x09\r\n]+"
+              r"|(?>\r\n|[\r\n])(?:[\x00-\x09\x0B\x0C\x0E-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+(?>\r\n|[\r\n]))+")
 
 
 def words(text: Column) -> Column:

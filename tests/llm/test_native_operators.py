@@ -67,6 +67,24 @@ def test_license_phrases_and_templates(spark):
     assert found[7].n_words == 30_000 and found[1].n_words == 0
 
 
+def test_wrapped_notices(spark):
+    import textwrap
+
+    long = [(label, text) for label, text in license_match.TEMPLATES if len(text) > 70]
+    texts, labels = ["none"], [None]
+    for label, text in long:
+        for mark, end in (("", "\n"), (" * ", "\n"), ("# ", "\r\n"), ("// ", "\n")):
+            lines = ["First line", "", *textwrap.wrap(text, 40), "", "Last line"]
+            texts.append(end.join(mark + line for line in lines))
+            labels.append(label)
+    # the words of a notice in two paragraphs are none
+    words = long[0][1].split()
+    texts += [f"{' '.join(words[:12])}{gap}{' '.join(words[12:])}" for gap in ("\n\n", "\r\n\r\n", "\n# \n")]
+    labels += [None] * 3
+    for row in license_match.find_licenses(docs_of(spark, texts)).collect():
+        assert {m.label for m in row.matches} == {labels[row.doc_id or 0]} - {None}, texts[row.doc_id or 0]
+
+
 def test_template_join_equals_brute_force(spark):
     import random
 
