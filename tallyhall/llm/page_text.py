@@ -4,6 +4,11 @@ A page is cut into blocks at block-level tags.  A decision tree, trained on a
 small labelled table, keeps or drops each block by its word count and link
 density, those of its neighbours, and whether it stands inside the page's
 article or inside a part that serves the site.
+
+Pages are often wrapped whole in a form, or in a container that is named after
+its layout.  So a container marked by its name or as a form is no site part when
+it holds most of the page's unlinked words, and its mark ends at the page's
+article.
 """
 
 from __future__ import annotations
@@ -26,13 +31,17 @@ TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
                    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article aside details dialog div footer form header main menu nav ol section table ul".split())
-SITE_ELEMENTS = frozenset("aside dialog footer form menu nav".split())
+SITE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 # Words in class, id or role that name a part of the site, not of its article.
 SITE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
                        "contentinfo cookie cookies disclaimer discussion footer form header legal login menu modal nav "
                        "navbar navigation newsletter notice notices pagination popup promo promoted recommended related "
                        "replies reply search share sharing sidebar signup skip social sponsor sponsored subscribe "
                        "toolbar widget".split())
+# Site parts that can hold more text than the article, and articles of their own.
+LONG_PARTS = frozenset("comment comments consent cookie cookies discussion recommended related replies reply".split())
+# Names with these words tell how a page is laid out, such as has-sidebar or comments-open.
+STATES = frozenset("closed disabled enabled has hidden no open with without".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 
@@ -84,16 +93,25 @@ def is_main(tree, features: tuple) -> bool:
     return tree
 
 
+def name_words(attributes: str) -> set[str]:
+    """The words of all names in class, id and role, without names that tell a state."""
+    names = (set(WORDS.findall(name)) for value in NAMED.findall(attributes) for name in value.lower().split())
+    return {word for own in names if not own & STATES for word in own}
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
     """(text, words, percentage of linked words, in article, in site part), in page order."""
     blocks, parts, words, linked = [], [], 0, 0
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]  # container, in article, in site part
-    in_link, at = False, 0
+    # container, in article, in site part, and numbers of the containers around that may be site parts
+    opened: list[tuple[str, bool, bool, tuple[int, ...]]] = [("", False, False, ())]
+    in_link, at, held = False, 0, []  # held: unlinked words in each container that may be a site part
 
     def close() -> None:
         nonlocal words, linked
         if text := " ".join("".join(parts).split()):
-            blocks.append((text, words, round(100 * linked / words) if words else 0, *map(int, opened[-1][1:])))
+            blocks.append((text, words, linked, *opened[-1][1:]))
+            for number in opened[-1][3]:
+                held[number] += words - linked
         parts.clear()
         words = linked = 0
 
@@ -120,17 +138,26 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int, int]]:
         if name not in CONTAINERS:
             continue
         if not tag[1]:
-            _, article, site = opened[-1]
-            named = {w for value in NAMED.findall(tag[3]) for w in WORDS.findall(value.lower())}
-            site |= name in SITE_ELEMENTS or name == "header" and not article
-            site |= name not in ("article", "main") and bool(named & SITE_WORDS) or bool(named & {"comment", "comments"})
-            opened.append((name, article or name in ("article", "main"), site))
-        elif any(name == container for container, _, _ in opened):
+            _, article, site, around = opened[-1]
+            named = name_words(tag[3])
+            if name in ("article", "main"):
+                article, around = True, ()
+                site = site and name == "article" or bool(named & {"comment", "comments"})
+            elif name in SITE_ELEMENTS or name == "header" and not article or named & LONG_PARTS:
+                site = True
+            elif name == "form" or named & SITE_WORDS:
+                around += (len(held),)
+                held.append(0)
+            opened.append((name, article, site, around))
+        elif any(name == container for container, *_ in opened):
             while opened.pop()[0] != name:
                 pass
     add(page[at:])
     close()
-    return blocks
+    most = sum(words - linked for _, words, linked, *_ in blocks) / 2
+    return [(text, words, round(100 * linked / words) if words else 0, int(article),
+             int(site or any(held[number] <= most for number in around)))
+            for text, words, linked, article, site, around in blocks]
 
 
 def main_text(page: str) -> str:
