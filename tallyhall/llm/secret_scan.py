@@ -4,7 +4,9 @@ Known shapes are assignments to a secret-like name, access keys and long
 hexadecimal runs.  For the rest, a byte-level vocabulary serves as a model of
 ordinary text: words and names take few tokens for their length, random
 strings many.  A run of key characters is a secret when it has few characters
-per token, unless it is a digest or an identifier of a known form.
+per token, unless it is a digest or an identifier of a known form.  Of runs that
+are built like names, only the words count, written as in running text: joining
+marks and capitals would make ordinary names look random.
 """
 
 from __future__ import annotations
@@ -26,13 +28,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Digests (32 to 128 hexadecimal digits), UUIDs, and names: words and numbers
-# in one of the usual ways to join them.
+# Digests (32 to 128 hexadecimal digits), UUIDs, and numbers such as dates.
 HARMLESS = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[-_=+/]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_=+/]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_=+/]*"
-    r"|[a-z]*(?:[A-Z][a-z]+)*[0-9]*|[-_=+/]+")
+    r"|[-_=+/0-9]+")
+# Words and numbers in one of the usual ways to join them.
+NAME = re.compile(
+    r"[-_=+/]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_=+/]+)*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)[-_=+/]*"
+    r"|[a-z]*(?:[A-Z][a-z]+)*[0-9]*")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 MAX_CHARS_PER_TOKEN = 2.2
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -47,13 +53,25 @@ def vocabulary(rank_file: str):
     return tiktoken.Encoding(rank_file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def looks_random(run: str, encoding, max_chars_per_token: float) -> bool:
+    """Whether a run of key characters has few characters per token."""
+    if HARMLESS.fullmatch(run):
+        return False
+    if not NAME.fullmatch(run):
+        return len(run) < max_chars_per_token * len(encoding.encode_ordinary(run))
+    # single letters and stretches of the alphabet are no sign of either
+    words = [word for word in map(str.lower, WORD.findall(run)) if word not in ALPHABET]
+    tokens = encoding.encode_ordinary("".join(f" {word}" for word in words))
+    return sum(map(len, words)) < max_chars_per_token * len(tokens)
+
+
 def find_secrets(text: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, in code points, sorted by start and kind."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if not HARMLESS.fullmatch(m[0]) and len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0])):
+        if looks_random(m[0], encoding, max_chars_per_token):
             found.append((m.start(), 3, m.end()))
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
