@@ -16,6 +16,14 @@ from tallyhall.llm.jobs import vocabulary_file
 from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import InputTables
 
+MIN_COMMON = 80  # percent of common shingles that make two documents near copies
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` of id and text, as ids can be missing or repeated.  Those without an id sort last."""
+    return docs.withColumn("row_key", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+        F.xxhash64("text").alias("hash"), F.octet_length("text").alias("n_bytes")))
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
@@ -24,17 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; of repeated rows, one."""
-    first = near_dedup.find_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = first.select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    keyed = with_key(docs)
+    groups = near_dedup.find_groups(keyed, percent=MIN_COMMON, id_column="row_key")
+    kept = groups.where("row_key = component_id").select("row_key").distinct()
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, InputTables(spark, sf_dir).benchmark)
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    keyed = with_key(docs)
+    leaked = decontaminate.find_leaks(keyed, InputTables(spark, sf_dir).benchmark, "row_key").select("row_key").distinct()
+    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

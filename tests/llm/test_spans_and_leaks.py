@@ -70,6 +70,22 @@ def test_changed_passages(spark):
     assert places == {1: (9, 50), 2: (9, 50), 6: (9, 0), 8: (9, 50), 9: (9, 50)}
 
 
+def test_stages_tell_rows_with_one_id_apart(spark, small_dir):
+    pick = random.Random(3)
+    words = lambda n: [f"w{pick.randrange(9000)}" for _ in range(n)]
+    item = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).where("length(text) > 100").first().text
+    base = words(110)
+    near = base[:50] + ["other"] + base[51:80] + ["more"] + base[81:]  # 96 of 116 shingles are common
+    texts = {"leak": item, "clean": " ".join(words(50)), "third": " ".join(words(50)), "base": " ".join(base),
+             "near": " ".join(near)}
+    rows = [(None, "leak"), (None, "clean"), (5, "leak"), (5, "third"), (7, "base"), (None, "near"), (None, None)]
+    docs = spark.createDataFrame([(i, texts.get(name), "x") for i, name in rows], "doc_id long, text string, lang string")
+    names = {text: name for name, text in texts.items()}
+    left = lambda stage: {(r.doc_id, names.get(r.text)) for r in stage(spark, docs, small_dir).collect()}
+    assert left(corpus_pipeline.drop_benchmark_leaks) == set(rows) - {(None, "leak"), (5, "leak")}
+    assert left(corpus_pipeline.drop_near_copies) == set(rows) - {(None, "leak"), (None, "near")}
+
+
 def test_stages_keep_clean_documents(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     columns, left = docs.columns, docs
