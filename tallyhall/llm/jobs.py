@@ -7,12 +7,15 @@ path on every machine.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import (decontaminate, license_match, merge_count, near_dedup, page_text, piece_codec,
-                           quality_votes, repeats, secret_scan, sentence_spans)
+from tallyhall.llm import (dataset_manifest, decontaminate, license_match, merge_count, near_dedup, page_text,
+                           piece_codec, quality_votes, repeats, secret_scan, sentence_spans)
+from tallyhall.llm.components import Scratch
+from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import InputTables
 
 
@@ -92,3 +95,21 @@ def find_leaks_job(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_spans_job(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the sentence spans that another document has first."""
     return sentence_spans.remove_repeated_spans(InputTables(spark, root).documents)
+
+
+def prove_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Proof that each document is part of the corpus digest, tried on documents of which some were changed."""
+    docs = InputTables(spark, root).documents
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = dataset_manifest.row_digest([*others, F.col("text")])
+    scratch = Scratch(spark, new_run_dir(spark, "manifest"))
+    rows = scratch.save(docs.select(
+        "doc_id", "lang", leaf.alias("leaf"),
+        F.when(tampered, dataset_manifest.row_digest([*others, small])).otherwise(leaf).alias("found_leaf")))
+    proofs = dataset_manifest.build_manifest(rows, scratch, order="doc_id")
+    found_root = dataset_manifest.folded(F.col("row.found_leaf"), F.col("path"))
+    return proofs.select("row.doc_id", "row.leaf", "subroot", "root",
+                         F.sha2(dataset_manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                         found_root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
