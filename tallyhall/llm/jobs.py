@@ -6,6 +6,7 @@ path on every machine.
 
 from __future__ import annotations
 
+import datetime
 import os
 import string
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import (dataset_manifest, decontaminate, license_match, merge_count, near_dedup, page_text,
-                           piece_codec, quality_votes, repeats, secret_scan, sentence_spans)
+                           piece_codec, quality_votes, repeats, secret_scan, sentence_spans, web_archive)
 from tallyhall.llm.components import Scratch
 from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import InputTables
@@ -113,3 +114,13 @@ def prove_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return proofs.select("row.doc_id", "row.leaf", "subroot", "root",
                          F.sha2(dataset_manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
                          found_root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """What the archive holds for each web page: every page is written to it, and found again by its address."""
+    pages = InputTables(spark, root).pages
+    archive = web_archive.WebArchive(spark, new_run_dir(spark, "pages"))
+    archive.write(pages, datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    kind = pages.schema["page_id"].dataType
+    return archive.find(pages).select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                      F.col("refers_to").cast(kind).alias("refers_to"))
