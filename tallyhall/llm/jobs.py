@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import (dataset_manifest, decontaminate, license_match, merge_count, near_dedup, page_text,
-                           piece_codec, quality_votes, repeats, secret_scan, sentence_spans, web_archive)
+                           piece_codec, quality_votes, repeats, secret_scan, sentence_spans, web_archive, whitening)
 from tallyhall.llm.components import Scratch
 from tallyhall.session import new_run_dir
 from tallyhall.sources.tables import InputTables
@@ -124,3 +124,13 @@ def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     return archive.find(pages).select(F.col("id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                                       F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def whiten_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first sixteen whitened components of each embedding, a row for each."""
+    scratch = Scratch(spark, new_run_dir(spark, "whitening"))
+    vectors = whitening.whiten(InputTables(spark, root).embeddings, scratch)
+    return vectors.select("vec_id", "n", F.col("deviation").try_cast("long").alias("deviation"), "explained", "identity_error",
+                          F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"), "identity_error")
