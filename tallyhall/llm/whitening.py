@@ -140,7 +140,7 @@ def identity_error(vectors: DataFrame, whitening: Whitening) -> float:
     total = np.zeros((size + 1) ** 2)
     total[[r.place for r in rows]] = [r["sum"] for r in rows]
     mean = total.reshape(size + 1, -1) / whitening.count
-    return float(np.abs(mean[:size, :size] - np.outer(mean[size, :size], mean[size, :size]) - np.eye(size)).max())
+    return float(np.abs(mean[:size, :size] - np.outer(mean[size, :size], mean[size, :size]) - np.eye(size)).max(initial=0))
 
 
 def whiten(table: DataFrame, scratch: Scratch, id_column: str = "vec_id", vector_column: str = "embedding", most: int = 16,
