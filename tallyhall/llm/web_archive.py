@@ -232,4 +232,5 @@ class WebArchive:
         keys = urls.select(capture_key(F.col(url_column).cast("string")).alias("key")).distinct()
         places = keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(find_blocks, PLACES)
         block = ["name", "start"]
-        return places.repartition(*block).sortWithinPartitions(*block, "key").mapInArrow(read_captures, CAPTURES)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))  # stated, as the rows are small but what they name is large
+        return places.repartition(tasks, *block).sortWithinPartitions(*block, "key").mapInArrow(read_captures, CAPTURES)
