@@ -71,16 +71,17 @@ def exact_sums(steps: np.ndarray) -> np.ndarray:
 
 def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The exact sums over all rows of a task, in parts (i, j, limb, part) with i <= j."""
-    total = sum(exact_sums(steps) for batch in batches for steps in matrices(batch.column(0)))
+    blocks = (exact_sums(steps) for batch in batches for steps in matrices(batch.column(0)))
+    if (first := next(blocks, None)) is None:
+        return
     found = []
-    for (i, j), rest in np.ndenumerate(total):
+    for (i, j), rest in np.ndenumerate(sum(blocks, first)):
         limb = 0
         while i <= j and rest:
             part = rest if rest == -1 else rest & ((1 << LIMB) - 1)  # a negative number ends in -1
             found.append((i, j, limb, part))
             rest, limb = 0 if rest == -1 else rest >> LIMB, limb + 1
-    if found:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["i", "j", "limb", "part"])
+    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["i", "j", "limb", "part"])
 
 
 @dataclass
