@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhall.sources.warehouse import Warehouse, list_dirs
+from tallyhall.sources.warehouse import Warehouse
 
 
 def compact_dates(wh: Warehouse, layer: str, table: str) -> list[str]:
@@ -10,10 +10,8 @@ def compact_dates(wh: Warehouse, layer: str, table: str) -> list[str]:
 
     The write is rebalanced by date: adaptive execution sizes the files to
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a small date
-    becomes one file and a very large date a few large ones.  The result is a
-    new version of the table, which replaces the old one in a single step.
-    Rows, ``loaded_at`` included, are unchanged.  Returns the date folders.
+    becomes one file and a very large date a few large ones.  All dates move to
+    their new files in a single step, but for those that a load replaced
+    meanwhile.  Rows, ``loaded_at`` included, are unchanged.  Returns the dates.
     """
-    _, part = wh.spec(layer, table)
-    new = wh.rewrite(wh.read(layer, table), layer, table)
-    return [d for d in list_dirs(wh.spark, new) if d.startswith(f"{part}=")]
+    return wh.rewrite(layer, table)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhall.operators import quality
 from tallyhall.plans.flow import FACT_COLUMNS, OrderFlow
 from tallyhall.sources.archive import write_archive
-from tallyhall.sources.warehouse import Warehouse, list_dirs
+from tallyhall.sources.warehouse import Warehouse
 
 STAGING_COLUMNS = ["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity",
                    "total_amount", "status"]
@@ -69,9 +69,7 @@ def check_staging(flow: OrderFlow, wh: Warehouse, dates: list) -> tuple[DataFram
     """
     staging = wh.read("staging", "orders")
     requested = staging.where(F.col("stage_date").isin(dates))
-    staged_dates = {d.split("=", 1)[1] for d in list_dirs(flow.spark, wh.path("staging", "orders"))
-                    if d.startswith("stage_date=")}
-    if staged_dates <= {str(d) for d in dates}:
+    if set(wh.dates("staging", "orders")) <= {str(d) for d in dates}:
         checked = quality.with_key_rows(requested)
     else:
         checked = staged_key_rows(staging, requested)
@@ -104,22 +102,25 @@ def ingest(flow: OrderFlow, wh: Warehouse, dates: list | None = None,
     verdicts = quality.gate(counts, rule_names).collect()
     result.verdicts = {r["dt"]: r["verdict"] for r in verdicts}
     result.staged = {r["dt"]: r["records"] for r in verdicts}
-    wh.replace_dates(report, "quality", "rule_report", dates)
-    failing = [d for d, v in result.verdicts.items() if v != "pass"]
-    wh.replace_dates(quality.alerts(report).where(F.col("dt").isin(failing)) if failing
-                     else quality.alerts(report).where(F.lit(False)),
-                     "quality", "alerts", dates)
+    record_findings(wh, report, dates)
     publish(flow, wh, [d for d, v in result.verdicts.items() if v == "pass"])
     log_verdicts(flow, wh, verdicts)
     return result
 
 
+def record_findings(wh: Warehouse, report: DataFrame, dates: list) -> None:
+    """Replace the rule report and the alerts of the checked dates; a date that passes has no alerts left."""
+    wh.replace_dates(report, "quality", "rule_report", dates)
+    wh.replace_dates(quality.alerts(report), "quality", "alerts", dates)
+
+
 def log_verdicts(flow: OrderFlow, wh: Warehouse, verdicts: list) -> None:
     """Note which delivery was taken in for each date, and how it was judged."""
     log = (flow.spark.createDataFrame([(r["dt"], r["verdict"], r["records"]) for r in verdicts],
                                       "dt date, verdict string, records bigint")
            .join(flow.effective.select(F.col("request_date").alias("dt"), "delivery_id"), "dt")
-           .select("delivery_id", "verdict", "records", flow.loaded_at, "dt"))
+           .select("delivery_id", "verdict", "records", flow.loaded_at,
+                   F.lit(wh.manifest("staging", "orders").number).cast("long").alias("staged"), "dt"))
     wh.replace_dates(log, "quality", "ingest_log", [r["dt"] for r in verdicts])
 
 
@@ -131,11 +132,11 @@ def dates_with_new_deliveries(flow: OrderFlow, wh: Warehouse) -> list:
     return collect_dates(eff.join(seen, ["dt", "delivery_id"], "left_anti"))
 
 
-def publish(flow: OrderFlow, wh: Warehouse, passing: list) -> None:
-    """Replace every passing date in the fact table with its staged rows."""
-    if not passing:
+def publish(flow: OrderFlow, wh: Warehouse, passing: list, cleared: list | None = None) -> None:
+    """Replace every passing date in the fact table with its staged rows, and clear others, in one step."""
+    if not passing and not cleared:
         return
     staged = wh.read("staging", "orders").where(F.col("stage_date").isin(passing))
     rows = staged.select(*[c for c in FACT_COLUMNS if c != "dt"],
                          F.col("stage_date").alias("dt"), flow.loaded_at)
-    wh.replace_dates(rows, "dwh", "fact_orders", passing)
+    wh.replace_dates(rows, "dwh", "fact_orders", [*passing, *(cleared or [])])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,15 +33,31 @@ def build_kpis(flow: OrderFlow, wh: Warehouse, dates: list,
     table and the current dimensions; other dates stay untouched."""
     if not dates:
         return
-    fact = wh.read("dwh", "fact_orders").where(F.col("dt").isin(dates))
+    source = wh.manifest("dwh", "fact_orders").number
+    fact = wh.read("dwh", "fact_orders", source).where(F.col("dt").isin(dates))
     date_frame = flow.spark.createDataFrame([(d,) for d in dates], "dt date")
     frames = kpi_frames(fact, wh.read_snapshot("dwh", "dim_seller"),
                         wh.read_snapshot("dwh", "dim_product"), date_frame, flow.loaded_at)
     for name in tables or KPI_TABLES:
-        wh.replace_dates(frames[name], "analytics", name, dates)
+        wh.replace_dates(frames[name], "analytics", name, dates, source)
     flag_null_keys(wh, dates)
 
 
+def follow_fact(flow: OrderFlow, wh: Warehouse) -> list:
+    """Rebuild the KPIs of every date whose fact rows were replaced or cleared since the KPIs were last built.
+
+    The KPI tables' manifests say which state of the fact table they show, so an
+    interrupted build is taken up again.  Dates that were ingested without any
+    rows get their zero as well.  Returns the rebuilt dates.
+    """
+    since = min(wh.manifest("analytics", name).source for name in KPI_TABLES)
+    changed = set(wh.changed_dates("dwh", "fact_orders", since))
+    asked = set(wh.dates("quality", "ingest_log")) - set(wh.dates("analytics", "customer_metrics"))
+    dates = sorted(_dt.date.fromisoformat(d) for d in changed | asked)
+    build_kpis(flow, wh, dates)
+    return dates
+
+
 def flag_null_keys(wh: Warehouse, dates: list) -> None:
     """Record category KPI rows whose key is NULL: the key column is required,
     so such rows are a constraint breach to be fixed in the product feed.
@@ -158,6 +176,23 @@ def kpi_summary(wh: Warehouse, dates: list, spark) -> DataFrame:
                     F.coalesce("category_rows", zero).alias("category_rows")))
 
 
+def kpi_list(wh: Warehouse) -> DataFrame:
+    """The rows of all four KPI tables in one list; ``kpi`` names the table and ``member`` the seller or category."""
+    shape = {"kpi": "string", "dt": "date", "member": "string", "orders_count": "bigint", "revenue": "decimal(20,2)",
+             "active_customers": "bigint"}
+    parts = {"daily": {"orders_count": "orders_count", "revenue": "gmv"},
+             "seller": {"member": "seller_id", "orders_count": "orders_count", "revenue": "revenue"},
+             "category": {"member": "category", "orders_count": "orders_count", "revenue": "revenue"},
+             "customer": {"active_customers": "active_customers"}}
+    out = None
+    for kpi, given in parts.items():
+        values = {"kpi": F.lit(kpi), "dt": F.col("dt")} | {name: F.col(c) for name, c in given.items()}
+        rows = wh.read("analytics", f"{kpi}_metrics").select(
+            *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in shape.items()))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def date_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     """Replay all requested dates from raw deliveries to KPIs in one pass."""
     ctx = JobContext(spark, root, "date_backfill")

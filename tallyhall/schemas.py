@@ -88,8 +88,9 @@ WAREHOUSE = {
 }
 
 
+# ``staged`` is the manifest of staging.orders that the verdict was given on
 INGEST_LOG = struct(("delivery_id", L), ("verdict", S), ("records", L), ("loaded_at", TS),
-                    ("dt", D))
+                    ("staged", L), ("dt", D))
 
 CONSTRAINT_BREACHES = struct(("table", S), ("column", S), ("rows", L), ("dt", D))
 

@@ -1,9 +1,11 @@
-"""The warehouse on plain Parquet: layers, partition replacement, snapshots.
-
-* Date-partitioned tables (staging, fact, KPIs) are replaced date by date:
-  a dynamic partition overwrite replaces the dates that have rows, and each
-  requested date that came out empty is overwritten with an empty frame, so
-  a replay with no rows clears its date.  Other dates are never touched.
+"""The warehouse on plain Parquet: layers, one-step replacement of dates, snapshots.
+
+* A date-partitioned table (staging, fact, KPIs) has a manifest that names the
+  folder of each of its dates.  A load writes its rows to a new folder and then
+  publishes a new manifest, so all its dates are replaced, or cleared, in one
+  step: readers see the table as it was before the load or after it, and an
+  interrupted load leaves no trace in it.  Earlier manifests stay, and the table
+  can be read as any of them had it.  Loads that run at the same time both count.
 * Dimensions are written as numbered snapshots; a snapshot becomes current
   when its commit marker lands, so readers see the old or the new dimension,
   never a half-written one, and a failed write leaves the old one current.
@@ -13,8 +15,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
+from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,6 +117,48 @@ def _date_text(d) -> str:
     return d.isoformat() if isinstance(d, (_dt.date, _dt.datetime)) else str(d)
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that appears whole or not at all; False if there is one of that name."""
+    jvm = spark.sparkContext._jvm
+    parent, name = path.rsplit("/", 1)
+    fs, draft = _hadoop(spark, f"{parent}/.{name}-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, jvm.org.apache.hadoop.fs.Path(path), options)
+        return True
+    except Py4JJavaError as err:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in str(err.java_exception):
+            return False
+        raise
+
+
+@dataclass
+class Manifest:
+    """Which load's folder holds each date of a table, and how many dates each load wrote.
+
+    ``source`` is the manifest of the table that the rows were last derived from, if the writer named it.
+    """
+
+    number: int = 0
+    dates: dict[str, str] = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
+    source: int = 0
+
+
 class Warehouse:
     """Tables of the three layers under one root folder."""
 
@@ -119,14 +169,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
 
     def path(self, layer: str, table: str) -> str:
-        """The table's folder: the newest whole version, if it was ever rewritten."""
-        versions = self._versions(layer, table)
-        return versions[-1] if versions else f"{self.root}/{layer}/{table}"
-
-    def _versions(self, layer: str, table: str) -> list[str]:
-        base = f"{self.root}/_versions/{layer}/{table}"
-        return [f"{base}/{name}" for name in list_dirs(self.spark, base)
-                if path_exists(self.spark, f"{base}/{name}/_SUCCESS")]
+        return f"{self.root}/{layer}/{table}"
 
     @staticmethod
     def spec(layer: str, table: str) -> tuple[T.StructType, str | None]:
@@ -136,67 +179,97 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     # partitioned tables ---------------------------------------------------
-    def read(self, layer: str, table: str) -> DataFrame:
+    def manifest(self, layer: str, table: str, number: int | None = None) -> Manifest:
+        """The newest manifest of a table, or an earlier one."""
+        folder = f"{self.path(layer, table)}/_manifests"
+        if number is None:
+            fs, p = _hadoop(self.spark, folder)
+            names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+            number = max((int(n.split(".")[0]) for n in names if n[0].isdigit()), default=0)
+        return Manifest(number, **json.loads(read_file(self.spark, f"{folder}/{number:012d}.json"))) if number else Manifest()
+
+    def dates(self, layer: str, table: str) -> list[str]:
+        """The dates that a table holds rows of, as text."""
+        return sorted(self.manifest(layer, table).dates)
+
+    def changed_dates(self, layer: str, table: str, since: int) -> list[str]:
+        """Dates that were replaced or cleared after the manifest ``since``."""
+        old, new = self.manifest(layer, table, since).dates, self.manifest(layer, table).dates
+        return sorted(d for d in old | new if old.get(d) != new.get(d))
+
+    def read(self, layer: str, table: str, number: int | None = None) -> DataFrame:
+        """A table as it is now, or as the manifest ``number`` had it."""
         schema, part = self.spec(layer, table)
         if part is None:
             return self.read_snapshot(layer, table)
-        path = self.path(layer, table)
-        if not path_exists(self.spark, path):
-            return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self._read(layer, table, self.manifest(layer, table, number))
 
-    def replace_dates(self, df: DataFrame, layer: str, table: str, dates: list) -> dict:
-        """Replace exactly ``dates`` of a partitioned table with ``df``'s rows.
-
-        Rows are rebalanced by date before the write: adaptive execution
-        splits a heavy date over several files.  Merging of small shuffle
-        partitions is off for this write only, so many small dates are
-        written by parallel tasks instead of one task writing them all.  The
-        dates actually written are observed during the same pass, so finding
-        the empty ones costs no second scan.
-        """
+    def _read(self, layer: str, table: str, manifest: Manifest) -> DataFrame:
         schema, part = self.spec(layer, table)
-        path = self.path(layer, table)
-        obs = Observation(f"written_{layer}_{table}_{id(df)}")
-        observed = df.select(*columns(schema)).observe(
-            obs, F.collect_set(F.col(part)).alias("dates"))
-        with parallel_dates(self.spark):
-            (observed.hint("rebalance", part).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
-        written = {_date_text(d) for d in observed_dates(obs, df, part)}
-        empty = [_date_text(d) for d in dates if _date_text(d) not in written]
-        present = set(list_dirs(self.spark, path))
-        stale = [d for d in empty if f"{part}={d}" in present]
-        body = T.StructType([f for f in schema.fields if f.name != part])
-        clear_folders(self.spark, [f"{path}/{part}={d}" for d in stale],
-                      lambda target: self._empty(body).write.mode("overwrite").parquet(target))
-        self._sync_catalog(layer, table)
-        return {"written": sorted(written), "cleared": stale}
-
-    def rewrite(self, df: DataFrame, layer: str, table: str) -> str:
-        """Write all rows of a partitioned table as a new version.
-
-        The version counts from the moment its write is committed: readers see
-        all old files or all new ones.  Earlier versions stay on disk for
-        readers that still use them.
+        path, used = self.path(layer, table), Counter(manifest.dates.values())
+        whole = [load for load, n in used.items() if n == manifest.loads[load]]
+        folders = whole + [f"{load}/{part}={d}" for d, load in manifest.dates.items() if load not in whole]
+        if not folders:
+            return self._empty(schema)
+        given = T.StructType([*schema.fields, T.StructField("load", T.StringType())])
+        return (self.spark.read.schema(given).option("basePath", path).parquet(*(f"{path}/{f}" for f in folders))
+                .select(*columns(schema)))
+
+    def _publish(self, layer: str, table: str, change: Callable[[dict], dict], load: str, n_dates: int,
+                 source: int | None = None) -> Manifest:
+        """Publish the newest manifest with ``change`` applied to its dates.  Where
+        another load came first, the change is applied to that load's manifest."""
+        while True:
+            old = self.manifest(layer, table)
+            dates = change(dict(old.dates))
+            loads = {name: n for name, n in (old.loads | {load: n_dates}).items() if name in dates.values()}
+            new = Manifest(old.number + 1, dates, loads, old.source if source is None else source)
+            make_dirs(self.spark, [f"{self.path(layer, table)}/_manifests"])
+            if create_file(self.spark, f"{self.path(layer, table)}/_manifests/{new.number:012d}.json",
+                           json.dumps({"dates": dates, "loads": loads, "source": new.source})):
+                self._sync_dates(layer, table, old, new)
+                return new
+
+    def _write_load(self, df: DataFrame, layer: str, table: str) -> tuple[str, list[str]]:
+        """Write rows to a new folder; return its name and the dates in it.
+
+        Rows are rebalanced by date: adaptive execution splits a heavy date over
+        several files.  Merging of small shuffle partitions is off for this write
+        only, so many small dates are written by parallel tasks.  The dates are
+        observed during the same pass.
         """
         schema, part = self.spec(layer, table)
-        old = self.path(layer, table)
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        new = f"{self.root}/_versions/{layer}/{table}/{stamp}"
+        load = f"load={_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        obs = Observation(f"written_{layer}_{table}_{load}")
+        observed = df.select(*columns(schema)).observe(obs, F.collect_set(F.col(part)).alias("dates"))
         with parallel_dates(self.spark):
-            df.select(*columns(schema)).hint("rebalance", part).write.partitionBy(part).parquet(new)
-        dates = [d for d in list_dirs(self.spark, old) if d.startswith(f"{part}=")]
-        make_dirs(self.spark, [f"{new}/{d}" for d in dates])  # dates without rows keep a folder
-        if self.catalog_prefix is not None and layer in WAREHOUSE:
-            name = f"`{self.catalog_prefix}{layer}`.`{table}`"
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
-            self._sync_catalog(layer, table)
-            for d in dates:
-                self.spark.sql(f"ALTER TABLE {name} PARTITION (`{part}`='{d.split('=', 1)[1]}') "
-                               f"SET LOCATION '{new}/{d}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        return new
+            observed.hint("rebalance", part).write.partitionBy(part).parquet(f"{self.path(layer, table)}/{load}")
+        return load, sorted(_date_text(d) for d in observed_dates(obs, df, part))
+
+    def replace_dates(self, df: DataFrame, layer: str, table: str, dates: list, source: int | None = None) -> dict:
+        """Replace exactly ``dates`` of a partitioned table with ``df``'s rows, in one step.
+
+        Dates without rows are cleared; other dates are never touched.  ``source`` is
+        kept in the manifest, for writers that follow another table's changes.
+        """
+        load, written = self._write_load(df, layer, table)
+        replaced = {_date_text(d) for d in dates} | set(written)
+        before = self.manifest(layer, table).dates
+        self._publish(layer, table, lambda current: {d: name for d, name in current.items() if d not in replaced}
+                      | dict.fromkeys(written, load), load, len(written), source)
+        return {"written": written, "cleared": sorted(d for d in replaced.difference(written) if d in before)}
+
+    def rewrite(self, layer: str, table: str) -> list[str]:
+        """Write all rows of a partitioned table to new files and publish them.
+
+        A date that another load replaces meanwhile keeps that load's rows.
+        Returns the rewritten dates.
+        """
+        old = self.manifest(layer, table)
+        load, written = self._write_load(self._read(layer, table, old), layer, table)
+        new = self._publish(layer, table, lambda current: {
+            d: load if name == old.dates.get(d) else name for d, name in current.items()}, load, len(written))
+        return sorted(d for d, name in new.dates.items() if name == load)
 
     # snapshot tables --------------------------------------------------------
     def _snapshots(self, layer: str, table: str) -> list[str]:
@@ -227,16 +300,26 @@ class Warehouse:
         self._sync_catalog(layer, table, target)
         return target
 
-    def _sync_catalog(self, layer: str, table: str, location: str | None = None) -> None:
-        """Keep the catalog table in step: point it at a new snapshot, or
-        register the date partitions a write added."""
+    def _sync_catalog(self, layer: str, table: str, location: str) -> None:
+        """Point a dimension's catalog table at its new snapshot."""
         if self.catalog_prefix is None or layer not in WAREHOUSE:
             return
         name = f"`{self.catalog_prefix}{layer}`.`{table}`"
-        if location is not None:
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        else:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {name}")
+
+    def _sync_dates(self, layer: str, table: str, old: Manifest, new: Manifest) -> None:
+        """Point the changed dates of a catalog table at their new folders."""
+        if self.catalog_prefix is None or layer not in WAREHOUSE:
+            return
+        name, part = f"`{self.catalog_prefix}{layer}`.`{table}`", self.spec(layer, table)[1]
+        folder = lambda d: f"PARTITION (`{part}`='{d}') {{}}LOCATION '{self.path(layer, table)}/{new.dates[d]}/{part}={d}'"
+        if added := [d for d in new.dates if d not in old.dates]:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(folder(d).format("") for d in added))
+        for d in [d for d in new.dates if old.dates.get(d, new.dates[d]) != new.dates[d]]:
+            self.spark.sql(f"ALTER TABLE {name} {folder(d).format('SET ')}")
+        if cleared := [d for d in old.dates if d not in new.dates]:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION (`{part}`='{d}')" for d in cleared))
         self.spark.sql(f"REFRESH TABLE {name}")
 
     def append_new(self, df: DataFrame, layer: str, table: str, key: str) -> None:
@@ -278,6 +361,9 @@ class Warehouse:
                                f"USING parquet{parted} LOCATION '{location}'")
                 created.append((layer, db, table, part, location))
         self.catalog_prefix = database_prefix
+        for layer, db, table, part, _ in created:  # dates that were loaded before
+            if part is not None:
+                self._sync_dates(layer, table, Manifest(), self.manifest(layer, table))
         return self.spark.createDataFrame(
             created, "layer string, database string, table string, partition_column string, "
                      "location string")

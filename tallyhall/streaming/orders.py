@@ -18,8 +18,10 @@ a one-shot run over the final deliveries: a date that fails is cleared.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 from tallyhall.operators import quality
@@ -27,8 +29,9 @@ from tallyhall.operators.conform import conform_orders
 from tallyhall.operators.deliveries import effective_deliveries
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
-from tallyhall.plans.flow import OrderFlow
-from tallyhall.schemas import ORDER_FEED
+from tallyhall.plans.flow import ORDER_FLOW_SQL, OrderFlow
+from tallyhall.plans.kpi import build_kpis, follow_fact, kpi_list, refresh_dimensions
+from tallyhall.schemas import INGEST_LOG, ORDER_FEED
 from tallyhall.sources.warehouse import (Warehouse, observed_dates, path_exists,
                                         stream_source_path)
 
@@ -80,38 +83,49 @@ class OrderStreamIngest:
 
     def rebuild(self, dates: list) -> None:
         """Stage, check and publish dates from their effective delivery among the landed rows."""
+        flow, wh = self.flow, self.wh
+        log = {r["dt"]: r for r in wh.read("quality", "ingest_log").collect()}  # one row per date
+        checked = max((r["staged"] for r in log.values()), default=0)
+        # dates that an interrupted rebuild staged but did not finish
+        dates = sorted(set(dates) | {_dt.date.fromisoformat(d) for d in wh.changed_dates("staging", "orders", checked)})
         if not dates:
             return
-        flow, wh = self.flow, self.wh
         eff = (effective_deliveries(flow.fetch_log).where(F.col("request_date").isin(dates))
                .select("request_date", "delivery_id"))
         landed = self._landed_rows(dates).drop("batch_id", "request_date")
         recs = (landed.join(F.broadcast(eff), "delivery_id")
                 .dropDuplicates(["delivery_id", "position"]))
-        records = conform_orders(recs)
-        staging = wh.read("staging", "orders")
-        old_keys = (staging.where(F.col("stage_date").isin(dates)).select("order_id")
-                    .where(F.col("order_id").isNotNull()).distinct().checkpoint(eager=True))
-        ingest_plan.load_staging(flow, wh, dates, records=records)
+        ingest_plan.load_staging(flow, wh, dates, records=conform_orders(recs))
         staging = wh.read("staging", "orders")
-        new_keys = (staging.where(F.col("stage_date").isin(dates)).select("order_id")
-                    .where(F.col("order_id").isNotNull()))
-        keys = old_keys.unionByName(new_keys).distinct()
+        keys = (wh.read("staging", "orders", checked).unionByName(staging).where(F.col("stage_date").isin(dates))
+                .select("order_id").where(F.col("order_id").isNotNull()).distinct())
         others = (staging.where(~F.col("stage_date").isin(dates))
                   .join(keys, "order_id", "left_semi").select("stage_date"))
         check = sorted(set(dates) | set(ingest_plan.collect_dates(others, "stage_date")))
         counts, report = ingest_plan.check_staging(flow, wh, check)
-        verdicts = quality.gate(counts, flow.rule_names).collect()
-        wh.replace_dates(report, "quality", "rule_report", check)
-        passing = [r["dt"] for r in verdicts if r["verdict"] == "pass"]
-        failing = [r["dt"] for r in verdicts if r["verdict"] != "pass"]
-        ingest_plan.publish(flow, wh, passing)
-        if failing:
-            empty = wh.read("dwh", "fact_orders").where(F.lit(False))
-            wh.replace_dates(empty, "dwh", "fact_orders", failing)
+        ingest_plan.record_findings(wh, report, check)
+        # other dates keep their fact rows unless their verdict is a new one
+        verdicts = [r for r in quality.gate(counts, flow.rule_names).collect()
+                    if r["dt"] in dates or r["dt"] not in log or log[r["dt"]]["verdict"] != r["verdict"]]
+        ingest_plan.publish(flow, wh, [r["dt"] for r in verdicts if r["verdict"] == "pass"],
+                            cleared=[r["dt"] for r in verdicts if r["verdict"] != "pass"])
         ingest_plan.log_verdicts(flow, wh, verdicts)
 
 
+class KpiStreamIngest(OrderStreamIngest):
+    """Keeps the KPI tables current as well: each batch passes the dates whose
+    fact rows it replaced or cleared on to them.  Other dates stay untouched."""
+
+    def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
+        refresh_dimensions(self.flow, self.wh)
+        super().run(source, max_files_per_trigger)
+        follow_fact(self.flow, self.wh)  # for a run that stopped between the two
+
+    def rebuild(self, dates: list) -> None:
+        super().rebuild(dates)
+        follow_fact(self.flow, self.wh)
+
+
 def order_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order feed through staging, gate and fact; return the fact."""
     ctx = JobContext(spark, root, "order_stream_ingest")
@@ -123,11 +137,18 @@ def order_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
         "total_amount", "status", "loaded_at")
 
 
+def incremental_kpis_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order feed into the fact table and all KPI tables; return the four of them in one list."""
+    ctx = JobContext(spark, root, "incremental_kpis_stream")
+    wh = ctx.warehouse
+    KpiStreamIngest(ctx.flow, wh, f"{wh.root}/_checkpoints/orders").run(ctx.flow.tables.path("order_feed"))
+    return kpi_list(wh)
+
+
 def incremental_refresh(flow: OrderFlow, wh: Warehouse) -> list:
     """Ingest only dates with a new delivery, then rebuild the KPIs of the
     dates whose fact partition was replaced or cleared (the passing ones);
     every other date keeps its KPI rows.  Returns the changed dates."""
-    from tallyhall.plans.kpi import build_kpis, refresh_dimensions
     dates = ingest_plan.dates_with_new_deliveries(flow, wh)
     result = ingest_plan.ingest(flow, wh, dates, archive=False)
     changed = [d for d, v in result.verdicts.items() if v == "pass"]
@@ -151,16 +172,15 @@ class KpiRefreshStream:
         self.checkpoint = checkpoint
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        from tallyhall.plans.kpi import build_kpis, refresh_dimensions
         dates = ingest_plan.collect_dates(batch)  # a streamed date that fails was cleared
         if dates:
             refresh_dimensions(self.flow, self.wh)
             build_kpis(self.flow, self.wh, dates)
 
     def run(self) -> None:
-        from tallyhall.schemas import INGEST_LOG
         log = self.wh.path("quality", "ingest_log")
-        stream = self.flow.spark.readStream.schema(INGEST_LOG).parquet(log)
+        # each load of the log is a folder of its own
+        stream = self.flow.spark.readStream.schema(StructType([*INGEST_LOG, StructField("load", StringType())])).parquet(log)
         query = (stream.writeStream.foreachBatch(self.process_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
@@ -185,3 +205,18 @@ def _daily_metrics_sql() -> str:
 
 # Expected-result SQL (DuckDB): the streamed KPI table equals a batch build.
 KPI_REFRESH_STREAM_SQL = _daily_metrics_sql()
+
+INCREMENTAL_KPIS_STREAM_SQL = ORDER_FLOW_SQL + """
+SELECT 'daily' AS kpi, dt, CAST(NULL AS VARCHAR) AS member, count(*) AS orders_count,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue, CAST(NULL AS BIGINT) AS active_customers
+FROM fact GROUP BY dt
+UNION ALL
+SELECT 'seller', dt, seller_id, count(*), CAST(sum(total_amount) AS DECIMAL(20,2)), NULL
+FROM fact JOIN dim_seller USING (seller_id) GROUP BY dt, seller_id
+UNION ALL
+SELECT 'category', dt, category, count(*), CAST(sum(total_amount) AS DECIMAL(20,2)), NULL
+FROM fact JOIN dim_product USING (product_id) GROUP BY dt, category
+UNION ALL
+SELECT 'customer', r.dt, NULL, NULL, NULL, CAST(count(DISTINCT customer_id) AS BIGINT)
+FROM requested r LEFT JOIN fact f ON f.dt = r.dt GROUP BY r.dt
+"""

@@ -35,9 +35,10 @@ def test_compaction_keeps_rows_and_few_files(spark, small_dir, scratch):
     wh = Warehouse(spark, scratch)
     ingest(flow, wh, archive=False)
     before = _fact(wh)
-    folders = compact_dates(wh, "dwh", "fact_orders")
-    assert _fact(wh) == before
-    assert all(file_count(spark, f"{wh.path('dwh', 'fact_orders')}/{d}") <= 2 for d in folders)
+    dates = compact_dates(wh, "dwh", "fact_orders")
+    assert _fact(wh) == before and dates == wh.dates("dwh", "fact_orders")
+    folders = [f"{wh.path('dwh', 'fact_orders')}/{load}/dt={d}" for d, load in wh.manifest("dwh", "fact_orders").dates.items()]
+    assert all(1 <= file_count(spark, folder) <= 2 for folder in folders)
 
 
 def test_archive_replay_equals_direct_load(spark, small_dir):
