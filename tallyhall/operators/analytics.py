@@ -251,3 +251,28 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
         "cohort", "month_no", of("cohort")["active"].alias("cohort_customers"), active.alias("active_customers"),
         (active / of("cohort")["active"]).alias("retention"),
         F.coalesce(of("month")["revenue"], F.lit(0)).cast("decimal(20,2)").alias("revenue"))
+
+
+def also_bought(fact: DataFrame, most: int = 10, basket_part: int = 500) -> DataFrame:
+    """The ``most`` products that share the most buyers with each product, ties by id.
+
+    Pairs are counted over what each buyer bought at any time.  The products of a
+    buyer are cut into parts of about ``basket_part``, and each two parts are
+    joined under a key of their own, so a buyer of very many products is spread
+    over many tasks; counts are added up before the shuffle.  No buyer is left out.
+    """
+    bought = fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()).select("customer_id", "product_id").distinct()
+    bought = bought.checkpoint()  # read four times
+    large = (bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > basket_part)
+             .select("customer_id", F.ceil(F.col("size") / basket_part).cast("int").alias("parts")))
+    cut = (bought.join(large, "customer_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+           .withColumn("part", F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int")))
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    left = cut.select("customer_id", "product_id", F.col("part").alias("a"), F.explode(others).alias("b"))
+    right = cut.select("customer_id", F.col("product_id").alias("companion_id"), F.col("part").alias("b"), F.explode(others).alias("a"))
+    pairs = (left.join(right, ["customer_id", "a", "b"]).where(F.col("product_id") != F.col("companion_id"))
+             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("shared_buyers")))
+    best = Window.partitionBy("product_id").orderBy(F.col("shared_buyers").desc(), "companion_id")
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    return (pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).join(buyers, "product_id")
+            .select("product_id", "rank", "companion_id", "shared_buyers", (F.col("shared_buyers") / F.col("buyers")).alias("share")))

@@ -30,21 +30,45 @@ class PredicateRule:
 class SqlRule:
     """User SQL that counts errors, in one of two forms.
 
-    SQL over the view ``{records}`` returns columns (ds, errors); in the view,
-    the business date being checked is the column ``ds``.  SQL with the date
-    mark ``'{{ ds }}'`` returns one number for that date, such as ``SELECT
-    COUNT(*) FROM staging.orders WHERE stage_date = '{{ ds }}' AND quantity < 0``; it
-    may read ``{records}`` or any table of the session.  Spark answers it for
-    all checked dates in one query.
+    SQL that returns one number is asked for each business date.  The mark
+    ``{{ ds }}`` in a quoted text stands for that date, as in ``SELECT COUNT(*) FROM
+    staging.orders WHERE dt = '{{ ds }}' AND quantity < 0``; without it, every date gets
+    the same number.  A negative number, or none, counts as 0.  SQL that returns
+    the columns (ds, errors) counts for all dates by itself.
+
+    Both may read the view ``{records}``, where the business date being checked is
+    the column ``ds``, and any table of the session or of the warehouse.
     """
     name: str
     sql: str
 
 
-DATE_MARK = re.compile(r"(?:\bDATE\s*)?'\{\{\s*ds\s*\}\}'", re.IGNORECASE)
+LITERAL = re.compile(r"(?:\b(DATE|TIMESTAMP)\s*)?'((?:[^']|'')*)'", re.IGNORECASE)
+DATE_MARK = re.compile(r"\{\{\s*ds\s*\}\}")
 _view_ids = itertools.count()
 
 
+def with_date(sql: str, day: str) -> str:
+    """``sql`` with the column ``day`` in place of the date mark in its quoted texts."""
+    def fill(found: re.Match) -> str:
+        kind, text = found.groups()
+        parts = DATE_MARK.split(text)
+        if len(parts) == 1:
+            return found[0]
+        value = day if parts == ["", ""] else f"concat({f', CAST({day} AS STRING), '.join(f"'{part}'" for part in parts)})"
+        return f"CAST({value} AS {kind})" if kind else value
+    return LITERAL.sub(fill, sql)
+
+
+def with_views(sql: str, views: dict[str, str]) -> str:
+    """``sql`` reading ``views`` in place of the tables that they are named for; quoted text stays as it is."""
+    if not views:
+        return sql
+    names = "|".join(re.escape(name) for name in views)
+    return re.sub(rf"'(?:[^']|'')*'|(?<![\w.`])({names})(?![\w.`])",
+                  lambda found: views[found[1].lower()] if found[1] else found[0], sql, flags=re.IGNORECASE)
+
+
 def order_rules(as_of, date_col: str = "request_date") -> list[PredicateRule]:
     """The nine rules every staged date must pass before it is published."""
     c = F.col
@@ -83,11 +107,12 @@ def with_key_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",
-                dates: DataFrame | None = None) -> DataFrame:
+                dates: DataFrame | None = None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Wide per-date counts: (dt, records, <rule>...) for every rule.
 
     ``dates`` (column ``dt``) lists the dates to report; dates without records
     get zeros.  Without it, the dates present in ``records`` are reported.
+    ``tables`` are what SQL rules read under warehouse names such as ``staging.orders``.
     """
     preds = [r for r in rules if isinstance(r, PredicateRule)]
     if unknown := [r for r in rules if not isinstance(r, (PredicateRule, SqlRule))]:
@@ -95,27 +120,35 @@ def rule_counts(records: DataFrame, rules: list, date_col: str = "request_date",
     aggs = [F.count(F.lit(1)).alias("records")]
     aggs += [F.count_if(r.bad).alias(r.name) for r in preds]
     wide = records.groupBy(F.col(date_col).alias("dt")).agg(*aggs)
+    views = {}
+    for name, table in (tables or {}).items():
+        views[name.lower()] = f"tallyhall_rule_table_{next(_view_ids)}"
+        table.createOrReplaceTempView(views[name.lower()])
     for rule in rules:
         if isinstance(rule, SqlRule):
-            wide = wide.join(_sql_rule_counts(records, rule, date_col, dates), "dt", "full_outer")
+            wide = wide.join(_sql_rule_counts(records, rule, date_col, dates, views), "dt", "full_outer")
     if dates is not None:
         wide = dates.select("dt").join(wide, "dt", "left")
     names = [r.name for r in rules]
-    return wide.select("dt", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n)
+    return wide.select("dt", *[F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(0)).cast("bigint").alias(n)
                                for n in ["records", *names]])
 
 
-def _sql_rule_counts(records: DataFrame, rule: SqlRule, date_col: str, dates: DataFrame | None) -> DataFrame:
-    view = f"tallyhall_rule_records_{next(_view_ids)}"
+def _sql_rule_counts(records: DataFrame, rule: SqlRule, date_col: str, dates: DataFrame | None, views: dict) -> DataFrame:
+    """(dt, <rule>) for every asked date, in one query.
+
+    What the SQL returns tells its form: one column is a number for one date.
+    """
+    spark, view = records.sparkSession, f"tallyhall_rule_records_{next(_view_ids)}"
     records.withColumnRenamed(date_col, "ds").createOrReplaceTempView(view)
-    sql = rule.sql.replace("{records}", view)
-    if DATE_MARK.search(sql):
-        asked = records.select(F.col(date_col).alias("dt")).distinct() if dates is None else dates
-        asked.select(F.col("dt").alias("ds")).createOrReplaceTempView(f"{view}_dates")
-        sql = (f"SELECT asked_date.ds, found.errors FROM {view}_dates AS asked_date, "
-               f"LATERAL ({DATE_MARK.sub('asked_date.ds', sql)}) AS found(errors)")
-    out = records.sparkSession.sql(sql)
-    return out.groupBy(F.col("ds").alias("dt")).agg(F.sum("errors").alias(rule.name))
+    asked = records.select(F.col(date_col).alias("dt")).distinct() if dates is None else dates
+    asked.select(F.col("dt").alias("ds")).createOrReplaceTempView(f"{view}_dates")
+    sql = with_views(rule.sql.replace("{records}", view), views)
+    if (dated := with_date(sql, "asked_date.ds")) != sql:
+        sql = f"SELECT asked_date.ds, found.errors FROM {view}_dates AS asked_date, LATERAL ({dated}) AS found(errors)"
+    elif len(spark.sql(sql).columns) == 1:
+        sql = f"SELECT ds, ({sql}) AS errors FROM {view}_dates"
+    return spark.sql(sql).groupBy(F.col("ds").alias("dt")).agg(F.sum("errors").alias(rule.name))
 
 
 def rule_report(counts: DataFrame, rule_names: list[str]) -> DataFrame:

@@ -54,6 +54,11 @@ def new_vs_returning_customers_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.new_vs_returning(_flow(spark, root, "new_vs_returning_customers").fact)
 
 
+def also_bought_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products that most buyers of each product also bought."""
+    return analytics.also_bought(_flow(spark, root, "also_bought").fact)
+
+
 def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and spend of every buying customer."""
     flow = _flow(spark, root, "customer_rfm")
@@ -287,3 +292,15 @@ st AS (SELECT a.dt, a.seller_id, a.revenue, count(b.dt) AS n,
 SELECT dt, seller_id, revenue, mean_28d, sd_28d, (CAST(revenue AS DOUBLE) - mean_28d) / sd_28d AS z
 FROM st WHERE n >= 7 AND sd_28d > 0 AND abs((CAST(revenue AS DOUBLE) - mean_28d) / sd_28d) > 3
 """
+
+ALSO_BOUGHT_SQL = ORDER_FLOW_SQL + """
+, bought AS (SELECT DISTINCT customer_id, product_id FROM fact),
+buyers AS (SELECT product_id, count(*) AS buyers FROM bought GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS companion_id, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id
+  GROUP BY a.product_id, b.product_id)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, companion_id, shared_buyers, shared_buyers / buyers AS share FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY shared_buyers DESC, companion_id) AS rank FROM pairs)
+JOIN buyers USING (product_id) WHERE rank <= 10
+"""

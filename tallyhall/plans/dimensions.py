@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.dates import date_parts
 from tallyhall.operators import conform, deliveries
+from tallyhall.operators.versions import VALIDITY, orders_with_versions
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import DIM_VALUE_COLUMNS, ORDER_FLOW_SQL
 from tallyhall.plans import ingest as ingest_plan
-from tallyhall.plans.kpi import build_kpis, refresh_dimensions
+from tallyhall.plans.kpi import build_kpis
+from tallyhall.plans.snapshots import refresh_dimensions, refresh_history
 from tallyhall.schemas import columns, table_spec
 
 
@@ -116,6 +118,30 @@ def create_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def dimension_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each seller, customer and product, from one history table per dimension."""
+    ctx = JobContext(spark, root, "dimension_history")
+    refresh_history(ctx.flow, ctx.warehouse)
+    out = None
+    for dim, values in DIM_VALUE_COLUMNS.items():
+        rows = ctx.warehouse.read_snapshot("history", f"dim_{dim}").select(
+            F.lit(dim).alias("dimension"), F.col(f"{dim}_id").alias("id"), *VALIDITY,
+            F.array(*(F.col(v).cast("string") for v in values)).alias("attributes"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def fact_at_order_time_job(spark: SparkSession, root: str) -> DataFrame:
+    """Published orders with the seller, product and customer values of their own date."""
+    ctx = JobContext(spark, root, "fact_at_order_time")
+    refresh_history(ctx.flow, ctx.warehouse)
+    wanted = {"seller": {"name": "seller_name"}, "product": {"category": "category", "base_price": "base_price"},
+              "customer": {"city": "customer_city"}}
+    histories = {dim: ctx.warehouse.read_snapshot("history", f"dim_{dim}") for dim in wanted}
+    return orders_with_versions(ctx.flow.fact, histories, wanted).select(
+        "order_id", "dt", "total_amount", *(name for names in wanted.values() for name in names.values()), "changed")
+
+
 def customer_email_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Emails shared by several customers once case and outer spaces are ignored."""
     from tallyhall.operators.analytics import email_conflicts
@@ -195,3 +221,65 @@ def conform_customers_job(spark: SparkSession, root: str) -> DataFrame:
 def conform_products_job(spark: SparkSession, root: str) -> DataFrame:
     """Every successful product snapshot row in the dimension's typed shape."""
     return _conformed_snapshots(spark, root, "product")
+
+
+# Every version, worked out from row numbers over the whole feeds.
+DIMENSION_HISTORY_SQL = ORDER_FLOW_SQL + r"""
+, snapshot_rows AS (
+  SELECT 'seller' AS dimension, id, delivery_id, position, [name, country,
+    CASE WHEN regexp_full_match(joined_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(joined_date, 1, 4) <> '0000'
+         THEN CAST(CAST(try_strptime(joined_date, '%Y-%m-%d') AS DATE) AS VARCHAR) END] AS attributes
+  FROM seller_feed WHERE id IS NOT NULL AND name IS NOT NULL
+  UNION ALL
+  SELECT 'customer', id, delivery_id, position, [email, city,
+    CASE WHEN regexp_full_match(registered_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(registered_date, 1, 4) <> '0000'
+         THEN CAST(CAST(try_strptime(registered_date, '%Y-%m-%d') AS DATE) AS VARCHAR) END]
+  FROM customer_feed WHERE id IS NOT NULL
+  UNION ALL
+  SELECT 'product', id, delivery_id, position, [name, category,
+    CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')
+              AND abs(round(TRY_CAST(price AS DECIMAL(38,12)), 2)) < 100000000
+         THEN CAST(CAST(round(TRY_CAST(price AS DECIMAL(38,12)), 2) AS DECIMAL(10,2)) AS VARCHAR) END]
+  FROM product_feed WHERE id IS NOT NULL AND name IS NOT NULL),
+seen AS (
+  SELECT dimension, id, delivery_id, fetched_at, attributes, CAST(attributes AS VARCHAR) AS text FROM (
+    SELECT s.*, l.fetched_at, row_number() OVER (PARTITION BY dimension, id, s.delivery_id ORDER BY position DESC) AS rn
+    FROM snapshot_rows s JOIN fetch_log l ON l.delivery_id = s.delivery_id AND l.endpoint = s.dimension || 's' AND l.http_status = 200)
+  WHERE rn = 1),
+started AS (
+  SELECT * FROM (SELECT *, lag(attributes) OVER (PARTITION BY dimension, id ORDER BY fetched_at, delivery_id) AS before,
+                        row_number() OVER (PARTITION BY dimension, id ORDER BY fetched_at, delivery_id) AS n FROM seen)
+  WHERE n = 1 OR attributes[1] IS DISTINCT FROM before[1] OR attributes[2] IS DISTINCT FROM before[2]
+     OR attributes[3] IS DISTINCT FROM before[3]),
+history AS (
+  SELECT dimension, id, delivery_id, fetched_at AS valid_from,
+         lead(fetched_at) OVER (PARTITION BY dimension, id ORDER BY fetched_at, delivery_id) AS valid_to, attributes FROM started)
+SELECT dimension, id, delivery_id, valid_from, valid_to, attributes FROM history
+"""
+
+FACT_AT_ORDER_TIME_SQL = DIMENSION_HISTORY_SQL.rsplit("SELECT", 1)[0] + """
+, keyed AS (
+  SELECT order_id, dt, 'seller' AS dimension, seller_id AS id FROM fact
+  UNION ALL SELECT order_id, dt, 'product', product_id FROM fact
+  UNION ALL SELECT order_id, dt, 'customer', customer_id FROM fact),
+valid AS (
+  SELECT order_id, dimension, attributes FROM (
+    SELECT k.order_id, k.dimension, h.attributes, row_number() OVER (
+      PARTITION BY k.order_id, k.dimension
+      ORDER BY CASE WHEN h.valid_from < k.dt + INTERVAL 1 DAY THEN 0 ELSE 1 END,
+               CASE WHEN h.valid_from < k.dt + INTERVAL 1 DAY THEN -epoch_us(h.valid_from) ELSE epoch_us(h.valid_from) END,
+               CASE WHEN h.valid_from < k.dt + INTERVAL 1 DAY THEN -h.delivery_id ELSE h.delivery_id END) AS rn
+    FROM keyed k JOIN history h ON h.dimension = k.dimension AND h.id = k.id) WHERE rn = 1)
+SELECT f.order_id, f.dt, f.total_amount, s.attributes[1] AS seller_name, p.attributes[2] AS category,
+       CAST(p.attributes[3] AS DECIMAL(10,2)) AS base_price, c.attributes[2] AS customer_city,
+       s.attributes[1] IS DISTINCT FROM ds.name OR p.attributes[2] IS DISTINCT FROM dp.category
+       OR CAST(p.attributes[3] AS DECIMAL(10,2)) IS DISTINCT FROM dp.base_price
+       OR c.attributes[2] IS DISTINCT FROM dc.city AS changed
+FROM fact f
+LEFT JOIN valid s ON s.order_id = f.order_id AND s.dimension = 'seller'
+LEFT JOIN valid p ON p.order_id = f.order_id AND p.dimension = 'product'
+LEFT JOIN valid c ON c.order_id = f.order_id AND c.dimension = 'customer'
+LEFT JOIN dim_seller ds ON ds.seller_id = f.seller_id
+LEFT JOIN dim_product dp ON dp.product_id = f.product_id
+LEFT JOIN dim_customer dc ON dc.customer_id = f.customer_id
+"""

@@ -7,11 +7,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.dates import date_parts
 from tallyhall.operators import kpis
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
-from tallyhall.plans.flow import DIM_VALUE_COLUMNS, ORDER_FLOW_SQL, OrderFlow
+from tallyhall.plans.flow import ORDER_FLOW_SQL, OrderFlow
+from tallyhall.plans.snapshots import refresh_dimensions
 from tallyhall.sources.warehouse import Warehouse
 
 KPI_TABLES = ["daily_metrics", "seller_metrics", "category_metrics", "customer_metrics"]
@@ -69,23 +69,6 @@ def flag_null_keys(wh: Warehouse, dates: list) -> None:
                         F.lit("category").alias("column"), "rows", "dt"))
     wh.replace_dates(breaches, "quality", "constraint_breaches", dates)
 
-def refresh_dimensions(flow: OrderFlow, wh: Warehouse) -> dict[str, int]:
-    """Upsert sellers, customers and products from every snapshot into the
-    current dimensions, and add the run dates to the date dimension."""
-    skipped = {}
-    for dim in ("seller", "customer", "product"):
-        table = f"dim_{dim}"
-        current = wh.read_snapshot("dwh", table)
-        key = f"{dim}_id"
-        merged = flow.dimension(dim, current.select(key, *DIM_VALUE_COLUMNS[dim]))
-        wh.write_snapshot(merged, "dwh", table)
-        skipped[dim] = flow.feed(dim).join(
-            flow.fetch_log.where(F.col("http_status") == 200).select("delivery_id"),
-            "delivery_id", "left_semi").where(F.col("id").isNull()).count()
-    wh.append_new(flow.run_dates.select("dt", *date_parts("dt")), "dwh", "dim_date", "dt")
-    skipped["date"] = 0
-    return skipped
-
 
 def _fact_and_dims(ctx: JobContext):
     flow = ctx.flow

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,37 @@ def dq_rule_report_job(spark: SparkSession, root: str) -> DataFrame:
     return JobContext(spark, root, "dq_rule_report").flow.report
 
 
+def staging_rules(as_of: str) -> list[quality.SqlRule]:
+    """Rules on staged orders as users write them: one query each that counts the errors of a date."""
+    errors = {
+        "not_null_order_id": "order_id IS NULL AND dt = '{{ ds }}'",
+        "not_empty_status": "(status IS NULL OR TRIM(status) = '') AND dt = '{{ ds }}'",
+        "no_future_dates": f"dt > DATE '{as_of}'",
+        "quantity_positive": "quantity <= 0 AND dt = '{{ ds }}'",
+        "total_amount_positive": "total_amount <= 0 AND dt = '{{ ds }}'",
+    }
+    return [quality.SqlRule(name, f"SELECT COUNT(*) FROM staging.orders WHERE {error}") for name, error in errors.items()]
+
+
+def sql_rule_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load staging, run user-written SQL rules on it for every requested date, and keep the report.
+
+    All rules run, also after one fails; each date's verdict goes to the log.
+    """
+    ctx = JobContext(spark, root, "sql_rule_report")
+    wh, rules = ctx.warehouse, staging_rules(ctx.as_of)
+    dates = ingest_plan.collect_dates(ctx.flow.requested_dates)
+    ingest_plan.load_staging(ctx.flow, wh, dates)
+    staging = wh.read("staging", "orders")
+    counts = quality.rule_counts(staging, rules, "stage_date", spark.createDataFrame([(d,) for d in dates], "dt date"),
+                                 {"staging.orders": staging}).checkpoint(eager=True)
+    names = [r.name for r in rules]
+    for row in quality.gate(counts, names).where("verdict = 'fail'").collect():  # at most one row per date
+        logging.getLogger(__name__).warning("Orders of %s break the rules %s", row["dt"], ", ".join(row["failed_rules"]))
+    wh.replace_dates(quality.rule_report(counts, names), "quality", "rule_report", dates)
+    return wh.read("quality", "rule_report").select("dt", "rule", "status", "errors")
+
+
 def dq_gate_job(spark: SparkSession, root: str) -> DataFrame:
     """Pass or fail per requested date, with the failed rules."""
     return JobContext(spark, root, "dq_gate").flow.gate
@@ -323,3 +356,16 @@ SELECT request_date, position,
          coalesce(try(json(extra)), '{}'))) AS VARCHAR) AS record
 FROM a
 """
+
+SQL_RULE_REPORT_SQL = ORDER_FLOW_SQL + """
+SELECT dt, rule, CASE WHEN errors > 0 THEN 'FAIL' ELSE 'OK' END AS status, errors FROM (
+  UNPIVOT (SELECT r.dt,
+             (SELECT count(*) FROM staged s WHERE s.order_id IS NULL AND s.dt = r.dt) AS not_null_order_id,
+             (SELECT count(*) FROM staged s WHERE (s.status IS NULL OR trim(s.status, ' ') = '') AND s.dt = r.dt) AS not_empty_status,
+             (SELECT count(*) FROM staged s WHERE s.dt > DATE '2025-12-31') AS no_future_dates,
+             (SELECT count(*) FROM staged s WHERE s.quantity <= 0 AND s.dt = r.dt) AS quantity_positive,
+             (SELECT count(*) FROM staged s WHERE s.total_amount <= 0 AND s.dt = r.dt) AS total_amount_positive
+           FROM requested r)
+  ON not_null_order_id, not_empty_status, no_future_dates, quantity_positive, total_amount_positive
+  INTO NAME rule VALUE errors)
+"""

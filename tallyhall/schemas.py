@@ -92,9 +92,14 @@ WAREHOUSE = {
 INGEST_LOG = struct(("delivery_id", L), ("verdict", S), ("records", L), ("loaded_at", TS),
                     ("staged", L), ("dt", D))
 
+def with_validity(dimension: T.StructType) -> T.StructType:
+    """A dimension's columns with the snapshot that started the version, and from when to when it held."""
+    return T.StructType([*dimension, *struct(("delivery_id", L), ("valid_from", TS), ("valid_to", TS))])
+
+
 CONSTRAINT_BREACHES = struct(("table", S), ("column", S), ("rows", L), ("dt", D))
 
-# Operational tables next to the warehouse: rule reports, alerts, quarantine.
+# Operational tables next to the warehouse: rule reports, alerts, quarantine, past versions of the dimensions.
 OPERATIONS = {
     "quality": {
         "rule_report": (RULE_REPORT, "dt"),
@@ -103,6 +108,11 @@ OPERATIONS = {
         "ingest_log": (INGEST_LOG, "dt"),
         "constraint_breaches": (CONSTRAINT_BREACHES, "dt"),
     },
+    "history": {
+        "dim_seller": (with_validity(DIM_SELLER), None),
+        "dim_customer": (with_validity(DIM_CUSTOMER), None),
+        "dim_product": (with_validity(DIM_PRODUCT), None),
+    },
 }
 
 

@@ -290,15 +290,28 @@ class Warehouse:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(current)
 
-    def write_snapshot(self, df: DataFrame, layer: str, table: str) -> str:
-        """Write a new numbered snapshot; it is current once committed."""
+    def write_snapshot(self, df: DataFrame, layer: str, table: str, note: dict | None = None) -> str:
+        """Write a new numbered snapshot; it is current once committed.  ``note`` is kept with it."""
         schema, _ = self.spec(layer, table)
-        names = self._snapshots(layer, table)
-        number = int(names[-1][len(SNAPSHOT_PREFIX):]) + 1 if names else 1
-        target = f"{self.path(layer, table)}/{SNAPSHOT_PREFIX}{number:012d}"
-        df.select(*columns(schema)).write.mode("errorifexists").parquet(target)
-        self._sync_catalog(layer, table, target)
-        return target
+        base = self.path(layer, table)
+        names = [*self._snapshots(layer, table), *list_dirs(self.spark, f"{base}/_notes")]
+        number = max((int(name[len(SNAPSHOT_PREFIX):]) for name in names), default=0) + 1
+        name = f"{SNAPSHOT_PREFIX}{number:012d}"
+        if note is not None:  # first, so that no snapshot is ever current without it
+            make_dirs(self.spark, [f"{base}/_notes/{name}"])
+            create_file(self.spark, f"{base}/_notes/{name}/note.json", json.dumps(note))
+        df.select(*columns(schema)).write.mode("errorifexists").parquet(f"{base}/{name}")
+        self._sync_catalog(layer, table, f"{base}/{name}")
+        return f"{base}/{name}"
+
+    def snapshot_note(self, layer: str, table: str) -> dict:
+        """What was noted with the current snapshot."""
+        current = self.current_snapshot(layer, table)
+        if current is None:
+            return {}
+        base, name = current.rsplit("/", 1)
+        path = f"{base}/_notes/{name}/note.json"
+        return json.loads(read_file(self.spark, path)) if path_exists(self.spark, path) else {}
 
     def _sync_catalog(self, layer: str, table: str, location: str) -> None:
         """Point a dimension's catalog table at its new snapshot."""

@@ -30,7 +30,8 @@ from tallyhall.operators.deliveries import effective_deliveries
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
 from tallyhall.plans.flow import ORDER_FLOW_SQL, OrderFlow
-from tallyhall.plans.kpi import build_kpis, follow_fact, kpi_list, refresh_dimensions
+from tallyhall.plans.kpi import build_kpis, follow_fact, kpi_list
+from tallyhall.plans.snapshots import refresh_dimensions
 from tallyhall.schemas import INGEST_LOG, ORDER_FEED
 from tallyhall.sources.warehouse import (Warehouse, observed_dates, path_exists,
                                         stream_source_path)

@@ -60,6 +60,26 @@ def test_one_number_rules_run_for_every_date(spark):
         (1, 2, 2, 0), (2, 0, 0, 0), (3, 0, 0, 1)]
 
 
+def test_rule_texts_run_unchanged_on_warehouse_tables(spark):
+    other = dt.date(2025, 12, 2)
+    staging = spark.createDataFrame([(DAY, DAY, 1, " "), (DAY, other, -1, "ok"), (other, other, 5, "staging.orders")],
+                                    "stage_date date, dt date, quantity int, status string")
+    texts = {
+        "dated": ("SELECT COUNT(*) FROM staging.orders WHERE quantity <= 0 AND dt = '{{ ds }}'", {1: 0, 2: 1}),
+        "typed": ("SELECT COUNT(*) FROM Staging.Orders o WHERE o.dt = DATE '{{ds}}'", {1: 1, 2: 2}),
+        "inside a text": ("SELECT COUNT(*) FROM staging.orders WHERE dt = TIMESTAMP '{{ ds }} 00:00:00'", {1: 1, 2: 2}),
+        "undated": ("SELECT COUNT(*) FROM staging.orders WHERE dt > DATE '2025-12-01'", {1: 2, 2: 2}),
+        "quoted name": ("SELECT COUNT(*) FROM staging.orders WHERE status = 'staging.orders'", {1: 1, 2: 1}),
+        "negative": ("SELECT MIN(quantity) FROM staging.orders", {1: 0, 2: 0}),
+        "missing": ("SELECT MAX(quantity) FROM staging.orders WHERE dt = '{{ ds }}' AND quantity > 100", {1: 0, 2: 0}),
+        "no row": ("SELECT quantity FROM staging.orders WHERE quantity > 100", {1: 0, 2: 0}),
+    }
+    rules = [quality.SqlRule(name, sql) for name, (sql, _) in texts.items()]
+    dates = spark.createDataFrame([(DAY,), (other,)], "dt date")
+    counts = quality.rule_counts(staging, rules, "stage_date", dates, {"staging.orders": staging}).collect()
+    assert {name: {r.dt.day: r[name] for r in counts} for name in texts} == {name: want for name, (_, want) in texts.items()}
+
+
 def test_monthly_share(spark):
     fact = spark.createDataFrame([(DAY, "a", 30), (DAY, "b", 10), (dt.date(2025, 11, 2), "a", 5)],
                                  "dt date, seller_id string, total_amount int")
