@@ -94,14 +94,20 @@ def order_rules(as_of, date_col: str = "request_date") -> list[PredicateRule]:
     ]
 
 
-def with_key_rows(df: DataFrame, key: str = "order_id") -> DataFrame:
+def repeated_keys(df: DataFrame, key: str = "order_id") -> DataFrame:
+    """(_key, how many rows hold it) of each key of several rows."""
+    return (df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+            .agg(F.count(F.lit(1)).alias(KEY_ROWS)).where(F.col(KEY_ROWS) > 1))
+
+
+def with_key_rows(df: DataFrame, repeated: DataFrame | None = None, key: str = "order_id") -> DataFrame:
     """Adds how many rows share each non-NULL key across the whole frame.
 
     Keys are counted before the shuffle, and only those of several rows are
     joined back, so a key of very many rows never gathers in one task.  NULL
-    keys count 1.
+    keys count 1.  ``repeated`` are the frame's ``repeated_keys``, if they are at hand.
     """
-    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias(KEY_ROWS)).where(F.col(KEY_ROWS) > 1)
+    repeated = repeated_keys(df, key) if repeated is None else repeated
     return (df.join(repeated, F.col(key) == F.col("_key"), "left").drop("_key")
             .withColumn(KEY_ROWS, F.coalesce(KEY_ROWS, F.lit(1))))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.operators import conform, deliveries, quality
 from tallyhall.operators.upsert import upsert
-from tallyhall.session import shared_dir
+from tallyhall.session import new_run_dir, shared_dir
 from tallyhall.sources.tables import InputTables
 
 
@@ -94,15 +94,21 @@ class OrderFlow:
         """Records of the requested dates (what staging holds), with the
         number of records sharing each order id.
 
-        They are materialised once per run with a reliable checkpoint in the
-        shared checkpoint folder: the rule counts, the gate and the published
-        rows all read these rows instead of re-running the deduplicating
-        shuffle of the feed for each branch, and a lost executor costs a
-        re-read, not a recomputation from the raw feed.
+        The deduplicated records are written once per run to the shared folder,
+        and the few repeated ids are counted from that table.  The rule counts, the
+        gate and the published rows all read its columns instead of scanning and
+        shuffling the feed again, and a lost executor costs a re-read.
         """
         cutoff = F.lit(self.as_of).cast("date")
-        rows = quality.with_key_rows(self.records.where(F.col("request_date") <= cutoff))
-        return rows.checkpoint(eager=True) if self.materialize else rows
+        rows = self.records.where(F.col("request_date") <= cutoff)
+        if not self.materialize:
+            return quality.with_key_rows(rows)
+        folder = new_run_dir(self.spark, "staged")
+        rows.write.parquet(f"{folder}/records")
+        rows = self.spark.read.schema(rows.schema).parquet(f"{folder}/records")
+        repeated = quality.repeated_keys(rows)
+        repeated.write.parquet(f"{folder}/repeated")
+        return quality.with_key_rows(rows, self.spark.read.schema(repeated.schema).parquet(f"{folder}/repeated"))
 
     def rules_for(self, date_col: str) -> list:
         return quality.order_rules(self.as_of, date_col) + self.extra_rules

@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators import deliveries, quality
-from tallyhall.operators.conform import CONFORMED_ORDER_COLUMNS
+from tallyhall.operators import deliveries, publications, quality
+from tallyhall.operators.conform import CONFORMED_ORDER_COLUMNS, conform_orders
 from tallyhall.plans import ingest as ingest_plan
 from tallyhall.plans.context import JobContext
-from tallyhall.plans.flow import ORDER_FLOW_SQL
+from tallyhall.plans.flow import ORDER_FLOW_SQL, OrderFlow
 from tallyhall.operators.joins import bounded_broadcast
 from tallyhall.sources import archive
+from tallyhall.sources.warehouse import Warehouse
 
 
 def effective_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +65,35 @@ def sql_rule_report_job(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("quality", "rule_report").select("dt", "rule", "status", "errors")
 
 
+def publish_every_run(flow: OrderFlow, wh: Warehouse) -> DataFrame:
+    """Publish every delivery in the order of its run; return what each run left in the fact table.
+
+    All runs are staged and checked together.  The fact table gets one manifest
+    for each passing run, noted in the column ``manifest``, so it can be read as it
+    was after any of them; a failing run shows that of the run before.
+    """
+    folder = f"{wh.root}/runs"
+    runs = publications.ingestion_runs(flow.fetch_log, flow.as_of)
+    feed = flow.order_feed.join(F.broadcast(runs.select("delivery_id", F.col("dt").alias("request_date"))), "delivery_id")
+    conform_orders(feed.dropDuplicates(["delivery_id", "position"])).write.parquet(f"{folder}/records")
+    records = flow.spark.read.parquet(f"{folder}/records")
+    publications.run_verdicts(records, runs, quality.order_rules(flow.as_of)).write.parquet(f"{folder}/verdicts")
+    verdicts = flow.spark.read.parquet(f"{folder}/verdicts")
+    passing = verdicts.where("verdict = 'pass'")
+    rows = records.drop("dt").join(F.broadcast(passing.select("delivery_id", "dt")), "delivery_id").select(
+        "*", flow.loaded_at, F.col("delivery_id").alias("turn"))
+    turns = [(str(r["delivery_id"]), r["dt"]) for r in passing.orderBy("run").collect()]  # one row per fetch
+    numbers = wh.replace_in_turn(rows, "dwh", "fact_orders", turns)
+    manifests = flow.spark.createDataFrame([(int(turn), n) for (turn, _), n in zip(turns, numbers)], "delivery_id long, manifest long")
+    return publications.publications(verdicts).join(manifests, "delivery_id", "left")
+
+
+def publication_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict of every ingestion run, and what its date and the whole fact table held after it."""
+    ctx = JobContext(spark, root, "publication_history")
+    return publish_every_run(ctx.flow, ctx.warehouse).drop("manifest")
+
+
 def dq_gate_job(spark: SparkSession, root: str) -> DataFrame:
     """Pass or fail per requested date, with the failed rules."""
     return JobContext(spark, root, "dq_gate").flow.gate
@@ -153,7 +183,6 @@ def archive_replay_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{ctx.warehouse.root}/raw/orders"
     dates = ingest_plan.collect_dates(flow.requested_dates)
     archive.write_archive(flow.fetch_log, flow.order_feed, path, dates)
-    from tallyhall.operators.conform import conform_orders
     records = conform_orders(archive.read_archive_records(spark, path, dates))
     ingest_plan.load_staging(flow, ctx.warehouse, dates, records=records)
     return _staging_view(ctx)
@@ -369,3 +398,42 @@ SELECT dt, rule, CASE WHEN errors > 0 THEN 'FAIL' ELSE 'OK' END AS status, error
   ON not_null_order_id, not_empty_status, no_future_dates, quantity_positive, total_amount_positive
   INTO NAME rule VALUE errors)
 """
+
+# Every run checked by itself against what the other dates had staged at that moment.
+PUBLICATION_HISTORY_SQL = """
+WITH runs AS (
+  SELECT delivery_id, request_date AS dt, row_number() OVER (ORDER BY fetched_at, delivery_id) AS run FROM fetch_log
+  WHERE endpoint = 'orders' AND http_status = 200 AND request_date <= DATE '2025-12-31'),
+timed AS (SELECT *, coalesce(lead(run) OVER (PARTITION BY dt ORDER BY run), 1000000000) AS until FROM runs),
+recs AS (SELECT DISTINCT ON (o.delivery_id, o.position) r.run, r.until, r.dt AS request_date, o.*
+         FROM order_feed o JOIN timed r USING (delivery_id)),
+conformed AS (
+  SELECT *, id AS order_id,
+    CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(date, 1, 4) <> '0000'
+         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS dt,
+    CASE WHEN regexp_full_match(quantity, '-?[0-9]+') THEN TRY_CAST(quantity AS INTEGER) END AS units,
+    CASE WHEN regexp_full_match(total, '-?[0-9]+([.][0-9]+)?') AND abs(round(TRY_CAST(total AS DECIMAL(38,12)), 2)) < 100000000
+         THEN CAST(round(TRY_CAST(total AS DECIMAL(38,12)), 2) AS DECIMAL(10,2)) END AS total_amount
+  FROM recs),
+keys AS (SELECT order_id, run, until, count(*) AS rows FROM conformed WHERE order_id IS NOT NULL GROUP BY order_id, run, until),
+repeated AS (
+  SELECT a.run, a.order_id FROM keys a JOIN keys b ON a.order_id = b.order_id AND b.run <= a.run AND a.run < b.until
+  GROUP BY a.run, a.order_id HAVING sum(b.rows) > 1),
+bad AS (
+  SELECT DISTINCT run FROM conformed
+  WHERE order_id IS NULL OR seller_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR dt IS NULL OR units IS NULL
+     OR total_amount IS NULL OR status IS NULL OR trim(status, ' ') = '' OR dt <> request_date OR units <= 0 OR total_amount <= 0
+     OR length(order_id) > 30 OR length(seller_id) > 30 OR length(customer_id) > 30 OR length(product_id) > 30 OR length(status) > 20
+  UNION SELECT run FROM repeated),
+judged AS (
+  SELECT r.run, r.delivery_id, r.dt, CASE WHEN r.run IN (SELECT run FROM bad) THEN 'fail' ELSE 'pass' END AS verdict,
+         (SELECT count(*) FROM conformed c WHERE c.run = r.run) AS rows,
+         (SELECT coalesce(sum(total_amount), 0) FROM conformed c WHERE c.run = r.run) AS amount FROM runs r),
+held AS (  -- the last passing run of each date at every moment
+  SELECT a.run, b.dt, max(b.run) AS source FROM judged a JOIN judged b ON b.run <= a.run AND b.verdict = 'pass' GROUP BY a.run, b.dt),
+filled AS (SELECT h.run, h.dt, j.rows, j.amount FROM held h JOIN judged j ON j.run = h.source)
+SELECT j.delivery_id, j.dt, j.verdict, CAST(coalesce(own.rows, 0) AS BIGINT) AS orders_count,
+       CAST(coalesce(own.amount, 0) AS DECIMAL(20,2)) AS gmv,
+       CAST((SELECT coalesce(sum(amount), 0) FROM filled f WHERE f.run = j.run) AS DECIMAL(20,2)) AS total_gmv
+FROM judged j LEFT JOIN filled own ON own.run = j.run AND own.dt = j.dt
+"""

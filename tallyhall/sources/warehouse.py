@@ -167,6 +167,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         # set once the layers are registered in the catalog (see ``create``)
         self.catalog_prefix = catalog_prefix
+        self._newest: dict[str, int] = {}  # last manifest seen of each table
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -183,11 +184,19 @@ class Warehouse:
         """The newest manifest of a table, or an earlier one."""
         folder = f"{self.path(layer, table)}/_manifests"
         if number is None:
-            fs, p = _hadoop(self.spark, folder)
-            names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-            number = max((int(n.split(".")[0]) for n in names if n[0].isdigit()), default=0)
+            number = self._newest[folder] = self._last_number(folder, self._newest.get(folder, 0))
         return Manifest(number, **json.loads(read_file(self.spark, f"{folder}/{number:012d}.json"))) if number else Manifest()
 
+    def _last_number(self, folder: str, known: int) -> int:
+        """The highest manifest number.  There are no gaps, so it is found in a few steps from a ``known`` one."""
+        exists = lambda n: path_exists(self.spark, f"{folder}/{n:012d}.json")
+        step = 1
+        while exists(known + step):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * exists(known + step)
+        return known
+
     def dates(self, layer: str, table: str) -> list[str]:
         """The dates that a table holds rows of, as text."""
         return sorted(self.manifest(layer, table).dates)
@@ -259,6 +268,27 @@ class Warehouse:
                       | dict.fromkeys(written, load), load, len(written), source)
         return {"written": written, "cleared": sorted(d for d in replaced.difference(written) if d in before)}
 
+    def replace_in_turn(self, df: DataFrame, layer: str, table: str, turns: list[tuple[str, object]]) -> list[int]:
+        """Replace one date after another, each in a step of its own, with rows that are written in one go.
+
+        ``turns`` are (name, date) in order; the column ``turn`` of ``df`` names the turn of
+        each row, and a turn without rows clears its date.  Returns the number of each
+        turn's manifest, by which the table can be read as it was then.
+        """
+        schema, part = self.spec(layer, table)
+        path, run = self.path(layer, table), uuid.uuid4().hex[:8]
+        with parallel_dates(self.spark):
+            (df.select(*columns(schema), F.concat(F.lit(f"{run}-"), F.col("turn").cast("string")).alias("load"))
+             .hint("rebalance", "load").write.mode("append").partitionBy("load", part).parquet(path))
+        written = set(list_dirs(self.spark, path))
+        numbers = []
+        for turn, date in turns:
+            load, date = f"load={run}-{turn}", _date_text(date)
+            kept = {date: load} if load in written else {}
+            numbers.append(self._publish(layer, table, lambda current, date=date, kept=kept: {
+                d: name for d, name in current.items() if d != date} | kept, load, 1).number)
+        return numbers
+
     def rewrite(self, layer: str, table: str) -> list[str]:
         """Write all rows of a partitioned table to new files and publish them.
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tallyhall.plans.flow import OrderFlow
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming.orders import KpiStreamIngest, OrderStreamIngest
@@ -103,3 +105,16 @@ def test_a_rebuild_that_stopped_half_way_is_finished(spark, small_dir, scratch,
     stream.run(feed)
     # the first date passes again too, though its order is no longer repeated in staging
     assert {r.order_id for r in wh.read("dwh", "fact_orders").collect()} == {"a", "b"}
+
+
+def test_the_fact_table_can_be_read_as_of_any_run(spark, small_dir, scratch):
+    from tallyhall.plans.orders import publish_every_run
+    wh = Warehouse(spark, scratch)
+    runs = publish_every_run(OrderFlow(spark, small_dir), wh).collect()
+    passed = sorted((r for r in runs if r.verdict == "pass"), key=lambda r: r.manifest)
+    assert passed and all(r.manifest is None for r in runs if r.verdict == "fail")
+    for run in passed[::7] + passed[-1:]:
+        fact = wh.read("dwh", "fact_orders", run.manifest)
+        of_date = fact.where(F.col("dt") == run.dt).agg(F.count("*"), F.coalesce(F.sum("total_amount"), F.lit(0))).first()
+        assert tuple(of_date) == (run.orders_count, run.gmv)
+        assert fact.agg(F.coalesce(F.sum("total_amount"), F.lit(0))).first()[0] == run.total_gmv
