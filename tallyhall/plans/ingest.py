@@ -6,6 +6,7 @@ case.  Rows stay on the executors; the driver sees one verdict per date.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 from dataclasses import dataclass, field
 
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.operators import quality
+from tallyhall.operators.conform import conform_orders
 from tallyhall.plans.flow import FACT_COLUMNS, OrderFlow
-from tallyhall.sources.archive import write_archive
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.session import new_run_dir
+from tallyhall.sources.archive import read_array_archive, write_archive
+from tallyhall.sources.warehouse import Warehouse, list_dirs
 
 STAGING_COLUMNS = ["order_id", "dt", "seller_id", "customer_id", "product_id", "quantity",
                    "total_amount", "status"]
@@ -47,6 +50,20 @@ def load_staging(flow: OrderFlow, wh: Warehouse, dates: list,
     return dict.fromkeys(dates, 0) | {r["stage_date"]: r["count"] for r in counts.collect()}
 
 
+def import_array_archive(flow: OrderFlow, wh: Warehouse, path: str) -> DataFrame:
+    """Replace each date that an archive of JSON arrays holds in staging; return the imported records.
+
+    A date whose array is empty is cleared.
+    """
+    dates = [_dt.date.fromisoformat(name[3:]) for name in list_dirs(flow.spark, path) if name.startswith("dt=")]
+    folder = f"{new_run_dir(flow.spark, 'import')}/records"
+    records = conform_orders(read_array_archive(flow.spark, path))
+    records.write.parquet(folder)  # read for staging and for the caller
+    records = flow.spark.read.schema(records.schema).parquet(folder)
+    load_staging(flow, wh, dates, records=records)
+    return records
+
+
 def staged_key_rows(staging: DataFrame, requested: DataFrame, key: str = "order_id") -> DataFrame:
     """Adds, for each requested record, how many staged rows share its key.
 
