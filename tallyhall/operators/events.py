@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tallyhall.functions.json_body import encode_event_body, event_body_fields
 from tallyhall.functions.parse import INT_TEXT, strict_int, strict_long, strict_timestamp
@@ -103,3 +104,26 @@ def chosen_events(events: DataFrame, csv_rows: DataFrame, users: DataFrame) -> D
     known = users.select(F.col("id").alias("known_id")).distinct()
     return (chosen.join(known, F.col("user_id") == F.col("known_id"), "left")
             .withColumn("loaded", F.col("user_id").isNull() | F.col("known_id").isNotNull()).drop("known_id"))
+
+
+def checkout_journeys(events: DataFrame) -> DataFrame:
+    """One row per checkout: the user's events since the checkout before it, in order of time and id.
+
+    Checkouts are counted per user and day first, so the events of a very busy user
+    are numbered day by day, in many tasks.  Events after the last checkout belong
+    to no journey and are dropped before the rest is gathered.
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).withColumn("day", F.to_date("created_at"))
+    checkout = F.coalesce((F.col("event_type") == "checkout").cast("long"), F.lit(0))
+    days = known.groupBy("user_id", "day").agg(F.sum(checkout).alias("checkouts"))
+    of_user = Window.partitionBy("user_id")
+    days = days.select("user_id", "day", F.sum("checkouts").over(of_user).alias("total"),
+                       (F.sum("checkouts").over(of_user.orderBy("day")) - F.col("checkouts")).alias("earlier"))
+    of_day = Window.partitionBy("user_id", "day").orderBy("created_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = (known.withColumn("journey", F.sum(checkout).over(of_day) - checkout).join(days, ["user_id", "day"])
+                .withColumn("journey", F.col("journey") + F.col("earlier")).where(F.col("journey") < F.col("total")))
+    steps = F.array_sort(F.collect_list(F.struct("created_at", "id", "page"))).alias("steps")
+    last = F.element_at("steps", -1)
+    return (numbered.groupBy("user_id", "journey").agg(steps)
+            .select(last["id"].alias("checkout_id"), "user_id", F.col("steps")[0]["created_at"].alias("started_at"),
+                    last["created_at"].alias("checkout_at"), F.size("steps").cast("long").alias("events"), F.col("steps.page").alias("pages")))

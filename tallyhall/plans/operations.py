@@ -63,6 +63,11 @@ def event_table_build_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(chosen.schema).parquet(f"{folder}/events").where("loaded").drop("loaded")
 
 
+def checkout_journeys_job(spark: SparkSession, root: str) -> DataFrame:
+    """The pages and time that led each app user to each checkout."""
+    return events.checkout_journeys(event_table_build_job(spark, root))
+
+
 def event_csv_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Landed CSV lines that cannot become events, with the reason."""
     return events.csv_rejects(_t(spark, root).event_csv)
