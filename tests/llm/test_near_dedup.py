@@ -52,3 +52,41 @@ def test_chains_copies_and_odd_texts(spark):
 
 def test_no_texts(spark):
     assert near_dedup.find_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def crowd(pick, pairs, same=270, own=30, kept=7):
+    """Made-up texts that share a template; of each pair, the second keeps some of the first's own words."""
+    template, docs = [f"t{i}" for i in range(same)], []
+    for k in range(pairs):
+        words = [f"o{pick.randrange(10 ** 9)}" for _ in range(own)]
+        docs += [(2 * k, " ".join(template + words)), (2 * k + 1, " ".join(template + words[:kept] + [f"x{w}" for w in words[kept:]]))]
+    return docs
+
+
+def test_links_in_a_crowd_of_almost_linked_texts(spark, monkeypatch):
+    docs = crowd(random.Random(1), 150)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    want = {(i, i - i % 2) for i in range(len(docs))}
+    assert {(d, c) for d, _, c in brute_groups(docs)} == want  # pairs are linked, the crowd is not
+    assert {(r.doc_id, r.component_id) for r in near_dedup.find_groups(table).collect()} == want
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)  # the same in many small blocks
+    assert {(r.doc_id, r.component_id) for r in near_dedup.find_groups(table).collect()} == want
+
+
+def test_a_large_group_and_its_outsiders_in_blocks(spark, monkeypatch):
+    pick = random.Random(2)
+    base, docs = [f"b{i}" for i in range(400)], []
+    for i in range(300):  # most are linked with each other, some only with a few
+        words = list(base)
+        for _ in range(1 if i % 10 else 9):
+            words[pick.randrange(400)] = f"n{pick.randrange(10 ** 9)}"
+        docs.append((i, " ".join(words)))
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(map(tuple, near_dedup.find_groups(table).collect())) == brute_groups(docs)
+
+
+def test_missing_ids(spark):
+    docs = [(None, text) for _, text in crowd(random.Random(3), 20)] * 2 + [(9, "one more text of seven words here"), (None, "one more text of seven words here")]
+    rows = near_dedup.find_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == len(docs) and {(r.doc_id, r.component_id) for r in rows} == {(None, None), (9, 9), (None, 9)}
