@@ -7,7 +7,8 @@ than that it holds at least one.  Each item is looked up by such a choice, those
 in the fewest items, and no copy is missed.  Where one is found, all stretches
 around the common shingles are compared, so words may be changed, added or left out.
 
-Items come in bounded blocks, each searched for in all texts.
+Items come in bounded blocks, each searched for in all texts.  Those of too few
+words for a shingle are found as phrases.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tallyhall.llm.hashing import shingles, word_hashes
 from tallyhall.llm.text_batches import map_texts
 
 SHINGLE, MIN_PERCENT = 5, 80
+SHORTEST_PHRASE = 3  # words; an item of fewer is common speech, and only a text of nothing else is a copy
 ITEMS_AT_ONCE = 5_000
 FIRST_BITS = np.uint64(44)  # a shingle's upper 20 bits tell most others from those looked up
 
@@ -60,10 +62,13 @@ class ItemIndex:
     """Benchmark items by the shingles that they are looked up by."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = []
+        self.items, self.phrases = [], {}
         for item_id, text in items:
-            own = shingles(word_hashes(pa.array([text or ""], pa.string()))[0], SHINGLE)
-            if own.size:
+            words = word_hashes(pa.array([text or ""], pa.string()))[0]
+            own = shingles(words, SHINGLE)
+            if SHORTEST_PHRASE <= words.size < SHINGLE:
+                self.phrases.setdefault(words.size, []).append((item_id, own[0]))
+            elif own.size:
                 self.items.append((item_id, *np.unique(own, return_counts=True)))
         every, holders = np.unique(np.concatenate([np.empty(0, np.uint64), *(kinds for _, kinds, _ in self.items)]),
                                    return_counts=True)
@@ -79,6 +84,16 @@ class ItemIndex:
         self.likely = np.zeros(1 << 20, bool)
         self.likely[keys >> FIRST_BITS] = True
 
+    def phrases_in(self, words: np.ndarray) -> list[tuple[int, tuple[float, int]]]:
+        """Short items that stand in a text word by word, each with its first place."""
+        found = []
+        for n, phrases in self.phrases.items():
+            runs = shingles(words, n) if words.size >= n else words[:0]
+            for item_id, phrase in phrases:
+                if (places := np.flatnonzero(runs == phrase)).size:
+                    found.append((item_id, (1.0, int(places[0]))))
+        return found
+
     def search(self, texts: pa.Array) -> dict:
         words, bounds = word_hashes(texts)
         found = []
@@ -88,6 +103,7 @@ class ItemIndex:
             first, last = (np.searchsorted(self.keys, likely, side) for side in ("left", "right"))
             numbers = {n for i in np.flatnonzero(last > first) for n in self.owners[first[i]:last[i]].tolist()}
             own = [(self.items[n][0], best_stretch(text, *self.items[n][1:])) for n in sorted(numbers)]
+            own += self.phrases_in(words[a:b])
             found.append([{"item_id": item_id, "word": best[1], "similarity": best[0]} for item_id, best in own if best])
         return {"leaks": pa.array(
             found, pa.list_(pa.struct([("item_id", pa.int64()), ("word", pa.int64()), ("similarity", pa.float64())])))}
@@ -97,7 +113,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """(id, item_id, word, similarity) for each benchmark item that a text holds.
 
     ``word`` is where the best match starts, words from 0.  Texts without an
-    item have no row; null and empty texts and items match nothing.
+    item have no row; null and empty texts and items match nothing.  Repeated rows
+    are searched one by one.  An item of three or four words is found where they stand
+    together, one of fewer only as a whole text.
     ``benchmark`` has ``item_id`` and ``text``.
     """
     blocks = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))

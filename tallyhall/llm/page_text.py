@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 
 from tallyhall.llm.text_batches import map_texts
 
-# Elements whose content is never text of the page.
-UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|select|textarea|head|iframe|button)\b"
+# Elements whose content is never text of the page.  The head may lack its end tag, but holds nothing else than these.
+UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<title\b[^<]*|<(script|style|noscript|template|svg|select|textarea|iframe|button)\b"
                     r"[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>|<[!?][^>]*>""")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "

@@ -142,7 +142,7 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     spark = docs.sparkSession
     scratch = Scratch(spark, new_run_dir(spark, "sentence-spans"))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.hash(text).alias("check")).alias("doc"), text.alias("text"))
+    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text, F.octet_length(text)).alias("check")).alias("doc"), text.alias("text"))
     described = scratch.save(map_texts(keyed, "doc", "text", describe, "runs array<struct<place:int,parts:tinyint,run:long>>"))
     runs = described.select("doc", F.inline("runs"))
     first = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place")).alias("first")).where("n > 1")

@@ -21,3 +21,10 @@ def test_wrapped_articles_are_kept(opened, closed):
 def test_long_comments_are_no_article():
     page = f"<body><article><h1>High water</h1><p>{TEXT}</p></article>{COMMENTS}</body>"
     assert page_text.main_text(page) == f"High water\n{TEXT.strip()}"
+
+
+@pytest.mark.parametrize("head", ["<head><title>Not text</title><meta charset=utf-8>", "<head><script>'<p>no</p>'</script></head>",
+                                  "<title>Not text</title><link rel=x>", "<head><style>p {}</style><title>Not text</title></head>", ""])
+def test_heads_end_without_an_end_tag(head):
+    page = f"<html>{head}<body><article><h1>High water</h1><p>{TEXT}</p></article></body></html>"
+    assert page_text.main_text(page) == f"High water\n{TEXT.strip()}"

@@ -4,6 +4,8 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallyhall.llm import decontaminate, jobs, sentence_spans
 
@@ -70,6 +72,22 @@ def test_changed_passages(spark):
     assert places == {1: (9, 50), 2: (9, 50), 6: (9, 0), 8: (9, 50), 9: (9, 50)}
 
 
+def test_short_items_are_phrases(spark):
+    docs = [(1, "He asked: What is entropy in a closed box and why does it grow"), (2, "what is, entropy"), (3, "what is entropy"),
+            (4, "yes it is so and they all said yes"), (5, "yes"), (6, "is entropy")]
+    items = [(1, "what is entropy"), (2, "yes"), (3, "in a closed box")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.word) for r in found.collect()) == [(1, 1, 2), (1, 3, 5), (3, 1, 0), (5, 2, 0)]
+
+
+def test_texts_that_share_an_id_and_a_short_hash(spark):
+    texts = spark.range(400_000).selectExpr("concat('Number ', id, ' has ten words that say nothing, and these are more.') AS text")
+    one, two = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").first().texts[:2]
+    docs = spark.createDataFrame([(5, one), (5, two), (1, f"{one} The end of this is another.")], "doc_id long, text string")
+    assert {r.kept_text.strip() for r in sentence_spans.remove_repeated_spans(docs).where("doc_id = 5").collect()} == {"", two}
+
+
 def test_stages_tell_rows_with_one_id_apart(spark, small_dir):
     pick = random.Random(3)
     words = lambda n: [f"w{pick.randrange(9000)}" for _ in range(n)]
