@@ -82,7 +82,7 @@ def test_short_items_are_phrases(spark):
 
 
 def test_texts_that_share_an_id_and_a_short_hash(spark):
-    texts = spark.range(400_000).selectExpr("concat('Number ', id, ' has ten words that say nothing, and these are more.') AS text")
+    texts = spark.range(400_000).selectExpr("concat('Number ', id, repeat(' is said again', 8), '.') AS text")
     one, two = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").first().texts[:2]
     docs = spark.createDataFrame([(5, one), (5, two), (1, f"{one} The end of this is another.")], "doc_id long, text string")
     assert {r.kept_text.strip() for r in sentence_spans.remove_repeated_spans(docs).where("doc_id = 5").collect()} == {"", two}
