@@ -18,31 +18,33 @@ from tallyhall.sources.tables import InputTables
 
 MIN_COMMON = 80  # percent of common shingles that make two documents near copies
 
-def with_key(docs: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` of id and text, as ids can be missing or repeated.  Those without an id sort last."""
-    return docs.withColumn("row_key", F.struct(
+
+def with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of id and text, as ids can be missing or repeated, and the key's name.  Those without an id sort last."""
+    name = "row_key_" + max(docs.columns, key=len)  # longer than any other
+    return docs.withColumn(name, F.struct(
         F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
-        F.xxhash64("text").alias("hash"), F.octet_length("text").alias("n_bytes")))
+        F.xxhash64("text").alias("hash"), F.octet_length("text").alias("n_bytes"))), name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept.  Texts without words are rejected; repeated rows are judged alike."""
     return quality_votes.rate_quality(docs, docs.columns).where("passed").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; of repeated rows, one."""
-    keyed = with_key(docs)
-    groups = near_dedup.find_groups(keyed, percent=MIN_COMMON, id_column="row_key")
-    kept = groups.where("row_key = component_id").select("row_key").distinct()
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    keyed, key = with_key(docs)
+    groups = near_dedup.find_groups(keyed, percent=MIN_COMMON, id_column=key)
+    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    keyed = with_key(docs)
-    leaked = decontaminate.find_leaks(keyed, InputTables(spark, sf_dir).benchmark, "row_key").select("row_key").distinct()
-    return keyed.join(leaked, "row_key", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Null and empty texts hold none."""
+    keyed, key = with_key(docs)
+    leaked = decontaminate.find_leaks(keyed, InputTables(spark, sf_dir).benchmark, key).select(key).distinct()
+    return keyed.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document, a row per row; a null text counts as empty."""
     coded = piece_codec.encode_and_decode(docs, vocabulary_file("piece_bpe_32k.model"))
     return coded.select("doc_id", "n_tokens", "token_ids", (F.col("decoded") != "").alias("has_text"))
 
