@@ -19,7 +19,6 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhall.llm.text_batches import map_texts
