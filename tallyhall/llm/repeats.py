@@ -6,6 +6,10 @@ runs of neighbouring windows with one name travel as one piece of text.  Equal
 pieces are counted, not moved; only pieces that share their name with a
 different piece go on to the suffix array.
 
+Where very many different pieces share a name, as around a passage that many
+texts quote, they are cut again and named by longer strings, so that each task
+gets a bounded group.
+
 There, suffixes are sorted, and a stack scan over their common prefixes walks
 the interval tree.  An interval whose suffixes are preceded by different bytes
 is a maximal repeat, and all its members are its occurrences.
@@ -14,6 +18,7 @@ is a maximal repeat, and all its members are its occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +31,9 @@ from tallyhall.llm.text_batches import map_texts
 from tallyhall.session import new_run_dir
 
 SHORT = 64  # bytes under a short hash
+CROWD = 512  # different pieces of one name that are sorted together; more are cut again
 PLACE_BITS = 21  # low bits of a short hash hold its place, so the leftmost of equal hashes names a window
-CHUNK_BYTES = 1 << 21  # pieces sorted together
+CHUNK_BYTES = 1 << 18  # pieces of several names sorted together
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -40,19 +46,19 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
 
 
-def cut_pieces(texts: pa.Array, least: int) -> dict:
+def cut_pieces(texts: pa.Array, least: int, short: int = SHORT) -> dict:
     """For each text, its pieces: (start, windows, name, content); a piece covers windows + least - 1 bytes."""
     data, bounds = raw_bytes(texts)
     kind = pa.struct([("start", pa.int32()), ("windows", pa.int32()), ("name", pa.int64()), ("content", pa.int64())])
     if data.size < least:
-        return {"n_bytes": pa.array(np.diff(bounds)), "pieces": pa.array([[]] * len(texts), pa.list_(kind))}
+        return {"pieces": pa.array([[]] * len(texts), pa.list_(kind))}
     up, down = powers(max(21, int(data.size).bit_length()))
     sums = np.zeros(data.size + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[:data.size], out=sums[1:])
-    short = mix((sums[SHORT:] - sums[:-SHORT]) * down[:data.size - SHORT + 1])
+    hashes = mix((sums[short:] - sums[:-short]) * down[:data.size - short + 1])
     low = np.uint64((1 << PLACE_BITS) - 1)
-    places = np.arange(short.size, dtype=np.uint64) & low
-    names = sliding_min(short & ~low | places, least - SHORT + 1)
+    places = np.arange(hashes.size, dtype=np.uint64) & low
+    names = sliding_min(hashes & ~low | places, least - short + 1)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
     whole = text_of[:names.size] == text_of[least - 1:]  # windows within one text
     change = np.flatnonzero((names[1:] != names[:-1]) | (text_of[1:names.size] != text_of[:names.size - 1])
@@ -68,43 +74,43 @@ def cut_pieces(texts: pa.Array, least: int) -> dict:
          pa.array((names[starts] >> np.uint64(PLACE_BITS)).astype(np.int64)), pa.array(content.view(np.int64))],
         fields=list(kind))
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
-    return {"n_bytes": pa.array(np.diff(bounds)), "pieces": pa.ListArray.from_arrays(pa.array(offsets), pieces)}
+    return {"pieces": pa.ListArray.from_arrays(pa.array(offsets), pieces)}
 
 
 def maximal_repeats(pieces: list[bytes], least: int) -> Iterator[tuple[int, np.ndarray]]:
     """(length, places) of every maximal repeat of at least ``least`` bytes in the joined pieces.
 
-    Repeats end where a piece ends.
+    Repeats end where a piece ends.  Only suffixes whose first ``least`` bytes
+    occur again are sorted; the others are in no repeat.
     """
     sizes = np.array([len(p) for p in pieces])
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    n = data.size
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)  # bytes until the piece ends
-    # Ranks by the first 1, 2, 4 ... bytes.  A piece's end is a symbol of its own, so no repeat passes it.
-    rank, span, levels = data.astype(np.int64) + 1, 1, []
-    while True:
-        levels.append((span, rank))
-        if span >= max(sizes):
-            break
-        after = np.zeros(n, np.int64)
-        after[:n - span] = rank[span:]
-        after = np.where(left > span, after, 0)
-        _, rank = np.unique(rank * (int(rank.max()) + n + 257) + after, return_inverse=True)
-        rank, span = rank + 1, span * 2
-    order = np.argsort(rank, kind="stable")
-    order = order[left[order] >= least]
-    if order.size < 2:
+    joined = b"".join(pieces)
+    data = np.frombuffer(joined, np.uint8)
+    until = np.repeat(np.cumsum(sizes), sizes)  # where the piece of each byte ends
+    up, down = powers(max(21, int(data.size).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * up[:data.size])))
+
+    def same(one: np.ndarray, two: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return (sums[one + length] - sums[one]) * down[one] == (sums[two + length] - sums[two]) * down[two]
+
+    starts = np.flatnonzero(until - np.arange(data.size) >= least)
+    own = (sums[starts + least] - sums[starts]) * down[starts]
+    order = np.argsort(own)
+    equal = np.concatenate(([False], own[order[1:]] == own[order[:-1]], [False]))
+    starts = np.sort(starts[order[equal[1:] | equal[:-1]]])
+    if not starts.size:
         return
-    one, two = order[:-1].copy(), order[1:].copy()
-    common = np.zeros(order.size - 1, np.int64)
-    for span, rank in reversed(levels):
-        room = np.minimum(left[order[:-1]], left[order[1:]]) - common >= span
-        same = room & (rank[np.minimum(one, n - 1)] == rank[np.minimum(two, n - 1)])
-        common += span * same
-        one += span * same
-        two += span * same
+    suffixes = [joined[a:b] for a, b in zip(starts.tolist(), until[starts].tolist())]
+    order = starts[sorted(range(starts.size), key=suffixes.__getitem__)]
+    del suffixes
+    one, two = order[:-1], order[1:]
+    room = np.minimum(until[one] - one, until[two] - two)
+    common = np.zeros(one.size, np.int64)
+    for bit in reversed(range(int(room.max()).bit_length())):
+        longer = common + (1 << bit)
+        common = np.where((longer <= room) & same(one, two, np.minimum(longer, room)), longer, common)
     # changes[i]: how many neighbours up to i are preceded by different bytes, or start a piece
-    first = left[order] == np.repeat(sizes, sizes)[order]
+    first = np.isin(order, np.cumsum(sizes) - sizes)
     before = data[order - 1]
     changes = np.concatenate(([0], np.cumsum((before[1:] != before[:-1]) | first[1:] | first[:-1])))
     opened: list[tuple[int, int]] = []  # (common prefix, first suffix) of the intervals that are still open
@@ -120,41 +126,35 @@ def maximal_repeats(pieces: list[bytes], least: int) -> Iterator[tuple[int, np.n
 
 
 def repeated_spans(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences of maximal repeats in pieces (name, doc, start, body) that are sorted by name."""
-    names, docs, starts, bodies, size = [], [], [], [], 0
+    """Spans (hash, size, start, end) of maximal repeats in pieces (name, hash, size, start, body) that are sorted by name."""
+    rows, n_bytes = [], 0
 
     def search() -> pa.RecordBatch:
-        sizes = np.array([len(b) for b in bodies])
-        covered = np.zeros(sizes.sum(), np.int64)  # longest repeat that starts at each byte
+        _, hashes, sizes, starts, bodies = zip(*rows)
+        bounds = np.cumsum([0, *map(len, bodies)])
+        covered = np.zeros(bounds[-1], np.int64)  # longest repeat that starts at each byte
         for length, places in maximal_repeats(bodies, least):
             covered[places] = np.maximum(covered[places], length)
         at = np.flatnonzero(covered)
         ends = np.maximum.accumulate(at + covered[at])
-        first = np.flatnonzero(np.concatenate((at[:1] >= 0, at[1:] > ends[:-1])))
-        last = np.concatenate((first[1:] - 1, [at.size - 1])) if at.size else first
-        bounds = np.concatenate(([0], np.cumsum(sizes)))
-        rows = []
-        for begin, end in zip(at[first].tolist(), ends[last].tolist()):
-            piece = int(np.searchsorted(bounds, begin, "right")) - 1
-            while begin < end:  # touching runs of two pieces
-                stop = min(end, int(bounds[piece + 1]))
-                offset = starts[piece] - int(bounds[piece])
-                rows.append({"doc": docs[piece], "start": begin + offset, "end": stop + offset})
-                begin, piece = stop, piece + 1
-        return pa.RecordBatch.from_pylist(rows, pa.schema(
-            [("doc", batch.schema.field("doc").type), ("start", pa.int32()), ("end", pa.int32())]))
+        piece = np.searchsorted(bounds, at, "right") - 1
+        new = np.flatnonzero((at[1:] > ends[:-1]) | (piece[1:] != piece[:-1])) + 1
+        first, last = (np.concatenate(([0], new)), np.concatenate((new - 1, [at.size - 1]))) if at.size else (new, new)
+        piece = piece[first]
+        offset = np.array(starts)[piece] - bounds[piece]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.array(hashes)[piece], pa.int64()), pa.array(np.array(sizes)[piece], pa.int32()),
+             pa.array(at[first] + offset, pa.int32()), pa.array(ends[last] + offset, pa.int32())],
+            names=["hash", "size", "start", "end"])
 
     for batch in batches:
-        for name, doc, start, body in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= CHUNK_BYTES and name != names[-1]:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if n_bytes >= CHUNK_BYTES and row[0] != rows[-1][0]:
                 yield search()
-                names, docs, starts, bodies, size = [], [], [], [], 0
-            names.append(name)
-            docs.append(doc)
-            starts.append(start)
-            bodies.append(body)
-            size += len(body)
-    if bodies:
+                rows, n_bytes = [], 0
+            rows.append(row)
+            n_bytes += len(row[-1])
+    if rows:
         yield search()
 
 
@@ -192,28 +192,36 @@ def remove_repeats(docs: DataFrame, least: int = 400, id_column: str = "doc_id",
     spark = docs.sparkSession
     scratch = Scratch(spark, new_run_dir(spark, "repeats"))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    keyed = docs.select(F.struct(F.col(id_column).alias("id"), F.struct(
-        F.xxhash64(text), F.octet_length(text)).alias("key")).alias("doc"), text.alias("text"))
-    described = scratch.save(map_texts(keyed, "doc", "text", lambda texts: cut_pieces(texts, least),
-                                       "n_bytes long, pieces array<struct<start:int,windows:int,name:long,content:long>>"))
-    pieces = described.select("doc", F.inline("pieces"))
-    same = ["name", "content", "windows"]
-    contents = scratch.save(pieces.groupBy(same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first")))
-    equal = pieces.join(contents.where("n > 1"), same, "left_semi").select(
-        "doc.key", "start", (F.col("start") + F.col("windows") + (least - 1)).alias("end"))
-
-    shared = contents.groupBy("name").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1")
-    wanted = (contents.join(shared, "name", "left_semi").select("first.doc", "first.start", "windows", "name")
-              .groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "name")).alias("wanted")))
-    bodies = keyed.join(wanted, "doc").select("doc", F.col("text").cast("binary").alias("text"), F.inline("wanted")).select(
-        "name", "doc", "start", F.substring("text", F.col("start") + 1, F.col("windows") + (least - 1)).alias("body"))
-    kind = f"doc {keyed.schema['doc'].dataType.simpleString()}, start int, end int"
-    partly = bodies.repartition("name").sortWithinPartitions("name").mapInArrow(
-        lambda batches: repeated_spans(batches, least), kind).select("doc.key", "start", "end")
-
-    spans = equal.union(partly).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    given = keyed.join(spans, F.col("doc.key") == F.col("key"), "left").select(
-        F.col("doc.id").alias(id_column), F.octet_length("text").cast("long").alias("n_bytes"),
-        F.col("text").cast("binary").alias("text"), "spans")
+    keyed = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size"),
+                        text.cast("binary").alias("text"))
+    place = ["hash", "size", "at"]  # of a stretch of text that pieces are cut from
+    stretches = keyed.groupBy("hash", "size").agg(F.first("text").alias("text")).withColumn("at", F.lit(0))
+    cut_from, spans = keyed.withColumn("at", F.lit(0)), []
+    for short in (SHORT, 9 * least // 10, least):
+        pieces = scratch.save(map_texts(
+            cut_from.select(F.struct(*place).alias("of"), "text"), "of", "text", lambda texts, short=short: cut_pieces(texts, least, short),
+            "pieces array<struct<start:int,windows:int,name:long,content:long>>")).select("of.*", F.inline("pieces"))
+        same = ["name", "content", "windows"]
+        contents = scratch.save(pieces.groupBy(same).agg(
+            F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in (*place, "start"))))
+        begin = F.col("at") + F.col("start")
+        spans.append(pieces.join(contents.where("n > 1").select(same), same, "left_semi").select(
+            "hash", "size", begin.alias("start"), (begin + F.col("windows") + (least - 1)).alias("end")))
+
+        names = contents.groupBy("name").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        wanted = contents.join(names, "name").select(*place, "start", "windows", "name", (F.col("members") > CROWD).alias("crowded"))
+        bodies = scratch.save(stretches.join(wanted, place).select(
+            "name", "hash", "size", begin.alias("at"), "crowded",
+            F.substring("text", F.col("start") + 1, F.col("windows") + (least - 1)).alias("text")))
+        spans.append(bodies.where("NOT crowded").select("name", *place, "text").repartition("name").sortWithinPartitions("name")
+                     .mapInArrow(lambda batches: repeated_spans(batches, least), "hash long, size int, start int, end int"))
+        cut_from = stretches = bodies.where("crowded").select(*place, "text")
+        if cut_from.isEmpty():
+            break
+
+    found = reduce(DataFrame.union, spans).groupBy("hash", "size").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    given = keyed.join(found, ["hash", "size"], "left").select(
+        F.col("id").alias(id_column), F.col("size").cast("long").alias("n_bytes"), "text", "spans")
     return given.mapInArrow(cut_out, f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, "
                                      "n_bytes long, n_removed long, n_spans long, kept binary")

@@ -42,6 +42,18 @@ def test_passages_periods_and_copies(spark):
     assert sorted(found, key=str) == brute(docs, 100)
 
 
+def test_passage_in_very_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    pick = random.Random(9)
+    noise = lambda n: "".join(pick.choices("abcdefgh é\n", k=n))
+    passage = noise(230)
+    docs = [(i, noise(pick.randrange(90)) + passage[pick.randrange(60):] + noise(pick.randrange(90))) for i in range(150)]
+    docs += [(200 + i, noise(40) + docs[i][1][-150:]) for i in range(0, 150, 7)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = [(*r[:4], hashlib.sha256(r.kept).hexdigest()) for r in repeats.remove_repeats(table, least=100).collect()]
+    assert sorted(found, key=str) == brute(docs, 100)
+
+
 def test_maximal_repeats_have_all_occurrences():
     groups = {(n, tuple(sorted(p.tolist()))) for n, p in repeats.maximal_repeats([b"xabcdey", b"zabcdew", b"qabcr"], 3)}
     assert groups == {(5, (1, 8)), (3, (1, 8, 15))}
