@@ -6,6 +6,10 @@ attempts with a pause between them.  Every record of the returned JSON array
 becomes a row with its request date, its position in the array and its JSON
 text, so nothing of the payload is lost before it is archived or conformed.
 
+An endpoint that returns its records page by page is read so with
+``page_size``: pages follow each other until one is short, only one is held at a
+time, and positions count on across pages.
+
 Options:
 
 * ``base_url`` (required), ``endpoint`` (required)
@@ -15,15 +19,20 @@ Options:
 * ``token``: bearer token; ``timeout`` seconds (30); ``attempts`` (3);
   ``pause`` seconds between attempts (2); ``retry_statuses`` (default: any
   status of 400 or more, and timeouts)
-
-``file:`` base URLs read ``<base>/<endpoint>/date=<date>`` (or
-``<base>/<endpoint>`` for a snapshot), a file or a folder of part files, which
-lets the reader run against landed payloads without a server.
+* ``page_size``: records of a full page, sent as ``limit``; ``page_param``
+  (default ``page``), counted from 1; ``readers`` (1): input partitions that take
+  turns at the pages of each request
+
+Base URLs of a file system (``file:``, ``hdfs:``, ``s3:``) read
+``<base>/<endpoint>/date=<date>`` (or ``<base>/<endpoint>`` for a snapshot), with
+``/page=<n>`` where pages are read: a file or a folder of part files.  So the
+reader runs against landed payloads without a server.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import itertools
 import json
 import time
 import urllib.error
@@ -37,41 +46,47 @@ SCHEMA = "request_date date, position int, record string"
 
 
 class RequestPartition(InputPartition):
-    def __init__(self, date: str | None):
-        super().__init__(date)
-        self.date = date
+    def __init__(self, date: str | None, first_page: int = 1):
+        super().__init__((date, first_page))
+        self.date, self.first_page = date, first_page
 
 
 def request_url(base_url: str, endpoint: str, date: str | None, date_param: str = "date",
-                limit: str | None = None) -> str:
+                limit: str | None = None, page: int | None = None, page_param: str = "page") -> str:
     base = base_url.rstrip("/")
-    if base.startswith("file:"):
-        return f"{base}/{endpoint}/date={date}" if date else f"{base}/{endpoint}"
+    if not base.startswith(("http:", "https:")):
+        return "/".join([base, endpoint, *([f"date={date}"] if date else []), *([f"page={page}"] if page else [])])
     params = {}
     if date:
         params[date_param] = date
     if limit:
         params["limit"] = limit
+    if page:
+        params[page_param] = page
     query = f"?{urllib.parse.urlencode(params)}" if params else ""
     return f"{base}/{endpoint}{query}"
 
 
-def file_get(url: str) -> bytes:
-    """Body of a ``file:`` URL: the file, or the visible part files of a folder."""
-    import os
-    path = urllib.request.url2pathname(urllib.parse.urlparse(url).path)
-    if not os.path.exists(path):
-        raise urllib.error.URLError(f"no payload at {path}")
-    if os.path.isdir(path):
-        parts = sorted(n for n in os.listdir(path) if not n.startswith((".", "_")))
-        return b"".join(open(os.path.join(path, n), "rb").read() for n in parts)
-    with open(path, "rb") as fh:
-        return fh.read()
+def file_get(url: str, absent: bytes | None = None) -> bytes:
+    """The file at a file system's URL, or the visible part files of a folder; ``absent`` if there is none."""
+    from pyarrow import fs
+    files, path = fs.FileSystem.from_uri(url)
+    kind = files.get_file_info(path).type
+    if kind == fs.FileType.NotFound:
+        if absent is None:
+            raise urllib.error.URLError(f"no payload at {url}")
+        return absent
+    parts = [path]
+    if kind == fs.FileType.Directory:
+        parts = sorted(f.path for f in files.get_file_info(fs.FileSelector(path)) if not f.base_name.startswith((".", "_")))
+    payload = []
+    for part in parts:
+        with files.open_input_stream(part, compression=None) as stream:
+            payload.append(stream.read())
+    return b"".join(payload)
 
 
 def http_get(url: str, token: str | None, timeout: float) -> bytes:
-    if url.startswith("file:"):
-        return file_get(url)
     req = urllib.request.Request(url, headers={"Accept": "application/json"})
     if token:
         req.add_header("Authorization", f"Bearer {token}")
@@ -116,21 +131,37 @@ class RestReader(DataSourceReader):
 
     def partitions(self):
         dates = [d.strip() for d in self.options.get("dates", "").split(",") if d.strip()]
-        return [RequestPartition(d) for d in dates] or [RequestPartition(None)]
+        readers = int(self.options.get("readers", 1)) if "page_size" in self.options else 1
+        return [RequestPartition(d, k + 1) for d in dates or [None] for k in range(readers)]
 
-    def read(self, partition: RequestPartition) -> Iterator[tuple]:
+    def fetch(self, date: str | None, page: int | None) -> list[str]:
+        """Records of one request, or of one of its pages."""
         o = self.options
-        url = request_url(o["base_url"], o["endpoint"], partition.date,
-                          o.get("date_param", "date"), o.get("limit"))
+        url = request_url(o["base_url"], o["endpoint"], date, o.get("date_param", "date"),
+                          o.get("page_size", o.get("limit")), page, o.get("page_param", "page"))
         statuses = o.get("retry_statuses")
         retry = {int(s) for s in statuses.split(",")} if statuses else None
-        timeout = float(o.get("timeout", 30))
-        token = o.get("token")
-        payload = fetch_with_retries(url, lambda u: http_get(u, token, timeout),
-                                     int(o.get("attempts", 3)), float(o.get("pause", 2)), retry)
+
+        def get(url: str) -> bytes:
+            if url.startswith(("http:", "https:")):
+                return http_get(url, o.get("token"), float(o.get("timeout", 30)))
+            return file_get(url, b"[]" if page and page > 1 else None)  # a full last page has no successor
+
+        return records(fetch_with_retries(url, get, int(o.get("attempts", 3)), float(o.get("pause", 2)), retry))
+
+    def read(self, partition: RequestPartition) -> Iterator[tuple]:
         day = _dt.date.fromisoformat(partition.date) if partition.date else None
-        for position, text in enumerate(records(payload)):
-            yield (day, position, text)
+        size = int(self.options.get("page_size", 0))
+        if not size:
+            for position, text in enumerate(self.fetch(partition.date, None)):
+                yield (day, position, text)
+            return
+        for page in itertools.count(partition.first_page, int(self.options.get("readers", 1))):
+            found = self.fetch(partition.date, page)
+            for position, text in enumerate(found, (page - 1) * size):
+                yield (day, position, text)
+            if len(found) < size:
+                return
 
 
 class RestDataSource(DataSource):

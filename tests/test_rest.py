@@ -67,3 +67,21 @@ def test_reads_payload_files_per_date(spark, scratch):
     rows = sorted((str(r.request_date), r.position, json.loads(r.record)) for r in df.collect())
     assert rows == [("2025-12-01", 0, {"id": "a", "total": "1.50"}),
                     ("2025-12-01", 1, {"id": "b", "note": "x"})]
+
+
+def test_pages_keep_positions(spark, scratch):
+    # made-up payloads for the test; the last page of the second day is full
+    sizes = {"2025-12-01": 8, "2025-12-02": 6, "2025-12-03": 0}
+    for day, n in sizes.items():
+        for page in range(1, max(n - 1, 0) // 3 + 2):
+            folder = os.path.join(scratch, "orders", f"date={day}", f"page={page}")
+            os.makedirs(folder)
+            with open(os.path.join(folder, "part-0"), "w") as file:
+                json.dump([{"id": k} for k in range(3 * page - 3, min(3 * page, n))], file)
+    for readers in (1, 2, 5):
+        df = rest.read_endpoint(spark, f"file://{scratch}", "orders", list(sizes), attempts=1, page_size=3, readers=readers)
+        assert df.rdd.getNumPartitions() == 3 * readers
+        rows = sorted((str(r.request_date), r.position, json.loads(r.record)["id"]) for r in df.collect())
+        assert rows == [(day, k, k) for day, n in sizes.items() for k in range(n)]
+    assert rest.request_url("https://api.test", "orders", "2025-12-01", limit="3", page=2) == \
+        "https://api.test/orders?date=2025-12-01&limit=3&page=2"
