@@ -6,7 +6,8 @@ least ``MIN_CONTAINED`` percent of those words.  The search is
 an exact set-similarity join: words are ordered by the number of texts that
 hold them, rarest first, and only the first few words of a template and of a
 block need to meet for the pair to be compared.  Length and position filters
-drop pairs that cannot reach the needed overlap.  The templates are a fixed
+drop pairs that cannot reach the needed overlap.  A short notice must also make
+up most of the words of its block.  The templates are a fixed
 table of a few rows, so their side is broadcast.
 """
 
@@ -35,9 +36,24 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software"),
+    ("apache", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("gpl", "You should have received a copy of the GNU General Public License along with this program"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+            "promote products derived from this software without specific prior written permission"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 MIN_CONTAINED = 85  # percent of a template's words
+# The few words of a short notice also stand in sentences about other things, so they must make up most of the block.
+SHORT_NOTICE, MIN_SHARE = 10, 60  # words, and percent of a block's words
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # White space after a sentence, and lines without words, such as those of comment marks only.
@@ -94,9 +110,10 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     for number, (label, text) in enumerate(TEMPLATES):
         own = sorted(plain_words(text), key=rank.get)
         needed = -(-MIN_CONTAINED * len(own) // 100)
-        heads += [(word, i, number, label, own, needed) for i, word in enumerate(own[:len(own) - needed + 1])]
+        longest = 100 * len(own) // MIN_SHARE if len(own) < SHORT_NOTICE else None
+        heads += [(word, i, number, label, own, needed, longest) for i, word in enumerate(own[:len(own) - needed + 1])]
     templates = docs.sparkSession.createDataFrame(
-        heads, "word string, place int, template int, label string, own array<string>, needed int")
+        heads, "word string, place int, template int, label string, own array<string>, needed int, longest int")
     ranked, first = F.array(*map(F.lit, order)), F.array(*map(F.lit, sorted({h[0] for h in heads})))
 
     blocks = F.filter(F.transform(F.split("text", BLOCK_ENDS), lambda b: F.array_distinct(words(b))),
@@ -116,6 +133,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     pairs = scanned.select("row", "id", "n_words", "places", "block", F.posexplode_outer("block.held").alias("at", "word"))
     joined = pairs.join(F.broadcast(templates), (pairs.word == templates.word)
                         & (pairs.block["size"] >= templates.needed)
+                        & (templates.longest.isNull() | (pairs.block["size"] <= templates.longest))
                         & (pairs["at"] <= pairs.block["size"] - templates.needed)
                         & (F.least(F.size("own") - F.col("place"), pairs.block["size"] - pairs["at"]) >= templates.needed),
                         "left")

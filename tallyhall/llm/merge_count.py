@@ -28,13 +28,15 @@ PARTS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Space that other white space may pull into a longer part.
 WIDE_SPACE = regex.compile(r"\p{White_Space} (?:\p{White_Space}|$)")
-REMEMBERED_WORDS = 600_000  # per worker; the memory is emptied when full
+REMEMBERED_CHARACTERS = 6_000_000  # in all words of a worker; the memory is emptied when full
+LONGEST_REMEMBERED = 1_000  # a longer word, such as a text without spaces, hardly comes again
 
 
 class MergeCounter(dict):
     """Token count by word; a word starts with its space, if it has one."""
 
     def __init__(self, vocabulary_file: str):
+        self.held = 0  # characters of the words remembered
         with open(vocabulary_file, encoding="utf-8") as file:
             vocabulary = json.load(file)
         ids = vocabulary["model"]["vocab"]
@@ -73,9 +75,13 @@ class MergeCounter(dict):
         return left
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = count = sum(map(self.part_tokens, PARTS.findall(word)))
+        count = sum(map(self.part_tokens, PARTS.findall(word)))
+        if len(word) <= LONGEST_REMEMBERED:
+            self.held += len(word)
+            if self.held > REMEMBERED_CHARACTERS:
+                self.clear()
+                self.held = len(word)
+            self[word] = count
         return count
 
     def plain_tokens(self, text: str) -> int:

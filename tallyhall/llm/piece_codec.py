@@ -24,7 +24,7 @@ from tallyhall.llm.text_batches import map_texts
 
 MARK = "▁"  # stands for a space in pieces
 SPACED = re.compile(f"{MARK}({MARK}*[^{MARK}]+|{MARK}*)")  # words when spaces repeat
-REMEMBERED_WORDS = 400_000  # per worker; the memory is emptied when full
+REMEMBERED_CHARACTERS = 4_000_000  # in all words of a worker; the memory is emptied when full
 
 
 class PieceCodec:
@@ -44,6 +44,7 @@ class PieceCodec:
         self.rank = {piece: ranks[lib.get_score(i)] for piece, i in self.ids.items()}
         self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.end_id = lib.eos_id()
+        self.held = 0  # characters of the words known
         self.known: dict[str, tuple[str, tuple[int, ...]]] = {}
 
     def merge(self, word: str) -> tuple[int, ...]:
@@ -77,9 +78,11 @@ class PieceCodec:
     def learn(self, words: set[str]) -> None:
         """Encode the words not known yet and check them against the library."""
         new = words - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        self.held += sum(map(len, new))
+        if self.held > REMEMBERED_CHARACTERS:
             self.known.clear()
             new = words
+            self.held = sum(map(len, new))
         new = list(new)
         checked = self.library.encode([w.replace(MARK, " ") for w in new], num_threads=1)
         for word, right in zip(new, checked):

@@ -67,6 +67,13 @@ def test_license_phrases_and_templates(spark):
     assert found[7].n_words == 30_000 and found[1].n_words == 0
 
 
+def test_sentences_about_licences_are_no_notices(spark):
+    texts = ["none", "Released by its authors under a different license than the MIT one.",
+             "The library was released under the MIT license."]
+    found = {r.doc_id or 0: {m.label for m in r.matches} for r in license_match.find_licenses(docs_of(spark, texts)).collect()}
+    assert found == {0: set(), 1: set(), 2: {"mit"}}
+
+
 def test_wrapped_notices(spark):
     import textwrap
 
@@ -99,5 +106,6 @@ def test_template_join_equals_brute_force(spark):
     for row in license_match.find_licenses(docs_of(spark, texts)).collect():
         own = license_match.plain_words(texts[row.doc_id or 0])
         expected = {n for n, (_, t) in enumerate(license_match.TEMPLATES)
-                    if 100 * len(own & license_match.plain_words(t)) >= 85 * len(license_match.plain_words(t))}
+                    if 100 * len(own & license_match.plain_words(t)) >= 85 * len(license_match.plain_words(t))
+                    and (len(license_match.plain_words(t)) >= 10 or 60 * len(own) <= 100 * len(license_match.plain_words(t)))}
         assert {m.template for m in row.matches} == expected
