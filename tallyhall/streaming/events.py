@@ -46,18 +46,22 @@ def hourly_stream(events: DataFrame, lateness_hours: int = 48) -> DataFrame:
     """Per hour of event time, type and user: events counted once per id.
 
     Arrivals more than ``lateness_hours`` after the event are dropped; the
-    watermark on event time has the same bound, so duplicate state and closed
-    hours expire once no valid arrival can reach them.
+    watermark has the same bound, so duplicate state and closed hours expire once
+    no valid arrival can reach them.  It follows the earlier of event and arrival
+    time, as an event stamped in the future would close hours that still go on.
+    Such events may give an hour several rows, told apart by ``seen_start``; a
+    copy of one counts again if it arrives after its first copy has expired.
     """
     late = F.col("received_at").cast("timestamp") > (
         F.col("created_at").cast("timestamp") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
     valid = (events.where(F.col("created_at").isNotNull() & ~late)
-             .withColumn("event_time", F.col("created_at").cast("timestamp"))
-             .withWatermark("event_time", f"{lateness_hours} hours")
+             .withColumn("seen", F.least("created_at", "received_at").cast("timestamp"))
+             .withWatermark("seen", f"{lateness_hours} hours")
              .dropDuplicatesWithinWatermark(["id"]))
-    return (valid.groupBy(F.window("event_time", "1 hour").alias("w"), "event_type", "user_id")
+    hour = F.date_trunc("hour", F.col("created_at").cast("timestamp")).cast("timestamp_ntz")
+    return (valid.groupBy(F.window("seen", "1 hour").alias("w"), hour.alias("window_start"), "event_type", "user_id")
             .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+            .select(F.col("w.start").cast("timestamp_ntz").alias("seen_start"), "window_start",
                     "event_type", "user_id", "events"))
 
 
@@ -86,10 +90,10 @@ def event_hourly_stream_job(spark: SparkSession, root: str) -> DataFrame:
     events = spark.readStream.schema(APP_EVENTS_SCHEMA).parquet(source)
     _run(hourly_stream(events), f"{base}/events_hourly", f"{base}/_checkpoints/hourly")
     per_user = latest_versions(spark, f"{base}/events_hourly",
-                               ["window_start", "event_type", "user_id"])
+                               ["seen_start", "window_start", "event_type", "user_id"])
     return (per_user.groupBy("window_start", "event_type")
             .agg(F.sum("events").cast("bigint").alias("events"),
-                 F.count("user_id").alias("users")))
+                 F.count_distinct("user_id").alias("users")))
 
 
 # Expected-result SQL (DuckDB) of the two stream jobs, computed over the whole table.
