@@ -118,3 +118,16 @@ def test_the_fact_table_can_be_read_as_of_any_run(spark, small_dir, scratch):
         of_date = fact.where(F.col("dt") == run.dt).agg(F.count("*"), F.coalesce(F.sum("total_amount"), F.lit(0))).first()
         assert tuple(of_date) == (run.orders_count, run.gmv)
         assert fact.agg(F.coalesce(F.sum("total_amount"), F.lit(0))).first()[0] == run.total_gmv
+
+
+def test_many_turns_are_published_by_one_manifest(spark, scratch):
+    wh, table = Warehouse(spark, scratch), ("analytics", "customer_metrics")
+    wh.replace_dates(buyers(spark, d1=1, d2=2), *table, [D1, D2])
+    # turns: the first day twice, the second cleared, the third new
+    rows = spark.createDataFrame([("a", 10, D1), ("b", 11, D1), ("d", 3, D3)], "turn string, active_customers long, dt date")
+    turns = wh.replace_in_turn(rows, *table, [("a", D1), ("b", D1), ("c", D2), ("d", D3)])
+    assert [found(wh.read(*table, n)) for n in turns] == [{1: 10, 2: 2}, {1: 11, 2: 2}, {1: 11}, {1: 11, 3: 3}]
+    assert turns == sorted(turns) and wh.manifest(*table).number == 2
+    wh.replace_dates(buyers(spark, d2=5), *table, [D2])
+    assert found(wh.read(*table)) == {1: 11, 2: 5, 3: 3} and found(wh.read(*table, turns[0])) == {1: 10, 2: 2}
+    assert wh.changed_dates(*table, turns[1]) == ["2025-12-02", "2025-12-03"]
