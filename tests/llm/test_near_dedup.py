@@ -90,3 +90,18 @@ def test_missing_ids(spark):
     docs = [(None, text) for _, text in crowd(random.Random(3), 20)] * 2 + [(9, "one more text of seven words here"), (None, "one more text of seven words here")]
     rows = near_dedup.find_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert len(rows) == len(docs) and {(r.doc_id, r.component_id) for r in rows} == {(None, None), (9, 9), (None, 9)}
+
+
+def test_no_task_runs_two_python_steps(spark, monkeypatch):
+    """Each takes a worker of its own, and its memory, on every core."""
+    plans, save = [], near_dedup.Scratch.save
+
+    def noted(scratch, table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return save(scratch, table)
+
+    monkeypatch.setattr(near_dedup.Scratch, "save", noted)
+    docs = spark.createDataFrame([(n, f"one two three four five six {n % 2}") for n in range(6)], "doc_id long, text string")
+    near_dedup.find_groups(docs).collect()
+    steps = [part.count("MapInArrow") for plan in plans for part in plan.split("Exchange")]
+    assert max(steps) == 1
